@@ -13,11 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargewise import tables
-from chargewise.plans import analyses
-from chargewise.plans.marts import Warehouse
+from chargewise.operators import checks
+from chargewise.operators.snapshots import run_list
+from chargewise.plans import analyses, history, profiling, quality
+from chargewise.plans.marts import FACT_COLUMNS, Warehouse
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
 from chargewise.plans.staging import stg_inpatient_charges as _stg_inpatient_charges
-from chargewise.session import apply_required_conf
+from chargewise.session import apply_required_conf, fresh_dir
+from chargewise.sources.store import publish
+
+
+class QualityFailure(RuntimeError):
+    """Raised when a declared data-quality rule fails; lists every failed rule."""
+
+    def __init__(self, failed: list[str]):
+        super().__init__("data-quality rules failed: " + "; ".join(failed))
+        self.failed = failed
 
 
 def _raw_inpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,3 +165,114 @@ def approx_hospitals_per_drg_state(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_median_charge_per_drg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.approx_median_charge_per_drg(warehouse(spark, tables_dir))
+
+
+# --- Raw profiles ------------------------------------------------------------------------------
+
+def raw_inpatient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.raw_inpatient_profile(_raw_inpatient(spark, tables_dir))
+
+
+def approx_raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_raw_profile(_raw_inpatient(spark, tables_dir))
+
+
+def raw_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.raw_duplicate_keys(_raw_inpatient(spark, tables_dir))
+
+
+def dedupe_raw_inpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.dedupe_raw_inpatient(_raw_inpatient(spark, tables_dir))
+
+
+def raw_column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.raw_column_null_profile(_raw_inpatient(spark, tables_dir), _raw_hospital_info(spark, tables_dir))
+
+
+def hospital_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.hospital_name_drift(_raw_inpatient(spark, tables_dir))
+
+
+def drg_description_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.drg_description_drift(_raw_inpatient(spark, tables_dir))
+
+
+# --- Data quality ------------------------------------------------------------------------------
+
+def run_quality_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluate all rules, store the results table, and fail when any rule fails."""
+    results = quality.run_quality_assertions(warehouse(spark, tables_dir))
+    stored = publish(results, f"{fresh_dir(spark, 'quality')}/quality_results")
+    failed = checks.failed_rules(stored)
+    if failed:
+        raise QualityFailure(failed)
+    return stored
+
+
+def quality_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_violation_rows(_raw_inpatient(spark, tables_dir))
+
+
+def quarantine_invalid_inpatient_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write passing newest-run rows to staging and the rest to a quarantine table."""
+    apply_required_conf(spark)
+    passing, quarantined = quality.split_newest_run(_raw_inpatient(spark, tables_dir))
+    root = fresh_dir(spark, "quarantine")
+    publish(passing, f"{root}/stg_inpatient_charges")
+    return publish(quarantined, f"{root}/quarantined_inpatient_rows")
+
+
+# --- Across runs -------------------------------------------------------------------------------
+
+def hospital_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return history.hospital_info_history(_raw_hospital_info(spark, tables_dir))
+
+
+def rating_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return history.rating_changes_between_runs(_raw_hospital_info(spark, tables_dir))
+
+
+def hospital_entry_exit_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.hospital_entry_exit_by_run(_raw_inpatient(spark, tables_dir))
+
+
+def run_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.run_snapshot_diff(_raw_inpatient(spark, tables_dir))
+
+
+def run_over_run_charge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return history.run_over_run_charge_changes(_raw_inpatient(spark, tables_dir))
+
+
+def drg_charge_trend_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return history.drg_charge_trend_by_run(_raw_inpatient(spark, tables_dir))
+
+
+def fact_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every inpatient run in order to a persistent fact keyed by ``charge_id``.
+
+    Each merge writes the next version of the table; the result is the last.
+    """
+    apply_required_conf(spark)
+    raw = _raw_inpatient(spark, tables_dir)
+    root = fresh_dir(spark, "fact_merge")
+    current = None
+    for i, run in enumerate(run_list(raw, "_run_date")):
+        merged = history.upsert_latest(current, history.fact_rows_of_run(raw, run), "charge_id")
+        current = publish(merged.select(*FACT_COLUMNS), f"{root}/version={i:04d}")
+    if current is None:
+        return history.fact_rows_of_run(raw, "").select(*FACT_COLUMNS)
+    return current
+
+
+def unmatched_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.unmatched_hospitals(warehouse(spark, tables_dir))
+
+
+def facility_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return history.facility_identity_components(_raw_hospital_info(spark, tables_dir))
