@@ -20,7 +20,10 @@ from chargewise.plans.marts import FACT_COLUMNS, Warehouse
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
 from chargewise.plans.staging import stg_inpatient_charges as _stg_inpatient_charges
 from chargewise.session import apply_required_conf, fresh_dir
+from chargewise.sources import backup, landing, loads
 from chargewise.sources.store import publish
+from chargewise.streaming import charges as charge_stream
+from chargewise.streaming import pages as pages_stream
 
 
 class QualityFailure(RuntimeError):
@@ -276,3 +279,136 @@ def unmatched_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facility_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_required_conf(spark)
     return history.facility_identity_components(_raw_hospital_info(spark, tables_dir))
+
+
+# --- Landing zone ------------------------------------------------------------------------------
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, tables.LANDED_PAGES)
+
+
+def _manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, tables.LANDING_MANIFESTS)
+
+
+def unwrap_page_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return landing.unwrap_page_payloads(_pages(spark, tables_dir), _manifests(spark, tables_dir))
+
+
+def landed_run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return landing.landed_run_manifest(_pages(spark, tables_dir))
+
+
+def select_latest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.select_latest_runs(_manifests(spark, tables_dir))
+
+
+def scan_landed_inpatient_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest finished inpatient run read from its pages as raw rows, without writing."""
+    apply_required_conf(spark)
+    manifests = _manifests(spark, tables_dir)
+    run = landing.latest_run(manifests, "inpatient")
+    return landing.scan_run(_pages(spark, tables_dir), "inpatient", run, loads.utc_now())
+
+
+def reconcile_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    counts = landing.raw_run_counts(_raw_inpatient(spark, tables_dir), _raw_hospital_info(spark, tables_dir))
+    return landing.reconcile_run_counts(_manifests(spark, tables_dir), _pages(spark, tables_dir), counts)
+
+
+def landed_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return landing.landed_page_audit(_pages(spark, tables_dir), _manifests(spark, tables_dir))
+
+
+def page_overlap_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    return landing.page_overlap_detection(_pages(spark, tables_dir))
+
+
+def raw_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    reference = {"inpatient": _raw_inpatient(spark, tables_dir).columns,
+                 "hospital_info": _raw_hospital_info(spark, tables_dir).columns}
+    return landing.raw_schema_drift(_pages(spark, tables_dir), reference)
+
+
+def backup_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up every landed page and finished-run manifest to a fresh object root."""
+    apply_required_conf(spark)
+    root = fresh_dir(spark, "backup")
+    return backup.backup_landed_runs(_pages(spark, tables_dir), _manifests(spark, tables_dir),
+                                     f"{root}/objects", f"{root}/report")
+
+
+# --- Loads -------------------------------------------------------------------------------------
+
+def raw_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> dict[str, str]:
+    """Fresh run-partitioned copies of both raw tables for a job that loads into them."""
+    root = fresh_dir(spark, purpose)
+    paths = {"inpatient": f"{root}/raw_inpatient_charges", "hospital_info": f"{root}/raw_hospital_info",
+             "work": f"{root}/work"}
+    loads.initialize_raw_table(_raw_inpatient(spark, tables_dir), paths["inpatient"])
+    loads.initialize_raw_table(_raw_hospital_info(spark, tables_dir), paths["hospital_info"])
+    return paths
+
+
+def load_latest_run(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """Load the newest finished run of ``dataset`` into a copy of its raw table; return the table."""
+    apply_required_conf(spark)
+    paths = raw_warehouse(spark, tables_dir, f"load-{dataset}")
+    loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset,
+                   paths["work"])
+    return loads.read_raw_table(spark, paths[dataset])
+
+
+def load_latest_inpatient_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_latest_run(spark, tables_dir, "inpatient")
+
+
+def load_latest_hospital_info_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_latest_run(spark, tables_dir, "hospital_info")
+
+
+def load_named_run(spark: SparkSession, tables_dir: str, dataset: str = "hospital_info",
+                   run_date: str = "2025-12-15") -> DataFrame:
+    """Load one named run if it reconciles; report the counts and whether it loaded."""
+    apply_required_conf(spark)
+    paths = raw_warehouse(spark, tables_dir, "load-named")
+    result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset,
+                            paths["work"], run_date=run_date, strict=False)
+    return loads.result_frame(spark, result)
+
+
+# --- Streams -----------------------------------------------------------------------------------
+
+def _schema_of(spark: SparkSession, tables_dir: str, name: str):
+    return tables.read_table(spark, tables_dir, name).schema
+
+
+def stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed pages into a copy of the raw inpatient table, committing reconciled runs."""
+    apply_required_conf(spark)
+    paths = raw_warehouse(spark, tables_dir, "stream-load")
+    return pages_stream.stream_pages_to_raw(
+        spark, tables_dir, _schema_of(spark, tables_dir, tables.LANDED_PAGES), f"{tables.LANDED_PAGES}.parquet",
+        _manifests(spark, tables_dir), paths["inpatient"], paths["work"])
+
+
+def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    root = fresh_dir(spark, "stream-quality")
+    return pages_stream.stream_quality_monitor(
+        spark, tables_dir, _schema_of(spark, tables_dir, tables.LANDED_PAGES), f"{tables.LANDED_PAGES}.parquet",
+        f"{root}/counts", f"{root}/checkpoint")
+
+
+def stream_drg_charge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_required_conf(spark)
+    root = fresh_dir(spark, "stream-drg")
+    return charge_stream.stream_drg_charge_stats(
+        spark, tables_dir, _schema_of(spark, tables_dir, tables.RAW_INPATIENT), f"{tables.RAW_INPATIENT}.parquet",
+        f"{root}/stats", f"{root}/checkpoint")
