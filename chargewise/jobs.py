@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chargewise import tables
 from chargewise.operators import checks
 from chargewise.operators.snapshots import run_list
-from chargewise.plans import analyses, history, profiling, quality
+from chargewise.plans import analyses, history, models, profiling, quality
 from chargewise.plans.marts import FACT_COLUMNS, Warehouse
+from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly_refresh
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
 from chargewise.plans.staging import stg_inpatient_charges as _stg_inpatient_charges
 from chargewise.session import apply_required_conf, fresh_dir
@@ -26,14 +27,6 @@ from chargewise.streaming import charges as charge_stream
 from chargewise.streaming import pages as pages_stream
 
 
-class QualityFailure(RuntimeError):
-    """Raised when a declared data-quality rule fails; lists every failed rule."""
-
-    def __init__(self, failed: list[str]):
-        super().__init__("data-quality rules failed: " + "; ".join(failed))
-        self.failed = failed
-
-
 def _raw_inpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.RAW_INPATIENT)
 
@@ -202,12 +195,16 @@ def drg_description_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Data quality ------------------------------------------------------------------------------
 
-def run_quality_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Evaluate all rules, store the results table, and fail when any rule fails."""
+def run_quality_assertions(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Evaluate all rules and store the results table.
+
+    With ``strict`` a failing rule raises :class:`QualityFailure` after the
+    results are stored; otherwise the stored results say which rules failed.
+    """
     results = quality.run_quality_assertions(warehouse(spark, tables_dir))
     stored = publish(results, f"{fresh_dir(spark, 'quality')}/quality_results")
     failed = checks.failed_rules(stored)
-    if failed:
+    if failed and strict:
         raise QualityFailure(failed)
     return stored
 
@@ -412,3 +409,42 @@ def stream_drg_charge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charge_stream.stream_drg_charge_stats(
         spark, tables_dir, _schema_of(spark, tables_dir, tables.RAW_INPATIENT), f"{tables.RAW_INPATIENT}.parquet",
         f"{root}/stats", f"{root}/checkpoint")
+
+
+# --- The monthly job ---------------------------------------------------------------------------
+
+def monthly_refresh(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Load both newest runs into copies of the raw tables, publish every layer, check, report.
+
+    Returns the published charge variation report. With ``strict`` a failing
+    quality rule raises after publishing; otherwise the rule results are in
+    the published ``quality_results`` table beside the marts.
+    """
+    apply_required_conf(spark)
+    paths = raw_warehouse(spark, tables_dir, "monthly")
+    root = paths["inpatient"].rsplit("/", 1)[0]
+    result = _monthly_refresh(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths,
+                              f"{root}/marts", paths["work"], strict=strict)
+    return result.report
+
+
+# --- Models ------------------------------------------------------------------------------------
+
+def hospital_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.hospital_price_index(warehouse(spark, tables_dir))
+
+
+def predict_medicare_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.predict_medicare_payment(warehouse(spark, tables_dir))
+
+
+def hospital_peer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.hospital_peer_clusters(warehouse(spark, tables_dir))
+
+
+def predict_star_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.predict_star_rating(warehouse(spark, tables_dir))
+
+
+def charge_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.charge_anomaly_scores(warehouse(spark, tables_dir))
