@@ -65,6 +65,12 @@ def build_fact_procedure_charges(spark: SparkSession, tables_dir: str) -> DataFr
     return warehouse(spark, tables_dir).fact
 
 
+def build_rpt_charge_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the charge variation report as a table, replacing the previous one."""
+    report = warehouse(spark, tables_dir).report
+    return publish(report, f"{fresh_dir(spark, 'marts')}/rpt_charge_variation")
+
+
 # --- Analyses ----------------------------------------------------------------------------------
 
 def drg_charge_spread(spark: SparkSession, tables_dir: str) -> DataFrame:

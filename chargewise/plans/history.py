@@ -239,6 +239,26 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame, key: str) -> Da
     return kept.unionByName(updates)
 
 
+_FACT_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in FACT_COLUMNS[1:])
+
+FACT_UPSERT_MERGE_SQL = with_warehouse(ctes=f"""
+all_facts AS (
+    SELECT md5(coalesce(provider_ccn, '_dbt_utils_surrogate_key_null_') || '-' ||
+               coalesce(drg_code, '_dbt_utils_surrogate_key_null_')) AS charge_id,
+           provider_ccn, drg_code, run_date, total_discharges,
+           avg_submitted_charge, avg_total_payment, avg_medicare_payment,
+           CAST(avg_total_payment * total_discharges AS DECIMAL(24,2)) AS est_total_revenue,
+           CAST(avg_submitted_charge - avg_medicare_payment AS DECIMAL(14,2)) AS charge_to_payment_gap,
+           {sql_round_div("CAST(avg_medicare_payment * 100 AS HUGEINT) * 100",
+                          "CAST(avg_submitted_charge * 100 AS HUGEINT)", 2, "DECIMAL(19,2)")} AS medicare_pct_of_charge
+    FROM stg_inpatient_charges
+)""", select=f"""
+SELECT {", ".join(FACT_COLUMNS)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY charge_id ORDER BY {_FACT_ORDER_SQL}) AS rn FROM all_facts)
+WHERE rn = 1
+""")
+
+
 def unmatched_hospitals(wh: Warehouse) -> DataFrame:
     """Charge hospitals without a quality record and quality records without charges."""
     charges = (wh.newest_charges.where(F.col("provider_ccn").isNotNull()).groupBy("provider_ccn")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +83,39 @@ def local_fs_path(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_fs_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers.
+
+    Jobs that run Python on executors (the paged fetch, object backups) call
+    this first. The package is zipped once per driver process and added with
+    ``addPyFile``, which Spark distributes to every executor; an installed
+    package makes it unnecessary, and it is then harmless.
+    """
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    key = f"{id(spark.sparkContext)}:{package_dir}"
+    if key in _SHIPPED:
+        return
+    digest = hashlib.sha1()
+    files = []
+    for folder, _dirs, names in os.walk(package_dir):
+        for name in sorted(names):
+            if name.endswith(".py") or name.endswith(".sql"):
+                path = os.path.join(folder, name)
+                files.append(path)
+                with open(path, "rb") as fh:
+                    digest.update(fh.read())
+    target = os.path.join(tempfile.gettempdir(), f"chargewise-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(target):
+        parent = os.path.dirname(package_dir)
+        partial = f"{target}.{uuid.uuid4().hex}"
+        with zipfile.ZipFile(partial, "w") as zf:
+            for path in files:
+                zf.write(path, os.path.relpath(path, parent))
+        os.replace(partial, target)
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargewise.session import ship_package
 from chargewise.sources.landing import manifest_totals
 from chargewise.sources.store import publish
 
@@ -80,5 +81,6 @@ def backup_objects(pages: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def backup_landed_runs(pages: DataFrame, manifests: DataFrame, backup_root: str, report_path: str) -> DataFrame:
     """Write every landed page and run manifest below ``backup_root``; return the stored report."""
+    ship_package(pages.sparkSession)
     report = backup_objects(pages, manifests).mapInArrow(_writer(backup_root), REPORT_SCHEMA)
     return publish(report, report_path)
