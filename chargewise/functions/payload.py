@@ -75,5 +75,31 @@ def file_name(path: Column | str) -> Column:
 
 
 def fail_if(df: DataFrame, condition: Column, message: Column) -> DataFrame:
-    """Make the job fail, with ``message``, on the first row where ``condition`` holds."""
+    """Make the job fail, with ``message``, on the first row where ``condition`` holds.
+
+    Use only on columns that are cheap to recompute: the optimizer may push
+    the filter below projections, copying the expressions it reads.
+    """
     return df.where(F.when(condition, F.raise_error(message)).isNull())
+
+
+def records_or_fail(records: Column | str, condition: Column, message: Column) -> Column:
+    """``records``, or a job failure with ``message`` where ``condition`` holds.
+
+    The check is part of the projection that builds the records, so the
+    optimizer cannot move it (and with it the JSON parse) elsewhere.
+    """
+    r = F.col(records) if isinstance(records, str) else records
+    return F.when(condition, F.raise_error(message).cast(RECORDS_TYPE)).otherwise(r)
+
+
+def explode_records(df: DataFrame, records: str = "records") -> DataFrame:
+    """One row per record with ``record_no`` and ``record``; pages without records give none.
+
+    ``posexplode_outer`` is used on purpose: the plain generator makes the
+    optimizer infer a ``size(records) > 0`` filter and push it below the
+    projections that parse the pages, which would parse every page again.
+    """
+    cols = [c for c in df.columns if c != records]
+    exploded = df.select(*cols, F.posexplode_outer(records).alias("record_no", "record"))
+    return exploded.where(F.col("record_no").isNotNull())

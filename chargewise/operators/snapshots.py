@@ -48,7 +48,8 @@ def validity_intervals(df: DataFrame, key: str, attributes: Sequence[str], run_c
     """
     pos = run_position(run_col, runs)
     rows = df.select(key, *attributes, pos.alias("_pos"))
-    w = Window.partitionBy(key).orderBy("_pos")
+    # Attributes break ties, so a key with two attribute sets in one run still gets a repeatable answer.
+    w = Window.partitionBy(key).orderBy("_pos", *attributes)
     same_as_prev = (F.lag("_pos").over(w) == F.col("_pos") - 1)
     for a in attributes:
         same_as_prev = same_as_prev & F.lag(a).over(w).eqNullSafe(F.col(a))

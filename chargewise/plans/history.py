@@ -29,6 +29,7 @@ def hospital_info_history(raw_info: DataFrame) -> DataFrame:
 
 _INFO_ATTRS_SQL = ", ".join(HOSPITAL_ATTRIBUTE_COLUMNS)
 _INFO_SAME_SQL = " AND ".join(f"prev_{a} IS NOT DISTINCT FROM {a}" for a in HOSPITAL_ATTRIBUTE_COLUMNS)
+_INFO_ORDER_SQL = ", ".join(f"{a} NULLS FIRST" for a in HOSPITAL_ATTRIBUTE_COLUMNS)
 _INFO_LAGS_SQL = ", ".join(f"lag({a}) OVER w AS prev_{a}" for a in HOSPITAL_ATTRIBUTE_COLUMNS)
 
 HOSPITAL_INFO_HISTORY_SQL = f"""
@@ -45,13 +46,14 @@ runs AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS pos FROM (SEL
 lagged AS (
     SELECT t.*, r.pos, lag(r.pos) OVER w AS prev_pos, {_INFO_LAGS_SQL}
     FROM typed t JOIN runs r USING (run_date)
-    WINDOW w AS (PARTITION BY provider_ccn ORDER BY r.pos)
+    WINDOW w AS (PARTITION BY provider_ccn ORDER BY r.pos, {_INFO_ORDER_SQL})
 ),
 flagged AS (
     SELECT *, CASE WHEN prev_pos = pos - 1 AND {_INFO_SAME_SQL} THEN 0 ELSE 1 END AS start FROM lagged
 ),
 versioned AS (
-    SELECT *, sum(start) OVER (PARTITION BY provider_ccn ORDER BY pos ROWS UNBOUNDED PRECEDING) AS version
+    SELECT *, sum(start) OVER (PARTITION BY provider_ccn ORDER BY pos, {_INFO_ORDER_SQL} ROWS UNBOUNDED PRECEDING)
+              AS version
     FROM flagged
 ),
 spans AS (

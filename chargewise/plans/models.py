@@ -229,28 +229,40 @@ def hospital_peer_clusters(wh: Warehouse, k: int = 5, seed: int = 7) -> DataFram
     return out.select("provider_ccn", F.col("cluster").cast("int"), *PROFILE_FEATURES)
 
 
-def predict_star_rating(wh: Warehouse, seed: int = 7) -> DataFrame:
-    """Star rating predicted from a hospital's pricing profile.
-
-    A random forest is trained on hospitals the quality source rates and
-    scores every hospital with charges; ``rated`` tells which were in training.
-    """
-    profiles = hospital_profiles(wh)
+def star_rating_data(wh: Warehouse) -> DataFrame:
+    """Hospital pricing profiles with the quality source's rating (null when unrated)."""
     ratings = wh.dim_hospital.groupBy("provider_ccn").agg(F.max("overall_rating").alias("overall_rating"))
-    data = profiles.join(ratings, "provider_ccn", "left")
+    return hospital_profiles(wh).join(ratings, "provider_ccn", "left")
+
+
+def fit_star_rating(rated: DataFrame, seed: int = 7):
+    """A random forest from pricing profile to star rating, trained on ``rated`` hospitals."""
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                                    numTrees=50, maxDepth=6, seed=seed)
-    train = assembler.transform(data.where(F.col("overall_rating").isNotNull())
-                                .withColumn("_label", F.col("overall_rating").cast("double")))
-    model = forest.fit(train)
-    scored = model.transform(assembler.transform(data))
+                                    numTrees=50, maxDepth=5, seed=seed)
+    train = rated.where(F.col("overall_rating").isNotNull()).withColumn(
+        "_label", F.col("overall_rating").cast("double"))
+    return Pipeline(stages=[assembler, forest]).fit(train)
+
+
+def score_star_rating(model, hospitals: DataFrame) -> DataFrame:
+    scored = model.transform(hospitals)
     return scored.select("provider_ccn", F.col("overall_rating").alias("actual_rating"),
                          F.col("_pred").cast("int").alias("predicted_rating"),
                          F.col("overall_rating").isNotNull().alias("rated"))
 
 
-def charge_anomaly_scores(wh: Warehouse, threshold: float = 3.5, min_peers: int = 5,
+def predict_star_rating(wh: Warehouse, seed: int = 7) -> DataFrame:
+    """Star rating predicted from a hospital's pricing profile.
+
+    The model is trained on hospitals the quality source rates and scores
+    every hospital with charges; ``rated`` tells which had a rating.
+    """
+    data = star_rating_data(wh)
+    return score_star_rating(fit_star_rating(data, seed), data)
+
+
+def charge_anomaly_scores(wh: Warehouse, threshold: float = 3.5, min_peers: int = 4,
                           accuracy: int = 10000) -> DataFrame:
     """Robust z-score of each charge against hospitals of the same code and state.
 

@@ -30,7 +30,8 @@ def mean_money(expr: str, places: int, sql_type: str) -> str:
 
 
 # Staging and marts, as common table expressions. Staged inpatient rows of the
-# newest run feed the marts.
+# newest run feed the marts. When a facility has several rows in its newest
+# run, the greatest row by every staged column in order is kept, as in Spark.
 WAREHOUSE_CTES = """
 stg_inpatient_charges AS (
     SELECT rndrng_prvdr_ccn AS provider_ccn, rndrng_prvdr_org_name AS provider_name,
@@ -60,7 +61,13 @@ stg_hospital_info AS (
                CAST(nullif(hospital_overall_rating, 'Not Available') AS INTEGER) AS overall_rating,
                nullif(hospital_overall_rating_footnote, 'Not Available') AS rating_footnote,
                CAST(_run_date AS DATE) AS run_date,
-               row_number() OVER (PARTITION BY facility_id ORDER BY _run_date DESC, _source_file DESC) AS rn
+               row_number() OVER (PARTITION BY facility_id ORDER BY _run_date DESC, _source_file DESC,
+                   facility_name DESC NULLS LAST, address DESC NULLS LAST, citytown DESC NULLS LAST,
+                   state DESC NULLS LAST, zip_code DESC NULLS LAST, countyparish DESC NULLS LAST,
+                   telephone_number DESC NULLS LAST, hospital_type DESC NULLS LAST,
+                   hospital_ownership DESC NULLS LAST, emergency_services DESC NULLS LAST,
+                   CAST(nullif(hospital_overall_rating, 'Not Available') AS INTEGER) DESC NULLS LAST,
+                   nullif(hospital_overall_rating_footnote, 'Not Available') DESC NULLS LAST) AS rn
         FROM raw_hospital_info
     ) WHERE rn = 1
 ),

@@ -96,6 +96,7 @@ class HttpTransport:
 
 
 FETCHED_SCHEMA = "page_no long, body string, error string"
+LANDED_SCHEMA = "path string, page_no bigint, body string, dataset string, run_date string"
 
 
 def _fetcher(source: PagedSource, transport: Transport):
@@ -236,7 +237,7 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
         F.lit(source.dataset).alias("dataset"), F.lit(run_date).alias("run_date"))
     landed.drop("record_count").write.mode("overwrite").partitionBy("dataset", "run_date") \
         .parquet(f"{landing_root}/landed_pages")
-    totals = (spark.read.parquet(f"{landing_root}/landed_pages")
+    totals = (spark.read.schema(LANDED_SCHEMA).parquet(f"{landing_root}/landed_pages")
               .where((F.col("dataset") == source.dataset) & (F.col("run_date") == run_date)))
     summary = parse_pages(totals).agg(F.count(F.lit(1)).alias("pages"), F.sum("record_count").alias("rows")).first()
     pages, rows = int(summary["pages"]), int(summary["rows"] or 0)

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.functions.payload import SHAPE_INVALID, fail_if, file_name, lower_keys, parse_pages
+from chargewise.functions.payload import (SHAPE_INVALID, explode_records, file_name, lower_keys, parse_pages,
+                                          records_or_fail)
 from chargewise.operators.latest import latest_per_key
 from chargewise.tables import LINEAGE_COLUMNS, PAGE_SIZES
 
@@ -69,10 +70,11 @@ def unwrap_page_payloads(pages: DataFrame, manifests: DataFrame) -> DataFrame:
     evaluate it below the join, on pages of unfinished runs.
     """
     parsed = parse_pages(finished(pages, manifests))
-    checked = fail_if(parsed, (F.col("shape") == SHAPE_INVALID) & (F.col("_segments") > 0),
-                      F.concat(F.lit("landed page is not valid JSON: "), F.col("path")))
-    return checked.select("path", "dataset", "run_date", "page_no",
-                          F.posexplode("records").alias("record_no", "record"))
+    checked = parsed.select(
+        "path", "dataset", "run_date", "page_no",
+        records_or_fail("records", (F.col("shape") == SHAPE_INVALID) & (F.col("_segments") > 0),
+                        F.concat(F.lit("landed page is not valid JSON: "), F.col("path"))).alias("records"))
+    return explode_records(checked)
 
 
 def landed_run_manifest(pages: DataFrame) -> DataFrame:
@@ -205,9 +207,8 @@ FROM p LEFT JOIN k ON p.path = k.path
 
 def record_rows(pages: DataFrame) -> DataFrame:
     """Records of valid pages with lower-cased keys: run keys, page, position, record."""
-    parsed = parse_pages(pages).where(F.col("shape") != SHAPE_INVALID)
-    exploded = parsed.select("path", *RUN_KEYS, "page_no", F.posexplode("records").alias("record_no", "record"))
-    return exploded.withColumn("record", lower_keys("record"))
+    parsed = parse_pages(pages).select("path", *RUN_KEYS, "page_no", "records")
+    return explode_records(parsed).withColumn("record", lower_keys("record"))
 
 
 def record_identity(record) -> F.Column:
@@ -256,10 +257,11 @@ def scan_run(pages: DataFrame, dataset: str, run_date: str, loaded_at: str) -> D
     if run_pages.limit(1).count() == 0:
         raise FileNotFoundError(f"no landed pages for {dataset} run {run_date}")
     parsed = parse_pages(run_pages)
-    checked = fail_if(parsed, F.col("shape") == SHAPE_INVALID,
-                      F.concat(F.lit("landed page is not valid JSON: "), F.col("path")))
-    records = checked.select("path", "page_no", F.posexplode("records").alias("record_no", "record")) \
-        .withColumn("record", lower_keys("record"))
+    checked = parsed.select(
+        "path", "page_no",
+        records_or_fail("records", F.col("shape") == SHAPE_INVALID,
+                        F.concat(F.lit("landed page is not valid JSON: "), F.col("path"))).alias("records"))
+    records = explode_records(checked).withColumn("record", lower_keys("record"))
     columns = discover_columns(records)
     return records.select(
         *[F.element_at("record", F.lit(c)).alias(c) for c in columns],

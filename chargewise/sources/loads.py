@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.functions.payload import SHAPE_INVALID, file_name, lower_keys, parse_pages
+from chargewise.functions.payload import SHAPE_INVALID, explode_records, file_name, lower_keys, parse_pages
 from chargewise.sources import store
 from chargewise.sources.landing import discover_columns, latest_run, manifest_totals
 from chargewise.tables import LINEAGE_COLUMNS
@@ -72,8 +72,7 @@ def staged_to_raw_rows(staged: DataFrame, run_date: str, loaded_at: str,
     Columns already known (``leading_columns``) come first in their order;
     keys the run adds follow in order of first appearance.
     """
-    records = (staged.select("path", "page_no", F.posexplode("records").alias("record_no", "record"))
-               .withColumn("record", lower_keys("record")))
+    records = explode_records(staged.select("path", "page_no", "records")).withColumn("record", lower_keys("record"))
     discovered = discover_columns(records)
     known = [c for c in (leading_columns or []) if c not in LINEAGE_COLUMNS]
     columns = known + [c for c in discovered if c not in known]

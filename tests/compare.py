@@ -28,7 +28,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, Decimal):
-        return ("d", str(v.normalize()) if v != 0 else "0")
+        return ("d", format(v.normalize(), "f") if v != 0 else "0")
     if isinstance(v, float):
         return ("f", v)
     if isinstance(v, (list, tuple)):
