@@ -42,7 +42,7 @@ SELECT drg_code, drg_description,
        {sql_round_div(cents("max(max_charge) - min(min_charge)"), "100", 0, "DECIMAL(14,0)")} AS max_spread_usd
 FROM rpt_charge_variation
 GROUP BY drg_code, drg_description
-ORDER BY max_spread_usd DESC NULLS FIRST, drg_code, drg_description
+ORDER BY max_spread_usd DESC NULLS FIRST, drg_code NULLS FIRST, drg_description NULLS FIRST
 LIMIT 10
 """)
 
@@ -65,7 +65,7 @@ SELECT rating_tier, CAST(count(DISTINCT provider_ccn) AS BIGINT) AS hospitals,
        {mean_money("medicare_pct_of_charge", 1, "DECIMAL(19,1)")} AS avg_medicare_pct
 FROM fact_hospital
 GROUP BY rating_tier
-ORDER BY avg_charge DESC NULLS FIRST, rating_tier
+ORDER BY avg_charge DESC NULLS FIRST, rating_tier NULLS FIRST
 """)
 
 
@@ -118,7 +118,7 @@ def outlier_hospitals(wh: Warehouse, factor: int = 3, top: int = 20) -> DataFram
         "provider_ccn",
     )
     top_rows = scored.orderBy(F.desc_nulls_first("ratio_to_state_avg"), "provider_ccn", "drg_code",
-                              "hospital_name").limit(top)
+                              "hospital_name", "city", "drg_description").limit(top)
     return top_rows.drop("provider_ccn")
 
 
@@ -134,7 +134,8 @@ FROM fact_hospital f
 JOIN stats s ON f.drg_code = s.drg_code AND f.state = s.state
 JOIN dim_drg d ON f.drg_code = d.drg_code
 WHERE {cents("f." + CHARGE)} * s.n > 3 * s.s
-ORDER BY ratio_to_state_avg DESC NULLS FIRST, f.provider_ccn, f.drg_code, f.hospital_name
+ORDER BY ratio_to_state_avg DESC NULLS FIRST, f.provider_ccn NULLS FIRST, f.drg_code NULLS FIRST,
+         f.hospital_name NULLS FIRST, f.city NULLS FIRST, d.drg_description NULLS FIRST
 LIMIT 20
 """)
 
