@@ -22,12 +22,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def round_div_sql(num: str, den: str, places: int, result_type: str | None = None) -> str:
+    """SQL text of :func:`round_div` for SQL operands (column names or expressions)."""
+    scale = 10**places
+    n, d = f"({num})", f"({den})"
+    magnitude = f"((abs({n}) * {2 * scale} + abs({d})) div (abs({d}) * 2))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{magnitude} ELSE {magnitude} END)"
+    value = f"CAST({signed} AS DECIMAL(38,0))"
+    if places:
+        value = f"({value} * CAST(1E-{places} AS DECIMAL({places + 1},{places})))"
+    target = result_type or f"decimal(38,{places})"
+    return f"CAST(CASE WHEN {d} <> 0 THEN {value} END AS {target})"
+
+
 def round_div(num: Column | str, den: Column | str, places: int, result_type: str | None = None) -> Column:
     """``num / den`` rounded once, half away from zero, to ``places`` decimals.
 
     Null when either side is null or ``den`` is 0. ``num`` and ``den`` may be
     integral or decimal columns; the quotient is exact before the rounding.
+    Operands given as text (column names or SQL) build the whole expression
+    in one step, which keeps plan construction on the driver cheap.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(round_div_sql(num, den, places, result_type))
     num, den = _col(num), _col(den)
     scale = 10**places
     magnitude = F.call_function("div", F.abs(num) * F.lit(2 * scale) + F.abs(den), F.abs(den) * F.lit(2))
@@ -47,7 +64,9 @@ def mean_rounded(c: Column | str, places: int, result_type: str | None = None) -
 
     Null when the group has no non-null value.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        name = f"`{c}`" if c.isidentifier() else c
+        return F.expr(round_div_sql(f"sum({name})", f"count({name})", places, result_type))
     return round_div(F.sum(c), F.count(c), places, result_type)
 
 

@@ -24,6 +24,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     keys, order_by = list(keys), list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     fields = order_by + rest
-    packed = F.struct(*[F.col(c) for c in fields])
-    newest = df.groupBy(*keys).agg(F.max(packed).alias("_newest"))
-    return newest.select(*keys, *[F.col("_newest")[c].alias(c) for c in fields]).select(*df.columns)
+    packed = F.expr("max(struct(" + ", ".join(f"`{c}`" for c in fields) + "))")
+    newest = df.groupBy(*keys).agg(packed.alias("_newest"))
+    return newest.selectExpr(*[f"`{c}`" if c in keys else f"_newest.`{c}` AS `{c}`" for c in df.columns])

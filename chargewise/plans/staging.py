@@ -3,7 +3,9 @@
 Staging is the only place where types change. Identifiers, ZIP, FIPS and RUCA
 codes stay text (``"003"`` keeps its zeros); discharges become integers,
 amounts exact cents, run dates dates. Casts are strict, so a malformed value
-fails the job that reads it.
+fails the job that reads it. The conversions are those of
+:mod:`chargewise.functions.casting`, written as one SQL projection so that
+building the plan takes a single call into the JVM.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.functions.casting import null_if_equal, to_int, to_money, to_run_date
+from chargewise.functions.casting import MONEY
 from chargewise.operators.latest import latest_per_key
 
 # Raw inpatient column -> staged name, for the text columns copied unchanged.
@@ -73,11 +75,11 @@ HOSPITAL_ATTRIBUTE_COLUMNS = [name for _, name in HOSPITAL_TEXT_COLUMNS[1:]] + [
 
 def stg_inpatient_charges(raw_inpatient: DataFrame) -> DataFrame:
     """Every raw inpatient row, renamed and typed; no filter and no dedup."""
-    cols = [F.col(raw).alias(name) for raw, name in INPATIENT_TEXT_COLUMNS]
-    cols.append(to_int("tot_dschrgs").alias("total_discharges"))
-    cols += [to_money(raw).alias(name) for raw, name in INPATIENT_MONEY_COLUMNS]
-    cols.append(to_run_date("_run_date").alias("run_date"))
-    return raw_inpatient.select(*cols)
+    cols = [f"`{raw}` AS {name}" for raw, name in INPATIENT_TEXT_COLUMNS]
+    cols.append("CAST(tot_dschrgs AS INT) AS total_discharges")
+    cols += [f"CAST(`{raw}` AS {MONEY}) AS {name}" for raw, name in INPATIENT_MONEY_COLUMNS]
+    cols.append("to_date(_run_date, 'yyyy-MM-dd') AS run_date")
+    return raw_inpatient.selectExpr(*cols)
 
 
 def newest_run(raw: DataFrame, run_col: str = "_run_date") -> DataFrame:
@@ -97,12 +99,12 @@ def newest_inpatient(raw_inpatient: DataFrame) -> DataFrame:
 
 def typed_hospital_info(raw_info: DataFrame) -> DataFrame:
     """Every raw hospital information row, renamed and typed, with lineage kept."""
-    cols = [F.col(raw).alias(name) for raw, name in HOSPITAL_TEXT_COLUMNS]
-    cols.append(to_int(null_if_equal("hospital_overall_rating", NOT_AVAILABLE)).alias("overall_rating"))
-    cols.append(null_if_equal("hospital_overall_rating_footnote", NOT_AVAILABLE).alias("rating_footnote"))
-    cols.append(to_run_date("_run_date").alias("run_date"))
-    cols += [F.col("_run_date"), F.col("_source_file")]
-    return raw_info.select(*cols)
+    cols = [f"`{raw}` AS {name}" for raw, name in HOSPITAL_TEXT_COLUMNS]
+    cols.append(f"CAST(nullif(hospital_overall_rating, '{NOT_AVAILABLE}') AS INT) AS overall_rating")
+    cols.append(f"nullif(hospital_overall_rating_footnote, '{NOT_AVAILABLE}') AS rating_footnote")
+    cols.append("to_date(_run_date, 'yyyy-MM-dd') AS run_date")
+    cols += ["_run_date", "_source_file"]
+    return raw_info.selectExpr(*cols)
 
 
 STG_HOSPITAL_COLUMNS = ["provider_ccn", "hospital_name", "street_address", "city", "state", "zip", "county",

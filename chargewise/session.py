@@ -39,10 +39,16 @@ def build_session(master: str | None = None, app_name: str = "chargewise", **con
     return spark
 
 
+_CONFIGURED: set[int] = set()
+
+
 def apply_required_conf(spark: SparkSession) -> None:
-    """Apply the runtime settings above to an existing session."""
+    """Apply the runtime settings above to an existing session (once per session)."""
+    if id(spark) in _CONFIGURED:
+        return
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    _CONFIGURED.add(id(spark))
 
 
 def shared_root(spark: SparkSession) -> str:
