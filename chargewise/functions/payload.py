@@ -74,15 +74,6 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(p, "/", -1)
 
 
-def fail_if(df: DataFrame, condition: Column, message: Column) -> DataFrame:
-    """Make the job fail, with ``message``, on the first row where ``condition`` holds.
-
-    Use only on columns that are cheap to recompute: the optimizer may push
-    the filter below projections, copying the expressions it reads.
-    """
-    return df.where(F.when(condition, F.raise_error(message)).isNull())
-
-
 def records_or_fail(records: Column | str, condition: Column, message: Column) -> Column:
     """``records``, or a job failure with ``message`` where ``condition`` holds.
 

@@ -11,6 +11,7 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargewise import tables
 from chargewise.operators import checks
@@ -183,6 +184,10 @@ def raw_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.raw_duplicate_keys(_raw_inpatient(spark, tables_dir))
 
 
+def duplicate_keys_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_keys_sample(_raw_inpatient(spark, tables_dir))
+
+
 def dedupe_raw_inpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.dedupe_raw_inpatient(_raw_inpatient(spark, tables_dir))
 
@@ -215,6 +220,30 @@ def run_quality_assertions(spark: SparkSession, tables_dir: str, strict: bool =
     return stored
 
 
+def _rule_results(spark: SparkSession, tables_dir: str, rule: str) -> DataFrame:
+    return quality.run_quality_assertions(warehouse(spark, tables_dir)).where(F.col("rule") == rule)
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of the not-null rules (null rows per column)."""
+    return _rule_results(spark, tables_dir, checks.NOT_NULL)
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of the uniqueness rules (repeated non-null values per column)."""
+    return _rule_results(spark, tables_dir, checks.UNIQUE)
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of the accepted-values rules (distinct values outside the list)."""
+    return _rule_results(spark, tables_dir, checks.ACCEPTED_VALUES)
+
+
+def check_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of the expression rules (rows where the predicate is false)."""
+    return _rule_results(spark, tables_dir, checks.EXPRESSION)
+
+
 def quality_violation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_violation_rows(_raw_inpatient(spark, tables_dir))
 

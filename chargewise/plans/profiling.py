@@ -60,6 +60,21 @@ def raw_duplicate_keys(raw_inpatient: DataFrame) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
+def duplicate_keys_sample(raw_inpatient: DataFrame, rows: int = 10) -> DataFrame:
+    """The first ``rows`` repeated (hospital, procedure group, run) keys in key order.
+
+    The quick look of the post-load sanity check; the sort makes the sample
+    repeatable, and Spark keeps only ``rows`` per partition before merging.
+    """
+    keys = ["rndrng_prvdr_ccn", "drg_cd", "_run_date"]
+    return raw_duplicate_keys(raw_inpatient).orderBy(*[F.asc_nulls_first(k) for k in keys]).limit(rows)
+
+
+DUPLICATE_KEYS_SAMPLE_SQL = RAW_DUPLICATE_KEYS_SQL.rstrip() + """
+ORDER BY rndrng_prvdr_ccn NULLS FIRST, drg_cd NULLS FIRST, _run_date NULLS FIRST
+LIMIT 10
+"""
+
 DEDUPE_RAW_INPATIENT_SQL = "SELECT DISTINCT * FROM raw_inpatient_charges"
 
 

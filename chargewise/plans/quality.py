@@ -103,6 +103,17 @@ def _sql_with_rules() -> str:
 RUN_QUALITY_ASSERTIONS_SQL = _sql_with_rules()
 
 
+def _sql_rule_type(rule: str) -> str:
+    body = _sql_rules()
+    return with_warehouse(f"SELECT *, failures = 0 AS passed FROM ({body}) WHERE rule = '{rule}'")
+
+
+CHECK_NOT_NULL_SQL = _sql_rule_type(checks.NOT_NULL)
+CHECK_UNIQUE_SQL = _sql_rule_type(checks.UNIQUE)
+CHECK_ACCEPTED_VALUES_SQL = _sql_rule_type(checks.ACCEPTED_VALUES)
+CHECK_EXPRESSION_SQL = _sql_rule_type(checks.EXPRESSION)
+
+
 # Row-level staging rules, in report order: name, column, kind.
 STAGING_ROW_RULES = [
     ("provider_ccn_not_null", "provider_ccn", "not_null"),

@@ -69,6 +69,11 @@ CASES = {
     "run_over_run_charge_changes": history.RUN_OVER_RUN_CHARGE_CHANGES_SQL,
     "drg_charge_trend_by_run": history.DRG_CHARGE_TREND_BY_RUN_SQL,
     "stream_drg_charge_stats": charges.STREAM_DRG_CHARGE_STATS_SQL,
+    "duplicate_keys_sample": profiling.DUPLICATE_KEYS_SAMPLE_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_unique": quality.CHECK_UNIQUE_SQL,
+    "check_accepted_values": quality.CHECK_ACCEPTED_VALUES_SQL,
+    "check_expression": quality.CHECK_EXPRESSION_SQL,
 }
 
 
