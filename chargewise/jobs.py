@@ -378,20 +378,22 @@ def backup_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Loads -------------------------------------------------------------------------------------
 
-def raw_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> dict[str, str]:
-    """Fresh run-partitioned copies of both raw tables for a job that loads into them."""
+def raw_warehouse(spark: SparkSession, tables_dir: str, purpose: str,
+                  datasets: tuple[str, ...] = ("inpatient", "hospital_info")) -> dict[str, str]:
+    """Fresh run-partitioned copies of the raw tables a loading job writes into."""
     root = fresh_dir(spark, purpose)
     paths = {"inpatient": f"{root}/raw_inpatient_charges", "hospital_info": f"{root}/raw_hospital_info",
              "work": f"{root}/work"}
-    loads.initialize_raw_table(_raw_inpatient(spark, tables_dir), paths["inpatient"])
-    loads.initialize_raw_table(_raw_hospital_info(spark, tables_dir), paths["hospital_info"])
+    readers = {"inpatient": _raw_inpatient, "hospital_info": _raw_hospital_info}
+    for dataset in datasets:
+        loads.initialize_raw_table(readers[dataset](spark, tables_dir), paths[dataset])
     return paths
 
 
 def load_latest_run(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     """Load the newest finished run of ``dataset`` into a copy of its raw table; return the table."""
     apply_required_conf(spark)
-    paths = raw_warehouse(spark, tables_dir, f"load-{dataset}")
+    paths = raw_warehouse(spark, tables_dir, f"load-{dataset}", (dataset,))
     loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset,
                    paths["work"])
     return loads.read_raw_table(spark, paths[dataset])
@@ -409,7 +411,7 @@ def load_named_run(spark: SparkSession, tables_dir: str, dataset: str = "hospita
                    run_date: str = "2025-12-15") -> DataFrame:
     """Load one named run if it reconciles; report the counts and whether it loaded."""
     apply_required_conf(spark)
-    paths = raw_warehouse(spark, tables_dir, "load-named")
+    paths = raw_warehouse(spark, tables_dir, "load-named", (dataset,))
     result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset,
                             paths["work"], run_date=run_date, strict=False)
     return loads.result_frame(spark, result)
@@ -424,7 +426,7 @@ def _schema_of(spark: SparkSession, tables_dir: str, name: str):
 def stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed pages into a copy of the raw inpatient table, committing reconciled runs."""
     apply_required_conf(spark)
-    paths = raw_warehouse(spark, tables_dir, "stream-load")
+    paths = raw_warehouse(spark, tables_dir, "stream-load", ("inpatient",))
     return pages_stream.stream_pages_to_raw(
         spark, tables_dir, _schema_of(spark, tables_dir, tables.LANDED_PAGES), f"{tables.LANDED_PAGES}.parquet",
         _manifests(spark, tables_dir), paths["inpatient"], paths["work"])
