@@ -68,6 +68,14 @@ def lower_keys(record: Column | str) -> Column:
     return F.transform_keys(r, lambda k, _v: F.lower(k))
 
 
+def page_keys(records: Column | str) -> Column:
+    """Distinct lower-cased keys of a page's records, in order of first appearance."""
+    r = F.col(records) if isinstance(records, str) else records
+    return F.array_distinct(F.flatten(F.transform(
+        r, lambda rec: F.transform(F.coalesce(F.map_keys(rec), F.array().cast("array<string>")),
+                                   lambda k: F.lower(k)))))
+
+
 def file_name(path: Column | str) -> Column:
     """Last part of a slash-separated path: the page file name."""
     p = F.col(path) if isinstance(path, str) else path

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.functions.payload import (SHAPE_INVALID, explode_records, file_name, lower_keys, parse_pages,
-                                          records_or_fail)
+from chargewise.functions.payload import (SHAPE_INVALID, explode_records, file_name, lower_keys, page_keys,
+                                          parse_pages, records_or_fail)
 from chargewise.operators.latest import latest_per_key
 from chargewise.tables import LINEAGE_COLUMNS, PAGE_SIZES
 
@@ -158,9 +158,7 @@ def _page_size(dataset_col):
 def landed_page_audit(pages: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per landed page: shape, record count, key spread, oversize and run status."""
     parsed = parse_pages(pages)
-    keys = F.array_distinct(F.flatten(F.transform(
-        "records", lambda r: F.transform(F.coalesce(F.map_keys(r), F.array().cast("array<string>")),
-                                         lambda k: F.lower(k)))))
+    keys = page_keys("records")
     runs = manifests.select(*RUN_KEYS).distinct().withColumn("finished", F.lit(True))
     audited = parsed.select(
         "path", "dataset", "run_date", "page_no", "shape",
@@ -262,7 +260,7 @@ def scan_run(pages: DataFrame, dataset: str, run_date: str, loaded_at: str) -> D
         records_or_fail("records", F.col("shape") == SHAPE_INVALID,
                         F.concat(F.lit("landed page is not valid JSON: "), F.col("path"))).alias("records"))
     records = explode_records(checked).withColumn("record", lower_keys("record"))
-    columns = discover_columns(records)
+    columns = discover_columns(checked.select("page_no", page_keys("records").alias("keys")))
     return records.select(
         *[F.element_at("record", F.lit(c)).alias(c) for c in columns],
         file_name("path").alias("_source_file"),
@@ -271,9 +269,13 @@ def scan_run(pages: DataFrame, dataset: str, run_date: str, loaded_at: str) -> D
     )
 
 
-def discover_columns(records: DataFrame) -> list[str]:
-    """Distinct record keys in order of first appearance (page, record, key position)."""
-    keys = records.select("page_no", "record_no",
-                          F.posexplode(F.map_keys("record")).alias("key_pos", "key"))
-    first = keys.groupBy("key").agg(F.min(F.struct("page_no", "record_no", "key_pos")).alias("first"))
+def discover_columns(page_key_lists: DataFrame) -> list[str]:
+    """Distinct keys in order of first appearance, from per-page key lists.
+
+    ``page_key_lists`` has ``page_no`` and ``keys`` (each page's distinct keys
+    in order of first appearance, see :func:`page_keys`); only these short
+    lists are shuffled, not one row per record and key.
+    """
+    keys = page_key_lists.select("page_no", F.posexplode("keys").alias("key_pos", "key"))
+    first = keys.groupBy("key").agg(F.min(F.struct("page_no", "key_pos")).alias("first"))
     return [r["key"] for r in first.orderBy("first").collect()]

@@ -23,7 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.functions.payload import SHAPE_INVALID, explode_records, file_name, lower_keys, parse_pages
+from chargewise.functions.payload import (SHAPE_INVALID, explode_records, file_name, lower_keys, page_keys,
+                                          parse_pages)
 from chargewise.sources import store
 from chargewise.sources.landing import discover_columns, latest_run, manifest_totals
 from chargewise.tables import LINEAGE_COLUMNS
@@ -51,7 +52,8 @@ def utc_now() -> str:
 def stage_run_pages(pages: DataFrame, dataset: str, run_date: str, stage_path: str) -> DataFrame:
     """Parse one run's pages once and store them, parsed, at ``stage_path``."""
     run_pages = pages.where((F.col("dataset") == dataset) & (F.col("run_date") == run_date))
-    parsed = parse_pages(run_pages).select("path", "page_no", "shape", "records", "record_count")
+    parsed = parse_pages(run_pages).select("path", "page_no", "shape", "records", "record_count",
+                                           page_keys("records").alias("keys"))
     parsed.write.mode("overwrite").parquet(stage_path)
     return pages.sparkSession.read.parquet(stage_path)
 
@@ -73,7 +75,7 @@ def staged_to_raw_rows(staged: DataFrame, run_date: str, loaded_at: str,
     keys the run adds follow in order of first appearance.
     """
     records = explode_records(staged.select("path", "page_no", "records")).withColumn("record", lower_keys("record"))
-    discovered = discover_columns(records)
+    discovered = discover_columns(staged.select("page_no", "keys"))
     known = [c for c in (leading_columns or []) if c not in LINEAGE_COLUMNS]
     columns = known + [c for c in discovered if c not in known]
     return records.select(
