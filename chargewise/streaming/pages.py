@@ -33,12 +33,12 @@ def page_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
 class RunCommitter:
     """``foreachBatch`` sink: keeps arrived pages and commits runs that reconcile.
 
-    Each micro-batch's inpatient pages are written under ``pages/batch=<id>``
-    (overwritten when a batch is replayed after a restart, so nothing is
-    doubled). Then every run touched by the batch is checked: it is committed,
-    by replacing its partition of the raw table, once it has a manifest, all
-    its arrived pages are valid JSON and its record count equals the manifest
-    total. Runs that never reconcile leave no rows.
+    Each micro-batch's inpatient pages are written under ``pages/batch=<id>``,
+    partitioned by run (overwritten when a batch is replayed after a restart,
+    so nothing is doubled). Then every run touched by the batch is checked:
+    it is committed, by replacing its partition of the raw table, once it has
+    a manifest, all its arrived pages are valid JSON and its record count
+    equals the manifest total. Runs that never reconcile leave no rows.
     """
 
     def __init__(self, manifests: DataFrame, raw_path: str, work_dir: str, dataset: str = "inpatient"):
@@ -50,11 +50,13 @@ class RunCommitter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = batch.where(F.col("dataset") == self.dataset)
-        arrived.write.mode("overwrite").parquet(f"{self.work_dir}/pages/batch={batch_id}")
+        # Partitioned by run, so a commit reads only the pages of the run it checks.
+        arrived.write.mode("overwrite").partitionBy("run_date").parquet(f"{self.work_dir}/pages/batch={batch_id}")
         touched = [r[0] for r in arrived.select("run_date").distinct().collect()]
         if not touched:
             return
-        all_pages = spark.read.parquet(f"{self.work_dir}/pages").drop("batch")
+        all_pages = (spark.read.parquet(f"{self.work_dir}/pages").drop("batch")
+                     .where(F.col("run_date").isin(touched)))
         # A page replayed by a restarted batch is stored once per batch id; keep one copy per path.
         all_pages = all_pages.dropDuplicates(["path"])
         totals = manifest_totals(self.manifests.where(F.col("dataset") == self.dataset))
