@@ -162,6 +162,10 @@ def drg_charge_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.drg_charge_quartiles(warehouse(spark, tables_dir))
 
 
+def drg_state_price_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.drg_state_price_dispersion(warehouse(spark, tables_dir))
+
+
 def approx_hospitals_per_drg_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.approx_hospitals_per_drg_state(warehouse(spark, tables_dir))
 

@@ -600,3 +600,40 @@ def approx_median_charge_per_drg(wh: Warehouse, accuracy: int = 10000) -> DataFr
     return rows.groupBy("drg_code").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(CHARGE, 0.5, accuracy).cast("decimal(12,2)").alias("median_charge"))
+
+
+def drg_state_price_dispersion(wh: Warehouse) -> DataFrame:
+    """How much charges for the same procedure group vary between a state's hospitals.
+
+    For each procedure group and state with at least two hospitals: the mean
+    charge (exact, rounded once), the sample standard deviation of the
+    charges and their coefficient of variation (standard deviation over
+    mean). A high coefficient marks where shopping around within a state pays.
+    """
+    rows = wh.fact_hospital.where(F.col("state").isNotNull() & F.col("drg_code").isNotNull()
+                                  & F.col(CHARGE).isNotNull())
+    charge = F.col(CHARGE).cast("double")
+    groups = rows.groupBy("drg_code", "state").agg(
+        F.count_distinct("provider_ccn").alias("hospitals"),
+        F.count(F.lit(1)).alias("rows"),
+        mean_rounded(CHARGE, 2, "decimal(12,2)").alias("avg_charge"),
+        F.stddev_samp(charge).alias("stddev_charge"),
+        F.avg(charge).alias("_mean"),
+    )
+    return (groups.where(F.col("hospitals") >= 2)
+            .withColumn("coefficient_of_variation",
+                        F.when(F.col("_mean") != 0, F.col("stddev_charge") / F.col("_mean")))
+            .drop("_mean"))
+
+
+DRG_STATE_PRICE_DISPERSION_SQL = with_warehouse(f"""
+SELECT drg_code, state, CAST(count(DISTINCT provider_ccn) AS BIGINT) AS hospitals, CAST(count(*) AS BIGINT) AS "rows",
+       {mean_money(CHARGE, 2, "DECIMAL(12,2)")} AS avg_charge,
+       stddev_samp(CAST({CHARGE} AS DOUBLE)) AS stddev_charge,
+       CASE WHEN avg(CAST({CHARGE} AS DOUBLE)) <> 0
+            THEN stddev_samp(CAST({CHARGE} AS DOUBLE)) / avg(CAST({CHARGE} AS DOUBLE)) END AS coefficient_of_variation
+FROM fact_hospital
+WHERE state IS NOT NULL AND drg_code IS NOT NULL AND {CHARGE} IS NOT NULL
+GROUP BY drg_code, state
+HAVING count(DISTINCT provider_ccn) >= 2
+""")

@@ -70,6 +70,7 @@ CASES = {
     "drg_charge_trend_by_run": history.DRG_CHARGE_TREND_BY_RUN_SQL,
     "stream_drg_charge_stats": charges.STREAM_DRG_CHARGE_STATS_SQL,
     "duplicate_keys_sample": profiling.DUPLICATE_KEYS_SAMPLE_SQL,
+    "drg_state_price_dispersion": analyses.DRG_STATE_PRICE_DISPERSION_SQL,
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_accepted_values": quality.CHECK_ACCEPTED_VALUES_SQL,
