@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands for a null key inside a surrogate key, so that (a, NULL) and
-# (NULL, a) hash differently. The value is the one the published warehouse uses.
+# (NULL, a) hash differently. Charge ids must equal those already issued, so the
+# text is the one the established surrogate-key convention uses.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 # The four rating tiers, in the order the report lists them.

@@ -7,8 +7,8 @@
    from the published dimensions and fact, so nothing is computed twice.
 3. Evaluate the declared quality rules over the published layers and write
    their results table.
-4. Fail when any rule fails (the marts stay published, as in the original
-   warehouse, so analysts can inspect them).
+4. Fail when any rule fails; the marts stay published so analysts can
+   inspect what the rules found.
 
 A rerun over the same landed runs produces the same tables.
 """

@@ -61,6 +61,6 @@ def test_stream_load_equals_batch_load(spark, medium_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_stream_charge_stats_match_reference(spark, medium_dir):
+def test_stream_charge_stats_match_their_sql(spark, medium_dir):
     from chargewise.streaming.charges import STREAM_DRG_CHARGE_STATS_SQL
     assert_same(jobs.stream_drg_charge_stats(spark, medium_dir), medium_dir, STREAM_DRG_CHARGE_STATS_SQL)
