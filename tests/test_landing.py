@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,50 @@ def test_unwrap_keeps_repeats_and_exact_text(spark, medium_dir):
     body = pages.where(F.col("path") == sample["path"]).first()["body"]
     first = _records_of(body)[0]
     assert sample["record"] == {k: (None if v is None else str(v)) for k, v in first.items()}
+
+
+def test_raw_schema_drift_matches_python_json(spark):
+    from tests.conftest import data_root
+    tables_dir = os.path.join(data_root(), "sf0.1")
+    pages = tables.read_table(spark, tables_dir, tables.LANDED_PAGES)
+    reference = {"inpatient": tables.read_table(spark, tables_dir, tables.RAW_INPATIENT).columns,
+                 "hospital_info": tables.read_table(spark, tables_dir, tables.RAW_HOSPITAL_INFO).columns}
+    got = {(r["dataset"], r["run_date"], r["column_name"]): (r["change"], r["records"])
+           for r in landing.raw_schema_drift(pages, reference).collect()}
+    carried, runs = {}, set()
+    for r in pages.collect():
+        runs.add((r["dataset"], r["run_date"]))
+        records = _records_of(r["body"])
+        for rec in records or []:
+            for key in {k.lower() for k in rec}:
+                carried[(r["dataset"], r["run_date"], key)] = carried.get((r["dataset"], r["run_date"], key), 0) + 1
+    expected = {}
+    for (ds, run, key), n in carried.items():
+        if key not in reference[ds]:
+            expected[(ds, run, key)] = ("added", n)
+    for ds, run in runs:
+        for col in reference[ds]:
+            if col not in tables.LINEAGE_COLUMNS and (ds, run, col) not in carried:
+                expected[(ds, run, col)] = ("missing", 0)
+    assert got == expected
+
+
+def test_backup_writes_every_page_unchanged_and_one_manifest_per_run(spark, medium_dir, tmp_path):
+    import json as _json
+    from chargewise.sources import backup
+    pages = tables.read_table(spark, medium_dir, tables.LANDED_PAGES)
+    manifests = tables.read_table(spark, medium_dir, tables.LANDING_MANIFESTS)
+    root = str(tmp_path / "objects")
+    for attempt in range(2):
+        report = backup.backup_landed_runs(pages, manifests, root, str(tmp_path / f"report{attempt}")).collect()
+    files = sorted(os.path.relpath(os.path.join(d, f), root) for d, _, fs in os.walk(root) for f in fs)
+    assert files == sorted(r["object_key"] for r in report)
+    for r in pages.collect():
+        with open(os.path.join(root, r["path"]), encoding="utf-8") as fh:
+            assert fh.read() == r["body"]
+    runs = {(r["dataset"], r["run_date"]): r for r in landing.manifest_totals(manifests).collect()}
+    for (ds, run), totals in runs.items():
+        with open(os.path.join(root, "raw", ds, run, "_manifest.json"), encoding="utf-8") as fh:
+            doc = _json.load(fh)
+        assert (doc["pages"], doc["rows"], doc["ingested_at"]) == (totals["pages"], totals["rows"],
+                                                                   totals["ingested_at"])
