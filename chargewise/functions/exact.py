@@ -70,10 +70,6 @@ def mean_rounded(c: Column | str, places: int, result_type: str | None = None) -
     return round_div(F.sum(c), F.count(c), places, result_type)
 
 
-def ratio_of_sums(num: Column | str, den: Column | str, places: int, result_type: str | None = None) -> Column:
-    """Aggregate: ``sum(num) / sum(den)`` rounded once; null when ``sum(den)`` is 0."""
-    return round_div(F.sum(_col(num)), F.sum(_col(den)), places, result_type)
-
 
 def weighted_mean_rounded(value: Column | str, weight: Column | str, places: int,
                           result_type: str | None = None) -> Column:
@@ -81,9 +77,3 @@ def weighted_mean_rounded(value: Column | str, weight: Column | str, places: int
     value, weight = _col(value), _col(weight)
     both = value.isNotNull() & weight.isNotNull()
     return round_div(F.sum(F.when(both, value * weight)), F.sum(F.when(both, weight)), places, result_type)
-
-
-def round_half_up(c: Column | str, places: int, result_type: str | None = None) -> Column:
-    """Round an exact decimal value once, half away from zero."""
-    out = F.round(_col(c), places)
-    return out.cast(result_type) if result_type else out

@@ -28,10 +28,6 @@ from chargewise.functions.exact import mean_rounded, round_div
 from chargewise.plans import sqltext
 from chargewise.plans.staging import newest_inpatient, stg_hospital_info
 
-DIM_HOSPITAL_COLUMNS = ["provider_ccn", "hospital_name", "city", "state", "zip", "ruca_code", "ruca_description",
-                        "hospital_type", "ownership", "emergency_services", "overall_rating", "county", "phone",
-                        "rating_tier"]
-
 FACT_COLUMNS = ["charge_id", "provider_ccn", "drg_code", "run_date", "total_discharges", "avg_submitted_charge",
                 "avg_total_payment", "avg_medicare_payment", "est_total_revenue", "charge_to_payment_gap",
                 "medicare_pct_of_charge"]
@@ -91,7 +87,7 @@ def rpt_charge_variation(fact: DataFrame, hospitals: DataFrame, drgs: DataFrame)
     return joined.groupBy(*REPORT_KEYS).agg(
         F.count_distinct("provider_ccn").alias("hospital_count"),
         F.sum("total_discharges").cast("bigint").alias("total_discharges"),
-        mean_rounded(charge, 2, "decimal(12,2)").alias("avg_charge"),
+        mean_rounded("avg_submitted_charge", 2, "decimal(12,2)").alias("avg_charge"),
         F.min(charge).cast("decimal(12,2)").alias("min_charge"),
         F.max(charge).cast("decimal(12,2)").alias("max_charge"),
         (F.max(charge) - F.min(charge)).cast("decimal(14,2)").alias("charge_range"),

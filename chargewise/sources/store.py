@@ -43,11 +43,3 @@ def write_raw(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def stored_rows(spark: SparkSession, path: str, run_date: str) -> int:
     """Rows stored for one run (reads only that partition)."""
     return read_raw(spark, path).where(F.col(RUN_COLUMN) == run_date).count()
-
-
-def with_raw_layout(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``df`` with the raw table's columns in order; missing ones are null text."""
-    present = set(df.columns)
-    cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
-    extra = [c for c in df.columns if c not in columns]
-    return df.select(*cols, *extra)
