@@ -10,6 +10,7 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,8 +217,15 @@ def run_quality_assertions(spark: SparkSession, tables_dir: str, strict: bool =
     With ``strict`` a failing rule raises :class:`QualityFailure` after the
     results are stored; otherwise the stored results say which rules failed.
     """
-    results = quality.run_quality_assertions(warehouse(spark, tables_dir))
-    stored = publish(results, f"{fresh_dir(spark, 'quality')}/quality_results")
+    wh = warehouse(spark, tables_dir)
+    # The hospital models are small and each is read by three rules: keep them for the evaluation.
+    kept = [wh.hospital_info.persist(StorageLevel.MEMORY_AND_DISK),
+            wh.dim_hospital.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        stored = publish(quality.run_quality_assertions(wh), f"{fresh_dir(spark, 'quality')}/quality_results")
+    finally:
+        for df in kept:
+            df.unpersist()
     failed = checks.failed_rules(stored)
     if failed and strict:
         raise QualityFailure(failed)
