@@ -276,6 +276,9 @@ def discover_columns(page_key_lists: DataFrame) -> list[str]:
     in order of first appearance, see :func:`page_keys`); only these short
     lists are shuffled, not one row per record and key.
     """
-    keys = page_key_lists.select("page_no", F.posexplode("keys").alias("key_pos", "key"))
+    # The outer form keeps the optimizer from inferring a filter on the key lists and
+    # pushing it, with the page parse it depends on, below the scan's own filters.
+    keys = (page_key_lists.select("page_no", F.posexplode_outer("keys").alias("key_pos", "key"))
+            .where(F.col("key").isNotNull()))
     first = keys.groupBy("key").agg(F.min(F.struct("page_no", "key_pos")).alias("first"))
     return [r["key"] for r in first.orderBy("first").collect()]
