@@ -216,11 +216,17 @@ def record_identity(record) -> F.Column:
 
 def page_overlap_detection(pages: DataFrame) -> DataFrame:
     """Pages whose records repeat records of the previous page of the same run."""
-    records = record_rows(pages).withColumn("_id", record_identity(F.col("record")))
-    previous = (records.select(*RUN_KEYS, (F.col("page_no") + 1).alias("page_no"), "_id").distinct())
-    repeated = records.join(previous, [*RUN_KEYS, "page_no", "_id"], "left_semi")
-    return (repeated.groupBy(*RUN_KEYS, "page_no").agg(F.count(F.lit(1)).alias("repeated"))
-            .where(F.col("repeated") > 0))
+    records = record_rows(pages).select(*RUN_KEYS, "page_no", record_identity(F.col("record")).alias("_id"))
+    # Each record is sent once as a record of its own page and once as a record
+    # "before" the next page, so one parse and one shuffle find every repeat.
+    sides = F.array(
+        F.struct(F.col("page_no").alias("page"), F.lit(1).alias("own"), F.lit(0).alias("before")),
+        F.struct((F.col("page_no") + 1).alias("page"), F.lit(0).alias("own"), F.lit(1).alias("before")))
+    both = records.select(*RUN_KEYS, "_id", F.explode_outer(sides).alias("_s"))
+    per_record = both.groupBy(*RUN_KEYS, F.col("_s.page").alias("page_no"), "_id").agg(
+        F.sum("_s.own").alias("_own"), F.max("_s.before").alias("_before"))
+    repeated = per_record.where((F.col("_before") == 1) & (F.col("_own") > 0))
+    return repeated.groupBy(*RUN_KEYS, "page_no").agg(F.sum("_own").cast("bigint").alias("repeated"))
 
 
 def raw_schema_drift(pages: DataFrame, reference_columns: dict[str, list[str]]) -> DataFrame:

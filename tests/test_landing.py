@@ -227,3 +227,24 @@ def test_scan_reads_only_the_finished_run_beside_an_unreadable_unfinished_one(sp
     scanned = jobs.scan_landed_inpatient_run(spark, tables_dir)
     assert scanned.count() == expected
     assert {r["_run_date"] for r in scanned.select("_run_date").distinct().collect()} == {run}
+
+
+def test_page_overlap_matches_python_json(spark):
+    from tests.conftest import data_root
+    tables_dir = os.path.join(data_root(), "sf0.1")
+    pages = tables.read_table(spark, tables_dir, tables.LANDED_PAGES)
+    got = sorted(tuple(r) for r in landing.page_overlap_detection(pages).collect())
+    identities = {}
+    for r in pages.collect():
+        records = _records_of(r["body"])
+        if records is not None:
+            identities[(r["dataset"], r["run_date"], r["page_no"])] = [
+                json.dumps(sorted({k.lower(): v for k, v in rec.items()}.items())) for rec in records]
+    expected = []
+    for (ds, run, page), ids in identities.items():
+        before = identities.get((ds, run, page - 1))
+        if before is not None:
+            n = sum(1 for i in ids if i in set(before))
+            if n:
+                expected.append((ds, run, page, n))
+    assert got == sorted(expected)
