@@ -96,7 +96,6 @@ class HttpTransport:
 
 
 FETCHED_SCHEMA = "page_no long, body string, error string"
-LANDED_SCHEMA = "path string, page_no bigint, body string, dataset string, run_date string"
 
 
 def _fetcher(source: PagedSource, transport: Transport):
@@ -121,7 +120,10 @@ def fetch_wave(spark: SparkSession, source: PagedSource, transport: Transport, f
     """Fetch pages ``first_page .. first_page + pages - 1``, one task per page."""
     numbers = spark.range(first_page, first_page + pages, 1, numPartitions=pages).select(
         F.col("id").alias("page_no"))
-    return numbers.mapInPandas(_fetcher(source, transport), FETCHED_SCHEMA)
+    fetched = numbers.mapInPandas(_fetcher(source, transport), FETCHED_SCHEMA)
+    # Shape and record count are computed once, as the wave is stored.
+    parsed = parse_pages(fetched.withColumn("_text", F.coalesce("body", F.lit("[]"))), body="_text")
+    return parsed.select("page_no", "body", "error", "shape", "record_count")
 
 
 @dataclass(frozen=True)
@@ -139,8 +141,7 @@ def _wave_summary(stored: DataFrame, page_size: int) -> WaveSummary:
     A failed request, unreadable body or oversized page before that point is
     a problem; anything after it is past the end and ignored.
     """
-    parsed = parse_pages(stored.withColumn("body", F.coalesce("body", F.lit("[]"))))
-    rows = sorted(parsed.select("page_no", "error", "shape", "record_count").collect(), key=lambda r: r["page_no"])
+    rows = sorted(stored.select("page_no", "error", "shape", "record_count").collect(), key=lambda r: r["page_no"])
     for r in rows:
         if r["error"] is not None:
             return WaveSummary(None, r["page_no"], f"page {r['page_no']}: {r['error']}")
@@ -230,17 +231,13 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
                  .drop("wave"))
     all_waves = latest_per_key(all_waves, ["page_no"], ["_w"]).drop("_w")
     last = stop_page if stop_page is not None else next_page - 1
-    kept = parse_pages(all_waves.where(F.col("page_no") <= last)).where(F.col("record_count") > 0)
+    kept = all_waves.where((F.col("page_no") <= last) & (F.col("record_count") > 0))
+    summary = kept.agg(F.count(F.lit(1)).alias("pages"), F.sum("record_count").alias("rows")).first()
+    pages, rows = int(summary["pages"]), int(summary["rows"] or 0)
     landed = kept.select(
         F.format_string(f"raw/{source.dataset}/{run_date}/page_%04d.json", F.col("page_no")).alias("path"),
-        "page_no", "body", "record_count",
-        F.lit(source.dataset).alias("dataset"), F.lit(run_date).alias("run_date"))
-    landed.drop("record_count").write.mode("overwrite").partitionBy("dataset", "run_date") \
-        .parquet(f"{landing_root}/landed_pages")
-    totals = (spark.read.schema(LANDED_SCHEMA).parquet(f"{landing_root}/landed_pages")
-              .where((F.col("dataset") == source.dataset) & (F.col("run_date") == run_date)))
-    summary = parse_pages(totals).agg(F.count(F.lit(1)).alias("pages"), F.sum("record_count").alias("rows")).first()
-    pages, rows = int(summary["pages"]), int(summary["rows"] or 0)
+        "page_no", "body", F.lit(source.dataset).alias("dataset"), F.lit(run_date).alias("run_date"))
+    landed.write.mode("overwrite").partitionBy("dataset", "run_date").parquet(f"{landing_root}/landed_pages")
     manifest = spark.createDataFrame(
         [(zlib.crc32(f"{source.dataset}|{run_date}|{attempt}".encode()), source.url, 0, pages, rows,
           dt.datetime.now(dt.UTC).isoformat(), source.dataset, run_date)],
