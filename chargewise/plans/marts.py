@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chargewise.functions.domain import drg_prefix, rating_tier, surrogate_key
 from chargewise.functions.exact import mean_rounded, round_div
 from chargewise.plans import sqltext
-from chargewise.plans.staging import newest_inpatient, stg_hospital_info
+from chargewise.plans.staging import newest_inpatient, stg_hospital_info, stg_inpatient_charges
 
 FACT_COLUMNS = ["charge_id", "provider_ccn", "drg_code", "run_date", "total_discharges", "avg_submitted_charge",
                 "avg_total_payment", "avg_medicare_payment", "est_total_revenue", "charge_to_payment_gap",
@@ -105,9 +105,17 @@ class Warehouse:
 
     raw_inpatient: DataFrame
     raw_hospital_info: DataFrame
+    # "latest" builds the inpatient marts from the newest loaded run; "all" reads
+    # every run, which repeats a hospital's facts once per run (their charge ids
+    # then repeat too, and the uniqueness rule reports it).
+    runs: str = "latest"
 
     @cached_property
     def newest_charges(self) -> DataFrame:
+        if self.runs == "all":
+            return stg_inpatient_charges(self.raw_inpatient)
+        if self.runs != "latest":
+            raise ValueError("runs must be 'latest' or 'all'")
         return newest_inpatient(self.raw_inpatient)
 
     @cached_property

@@ -96,3 +96,13 @@ def test_same_day_rerun_replaces_the_run(spark, tmp_path):
 def test_source_without_url_is_an_error():
     with pytest.raises(ValueError):
         api.PagedSource("inpatient", "", 5000)
+
+
+def test_page_size_does_not_change_the_records(spark, tmp_path):
+    ids = {}
+    for size in (2, 3):
+        root = str(tmp_path / f"landing{size}")
+        source = api.PagedSource("inpatient", "https://source.invalid", size)
+        api.ingest(spark, source, root, ListTransport(10), run_date="2026-01-01", wave_pages=3)
+        ids[size] = [rec["Id"] for r in landed(spark, root) for rec in json.loads(r["body"])]
+    assert ids[2] == ids[3] == [str(i) for i in range(10)]

@@ -130,3 +130,45 @@ def test_exactly_three_times_is_not_an_outlier(spark):
         dim_drg = spark.createDataFrame([("d", "desc")], "drg_code string, drg_description string")
 
     assert a.outlier_hospitals(Stub()).count() == 0
+
+
+def test_report_discharges_sum_to_fact_discharges(wh):
+    from pyspark.sql import functions as F
+    report = wh.report.agg(F.sum("total_discharges")).first()[0]
+    fact = wh.fact.agg(F.sum("total_discharges")).first()[0]
+    assert report == fact == 88
+
+
+def test_null_spread_ranks_first(spark):
+    rows = [("001", "A", 5, Decimal("10.00"), Decimal("1.00"), Decimal("9.00")),
+            ("002", "B", 5, Decimal("10.00"), None, None)]
+    report = spark.createDataFrame(rows, "drg_code string, drg_description string, total_discharges bigint, "
+                                         "avg_charge decimal(12,2), min_charge decimal(12,2), "
+                                         "max_charge decimal(12,2)")
+
+    class Stub:
+        pass
+
+    stub = Stub()
+    stub.report = report
+    assert [r["drg_code"] for r in analyses.drg_charge_spread(stub).collect()] == ["002", "001"]
+
+
+def test_all_runs_repeat_charge_ids_and_fail_uniqueness(spark, wh):
+    from pyspark.sql import functions as F
+    from chargewise.operators import checks
+    older = wh.raw_inpatient.withColumn("_run_date", F.lit("2025-12-01"))
+    both = Warehouse(wh.raw_inpatient.unionByName(older), wh.raw_hospital_info, runs="all")
+    result = checks.evaluate({"fact_procedure_charges": both.fact},
+                             [checks.unique("fact_procedure_charges", "charge_id")]).first()
+    assert result["failures"] == 6 and not result["passed"]
+    latest = Warehouse(wh.raw_inpatient.unionByName(older), wh.raw_hospital_info)
+    assert latest.fact.count() == 6
+
+
+def test_two_name_spellings_give_two_dimension_rows(spark, wh):
+    from pyspark.sql import functions as F
+    renamed = wh.raw_inpatient.where("rndrng_prvdr_ccn = '010003'").withColumn(
+        "rndrng_prvdr_org_name", F.lit("Hospital 010003 Campus"))
+    drift = Warehouse(wh.raw_inpatient.unionByName(renamed), wh.raw_hospital_info)
+    assert drift.dim_hospital.where("provider_ccn = '010003'").count() == 2
