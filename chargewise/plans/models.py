@@ -10,7 +10,6 @@ has at most a thousand entries however large the fact grows.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 from pyspark.ml import Pipeline
