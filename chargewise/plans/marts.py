@@ -143,6 +143,28 @@ class Warehouse:
         return rpt_charge_variation(self.fact, self.dim_hospital, self.dim_drg)
 
 
+def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Register the staging and mart models as temporary views, so SQL can name them.
+
+    Staging stays a view over the raw tables (its casts run when read); call
+    this on a warehouse built from published tables to query the marts as
+    stored.
+    """
+    models = {
+        "stg_inpatient_charges": stg_inpatient_charges(wh.raw_inpatient),
+        "stg_hospital_info": wh.hospital_info,
+        "dim_hospital": wh.dim_hospital,
+        "dim_drg": wh.dim_drg,
+        "fact_procedure_charges": wh.fact,
+        "rpt_charge_variation": wh.report,
+    }
+    names = []
+    for name, df in models.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 STG_INPATIENT_CHARGES_SQL = sqltext.with_warehouse("SELECT * FROM stg_inpatient_charges")
 STG_HOSPITAL_INFO_SQL = sqltext.with_warehouse("SELECT * FROM stg_hospital_info")
 DIM_HOSPITAL_SQL = sqltext.with_warehouse("SELECT * FROM dim_hospital")

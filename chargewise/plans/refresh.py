@@ -7,7 +7,9 @@
    from the published dimensions and fact, so nothing is computed twice.
 3. Evaluate the declared quality rules over the published layers and write
    their results table.
-4. Fail when any rule fails; the marts stay published so analysts can
+4. Register every published table as a temporary view under its model name,
+   so analyses can be written in SQL against them.
+5. Fail when any rule fails; the marts stay published so analysts can
    inspect what the rules found.
 
 A rerun over the same landed runs produces the same tables.
@@ -69,6 +71,10 @@ def monthly_refresh(pages: DataFrame, manifests: DataFrame, raw_paths: dict[str,
         "fact_procedure_charges": fact,
     }
     quality = publish(checks.evaluate(models, WAREHOUSE_RULES), f"{mart_root}/quality_results")
+    for name, df in {"stg_inpatient_charges": stg_inpatient, "stg_hospital_info": stg_info,
+                     "dim_hospital": dim_hospital, "dim_drg": dim_drg, "fact_procedure_charges": fact,
+                     "rpt_charge_variation": report, "quality_results": quality}.items():
+        df.createOrReplaceTempView(name)
     failed = checks.failed_rules(quality)
     if failed and strict:
         raise QualityFailure(failed)

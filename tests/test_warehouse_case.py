@@ -172,3 +172,13 @@ def test_two_name_spellings_give_two_dimension_rows(spark, wh):
         "rndrng_prvdr_org_name", F.lit("Hospital 010003 Campus"))
     drift = Warehouse(wh.raw_inpatient.unionByName(renamed), wh.raw_hospital_info)
     assert drift.dim_hospital.where("provider_ccn = '010003'").count() == 2
+
+
+def test_models_can_be_queried_by_name_in_sql(spark, wh):
+    from chargewise.plans.marts import register_views
+    names = register_views(wh, prefix="case_")
+    assert "case_rpt_charge_variation" in names
+    total = spark.sql("SELECT sum(total_discharges) AS n FROM case_rpt_charge_variation").first()["n"]
+    assert total == 88
+    tiers = {r["rating_tier"] for r in spark.sql("SELECT rating_tier FROM case_dim_hospital").collect()}
+    assert tiers == {"High", "Average", "Low", "Not Rated"}
