@@ -26,13 +26,33 @@ REQUIRED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "chargewise", **conf: str) -> SparkSession:
-    """Create or reuse a session with the settings the warehouse needs."""
+# Starting points for a large cluster reading tens of terabytes: many initial
+# shuffle partitions that adaptive execution coalesces to about 256 MB each,
+# input splits of 256 MB, skew splitting from 1 GB partitions on, and
+# broadcasts only below 64 MB of measured size.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "chargewise", large_cluster: bool = False,
+                  **conf: str) -> SparkSession:
+    """Create or reuse a session with the settings the warehouse needs.
+
+    ``large_cluster`` adds :data:`LARGE_CLUSTER_CONF`; explicit ``conf``
+    entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
-    for key, value in {**REQUIRED_CONF, **conf}.items():
+    sizing = LARGE_CLUSTER_CONF if large_cluster else {}
+    for key, value in {**REQUIRED_CONF, **sizing, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_required_conf(spark)
