@@ -44,6 +44,8 @@ def test_monthly_refresh_publishes_then_fails_on_broken_rules(spark, medium_dir,
     assert same_rows(published, expected)
     results = spark.read.parquet(f"{marts_root}/quality_results")
     assert results.count() == 21 and results.where(~F.col("passed")).count() > 0
+    assert spark.table("quality_results").count() == 21
+    assert same_rows(spark.table("rpt_charge_variation"), published)
 
 
 def test_monthly_refresh_rerun_gives_the_same_report(spark, medium_dir):
