@@ -106,3 +106,48 @@ def test_page_size_does_not_change_the_records(spark, tmp_path):
         api.ingest(spark, source, root, ListTransport(10), run_date="2026-01-01", wave_pages=3)
         ids[size] = [rec["Id"] for r in landed(spark, root) for rec in json.loads(r["body"])]
     assert ids[2] == ids[3] == [str(i) for i in range(10)]
+
+
+class _Response:
+    def __init__(self, text):
+        self._text = text
+
+    def read(self):
+        return self._text.encode("utf-8")
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_retries_rate_limits_then_succeeds(monkeypatch):
+    import urllib.error
+    calls = []
+
+    def fake_urlopen(request, timeout):
+        calls.append((request.full_url, request.get_header("User-agent"), timeout))
+        if len(calls) < 3:
+            raise urllib.error.HTTPError(request.full_url, 429, "made-up rate limit", {}, None)
+        return _Response('[{"a": "1"}]')
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", fake_urlopen)
+    transport = api.HttpTransport(retries=5, backoff=0.0, timeout=7)
+    assert transport("https://source.invalid/data", {"offset": 10, "size": 5}) == '[{"a": "1"}]'
+    assert len(calls) == 3
+    assert calls[0][0] == "https://source.invalid/data?offset=10&size=5" and calls[0][2] == 7
+
+
+def test_http_transport_does_not_retry_client_errors(monkeypatch):
+    import urllib.error
+    calls = []
+
+    def fake_urlopen(request, timeout):
+        calls.append(request.full_url)
+        raise urllib.error.HTTPError(request.full_url, 404, "made-up missing page", {}, None)
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", fake_urlopen)
+    with pytest.raises(urllib.error.HTTPError):
+        api.HttpTransport(retries=5, backoff=0.0)("https://source.invalid/data", {"offset": 0, "size": 5})
+    assert len(calls) == 1
