@@ -1,18 +1,16 @@
-"""Connected components of a bipartite graph by iterative min-label propagation.
-
-Edges link a left node (such as a facility id) to a right node (such as an
-address key). Every left node starts with its own id as label; each round
-gives every right node the smallest label of its left nodes and every left
-node the smallest label of its right nodes, until no label changes. The
-labels are then the smallest left id of each component.
-
-Each round is two joins and two grouped minimums, all partially aggregated
-before their shuffles, so a right node shared by very many left nodes is not
-gathered into one task. Labels are checkpointed every round to the shared
-checkpoint folder, which keeps the plan small and lets a lost executor
-recompute only the current round. The number of rounds is bounded by the
-component diameter; ``max_rounds`` stops runaway inputs with an error rather
-than a wrong answer.
+"""Connected components in a logarithmic number of rounds.
+
+Every node points at a parent, at first itself. A round looks at each edge
+and offers the grandparent of one end to the other end and to its parent;
+every node keeps the smallest offer, and then jumps to its parent's parent.
+Offers hook whole trees onto each other and jumps halve their height, so a
+chain of n nodes is done after about log(n) rounds. The loop ends when a round
+changes nothing; the parents are then the smallest node of each component.
+
+Each round is a few joins and grouped minimums, partially aggregated before
+their shuffles, so a node with very many neighbours is not gathered into one
+task. Parents are checkpointed every round to the shared checkpoint folder,
+which keeps plans small and lets the loss of an executor repeat only one round.
 """
 
 from __future__ import annotations
@@ -23,27 +21,49 @@ from pyspark.sql import functions as F
 from chargewise.session import shared_root
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Label every left node with the smallest left node of its component.
+def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Label every node of ``links`` with the smallest node it is connected to.
+
+    ``links`` has one row per undirected link between columns ``a`` and ``b``
+    (rows with a null end are ignored). Returns ``(node, component)``.
+    """
+    shared_root(links.sparkSession)
+    one_way = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    edges = (one_way.select(F.col(a).alias("u"), F.col(b).alias("v"))
+             .union(one_way.select(F.col(b).alias("u"), F.col(a).alias("v")))
+             .distinct().checkpoint())
+    # p: the node's parent, g: its parent's parent.
+    parents = edges.groupBy(F.col("u").alias("node")).agg(F.least("node", F.min("v")).alias("p"))
+    parents = _with_grandparents(parents).checkpoint()
+    while True:
+        near = (edges.join(parents.select(F.col("node").alias("v"), "g"), "v")
+                .groupBy("u").agg(F.min("g").alias("offer")))
+        offers = parents.join(near.withColumnRenamed("u", "node"), "node")
+        own = offers.select("node", F.least("p", "g", "offer").alias("p"))
+        to_parent = offers.select(F.col("p").alias("node"), F.col("offer").alias("p"))
+        moved = _with_grandparents(own.union(to_parent).groupBy("node").agg(F.min("p").alias("p")))
+        moved = (moved.join(parents.select("node", F.col("p").alias("old_p"), F.col("g").alias("old_g")), "node")
+                 .checkpoint())
+        parents = moved.select("node", "p", "g")
+        if moved.where("p != old_p OR g != old_g").isEmpty():
+            return parents.select("node", F.col("g").alias("component"))
+
+
+def _with_grandparents(parents: DataFrame) -> DataFrame:
+    above = parents.select(F.col("node").alias("p"), F.col("p").alias("g"))
+    return parents.select("node", "p").join(above, "p").select("node", "p", "g")
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Components of a two-sided graph, such as facility ids and their addresses.
 
-    ``edges`` has columns ``left`` and ``right`` (nulls are ignored). Returns
-    ``(left, component)`` for every left node that appears in an edge.
+    Left nodes that share a right node belong together. Each right node links
+    its left nodes to the smallest of them, so the number of links stays that
+    of the edges. Returns ``(left, component)`` for every left node of an edge,
+    where ``component`` is the smallest left node of its component.
     """
-    shared_root(edges.sparkSession)
-    e = (edges.select(F.col(left).alias("_l"), F.col(right).alias("_r"))
-         .where(F.col("_l").isNotNull() & F.col("_r").isNotNull())
-         .distinct()
-         .checkpoint(eager=True))
-    labels = e.select("_l").distinct().withColumn("_label", F.col("_l")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_labels = (e.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_label")))
-        new_labels = (e.join(right_labels, "_r").groupBy("_l").agg(F.min("_label").alias("_new")))
-        merged = (labels.join(new_labels, "_l", "left")
-                  .select("_l", F.least("_label", F.coalesce("_new", "_label")).alias("_label"),
-                          (F.coalesce("_new", "_label") < F.col("_label")).alias("_changed"))
-                  .checkpoint(eager=True))
-        changed = merged.where("_changed").limit(1).count()
-        labels = merged.drop("_changed")
-        if changed == 0:
-            return labels.select(F.col("_l").alias(left), F.col("_label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    known = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(
+        F.col(left).alias("l"), F.col(right).alias("r"))
+    centres = known.groupBy("r").agg(F.min("l").alias("centre"))
+    labels = components_of_links(known.join(centres, "r"), "l", "centre")
+    return labels.select(F.col("node").alias(left), "component")
