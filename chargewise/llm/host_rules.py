@@ -52,17 +52,18 @@ def measure(docs: DataFrame, keep: list[str]) -> DataFrame:
     df = docs.select(F.struct(*keep).alias("row"), F.col("source").alias("host"),
                      F.array_remove(F.split(text, _SPACE + "+"), "").alias("words"), lines.alias("lines"),
                      F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"))
+    # Codes of two neighbouring words, of four, and below of eight.
     df = df.select("row", "host", "n_symbols", F.size("words").alias("n_words"),
                    F.length(F.array_join("words", "")).alias("word_chars"),
                    (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-                   F.transform("words", lambda word: F.xxhash64(word)).alias("codes"))
-    firsts = F.when(F.size("codes") >= WINDOW, F.sequence(F.lit(0), F.size("codes") - WINDOW))
-    df = df.withColumn("windows", F.transform(firsts, lambda i: F.xxhash64(
-        *(F.get("codes", i + k) for k in range(WINDOW))))).drop("codes")
-    # Only texts with a window found twice go on; their windows are sorted so that equal ones are neighbours.
-    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    df = df.withColumn("sorted", F.when(repeats, F.sort_array(F.transform(
-        "windows", lambda code, at: F.struct(code.alias("code"), at.alias("at")))))).drop("windows")
+                   F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1))).alias("twos"))
+    df = df.withColumn("fours", F.transform("twos", lambda two, i: F.xxhash64(two, F.get("twos", i + 2)))).drop("twos")
+    # A window found again brings five runs of four words found before. Only texts with as many go on;
+    # their windows are sorted so that equal ones are neighbours.
+    repeats = (F.col("n_words") >= WINDOW) & (F.size("fours") - F.size(F.array_distinct("fours")) >= WINDOW - 3)
+    windows = F.transform(F.slice("fours", F.lit(1), F.col("n_words") - WINDOW + 1), lambda four, at: F.struct(
+        F.xxhash64(four, F.get("fours", at + 4)).alias("code"), at.alias("at")))
+    df = df.withColumn("sorted", F.when(repeats, F.sort_array(windows))).drop("fours")
     df = df.withColumn("found", F.sort_array(F.filter(F.transform("sorted", _place_if_repeated), F.isnotnull)))
     df = df.drop("sorted").withColumn("n_repeat_words", F.coalesce(F.aggregate(
         F.transform("found", lambda at, k: F.least(F.lit(WINDOW), F.coalesce(F.get("found", k + 1), at + WINDOW) - at)),
