@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargewise.files import open_filesystem, qualified
+from chargewise.llm.ragged import take_runs
 from chargewise.llm.store import prepare
 from chargewise.session import fresh_dir
 
@@ -96,12 +97,9 @@ class WordEncoder:
             self._learn(new)
         table = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
         which = table[coded.indices.to_numpy()]
-        first, last = self.ends[which], self.ends[which + 1]
-        ends = np.cumsum(last - first)
-        places = np.arange(ends[-1] if len(ends) else 0)
-        places += np.repeat(first - (ends - (last - first)), last - first)
+        ids, ends = take_runs(self.ids, self.ends, which)
         offsets = words.offsets.to_numpy()
-        return self.ids[places], np.concatenate([[0], ends])[offsets[1:] - offsets[0]]
+        return ids, ends[offsets[1:] - offsets[0]]
 
 
 class SequenceWriter:
