@@ -17,10 +17,11 @@ as often as they overlap. Documents then pass through four steps:
 4. The others are confirmed on the full sets rebuilt from the texts.
 
 A bucket is never expanded into all its pairs. Its members are first compared
-with one centre; confirmed links are merged into groups; then only members
-that are still in different groups of the same bucket are compared with each
-other. Each colliding pair is thus either compared or already connected, so
-groups are the same as if all pairs had been compared.
+with one centre, and confirmed links are merged into groups. Where a bucket
+still holds several groups, their documents are compared on their full sets in
+blocks of bounded size, which return one link per document at most. Each
+colliding pair is thus either compared or already connected, so groups are the
+same as if all pairs had been compared.
 
 Nulls, empty texts and texts without words have an empty set and link with
 nothing. Fewer than five words count as one shingle. Rows with the same id are
@@ -47,6 +48,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE = 1.001
 RATE = 20.0
 TOP_REGISTER = 65535
+BLOCK_DOCUMENTS = 256
 
 _WORD_FACTORS = mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = (mix(np.arange(1001, 1001 + REGISTERS, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -164,6 +166,74 @@ def _confirmed_links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percen
     return stored(likely.mapInArrow(_confirm(percent), "a long, b long"), "links")
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shingles = [found.tobytes() for found in shingle_sets(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shingles, pa.binary())], ["doc_id", "shingles"])
+
+
+def _links_in_blocks(apart: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between documents outside a main group and all documents that met it in a bucket.
+
+    Both sides are dealt into blocks, and each pair of blocks is compared as a
+    whole, so no pair becomes a row and no task gets a whole group.
+    """
+    sets = stored(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .mapInArrow(_shingle_rows, "doc_id long, shingles binary"), "shingles")
+    blocks = apart.groupBy("main").agg(F.ceil(F.count_if("outside") / BLOCK_DOCUMENTS).alias("outer"),
+                                       F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("all"))
+    dealt = apart.join(blocks, "main")
+    place = F.xxhash64("doc_id")
+    left = dealt.where("outside").select("main", "doc_id", F.lit(True).alias("is_left"), F.pmod(place, "outer").alias("x"),
+                                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("all") - 1)).alias("y"))
+    right = dealt.select("main", "doc_id", F.lit(False).alias("is_left"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("outer") - 1)).alias("x"),
+                         F.pmod(place, "all").alias("y"))
+    return stored(left.unionByName(right).join(sets, "doc_id").groupBy("main", "x", "y")
+                  .applyInArrow(_compare_blocks(percent), "a long, b long"), "links-in-blocks")
+
+
+def _compare_blocks(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        is_left = table.column("is_left").to_numpy()
+        ids = table.column("doc_id").to_numpy()
+        sets = [np.frombuffer(found, np.uint64) for found in table.column("shingles").to_pylist()]
+        order = np.argsort(~is_left, kind="stable")
+        ids, sets, cut = ids[order], [sets[i] for i in order], int(is_left.sum())
+        linked = _linked(sets[:cut], sets[cut:], percent) & (ids[:cut, None] != ids[cut:])
+        # Both sides take the smallest id they reach within the block: one link per document says the same.
+        x, y = np.nonzero(linked)
+        label = ids.copy()
+        while True:
+            smaller = label.copy()
+            np.minimum.at(smaller, x, label[cut + y])
+            np.minimum.at(smaller, cut + y, smaller[x])
+            if (smaller == label).all():
+                break
+            label = smaller
+        joined = label != ids
+        return pa.table({"a": label[joined], "b": ids[joined]})
+    return compare
+
+
+def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of both sides overlap enough, from counts of shared shingles in blocks of columns."""
+    sizes = [np.array([len(found) for found in side]) for side in (left, right)]
+    columns, number = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    split = sizes[0].sum()
+    rows = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(columns), 8192):
+        sides = []
+        for row, column, n in zip(rows, (number[:split], number[split:]), sizes):
+            here = (column >= first) & (column < first + 8192)
+            table = np.zeros((len(n), 8192), np.float32)
+            table[row[here], column[here] - first] = 1
+            sides.append(table)
+        shared += sides[0] @ sides[1].T
+    return 100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -189,21 +259,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = _confirmed_links(to_centre.distinct(), sets, texts, percent)
     groups = stored(components_of_links(links, "a", "b"), "groups")
 
-    # Buckets whose members are still apart: compare all but the largest group's members with all others.
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "centre", F.coalesce("component", "doc_id").alias("group"))
+    # Without their centre, which has met every member, some buckets still hold several groups.
+    placed = members.where("doc_id != centre").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     sizes = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    placed = stored(placed.join(largest.where("groups > 1").select("bucket", F.col("top.group").alias("main")),
-                                "bucket"), "open-buckets")
-    others = placed.where("group != main")
-    across = (others.select("bucket", F.col("doc_id").alias("x"), F.col("group").alias("x_group"))
-              .join(placed.select("bucket", F.col("doc_id").alias("y"), F.col("group").alias("y_group"), "main",
-                                  "centre"), "bucket")
-              # The centre has met every member; of two outsiders one order is enough.
-              .where("x_group != y_group AND x != centre AND y != centre AND (y_group = main OR x < y)")
-              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    more = _confirmed_links(across, sets, texts, percent)
+    apart = stored(placed.join(largest.where("groups > 1").select("bucket", F.col("top.group").alias("main")), "bucket")
+                   .select("main", "doc_id", (F.col("group") != F.col("main")).alias("outside"))
+                   .groupBy("main", "doc_id").agg(F.max("outside").alias("outside")), "still-apart")
+    more = _links_in_blocks(apart, texts, percent)
 
     merged = components_of_links(more.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))),
                                  "a", "b")
