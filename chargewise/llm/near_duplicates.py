@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.llm.store import prepare, stored
+from chargewise.llm.store import by_id, prepare, stored
 from chargewise.llm.words import find_words, mix
 from chargewise.operators.components import components_of_links
 
@@ -159,8 +159,8 @@ def _confirmed_links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percen
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
                                        F.col("sketch").alias(f"sketch_{side}")), side)
     likely = stored(pairs.mapInArrow(_likely(percent / 100), "a long, b long"), "likely-pairs")
-    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = stored(texts.join(involved, "doc_id", "left_semi"), "candidate-texts")
+    involved = stored(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "candidates")
+    texts = stored(by_id(texts, involved, "left_semi"), "candidate-texts")
     for side in ("a", "b"):
         likely = likely.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return stored(likely.mapInArrow(_confirm(percent), "a long, b long"), "links")
@@ -178,8 +178,8 @@ def _links_in_blocks(apart: DataFrame, texts: DataFrame, percent: int) -> DataFr
     Both sides are dealt into blocks, and each pair of blocks is compared as a
     whole, so no pair becomes a row and no task gets a whole group.
     """
-    sets = stored(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
-                  .mapInArrow(_shingle_rows, "doc_id long, shingles binary"), "shingles")
+    involved = stored(apart.select("doc_id").distinct(), "apart-ids")
+    sets = stored(by_id(texts, involved, "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingles binary"), "shingles")
     blocks = apart.groupBy("main").agg(F.ceil(F.count_if("outside") / BLOCK_DOCUMENTS).alias("outer"),
                                        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("all"))
     dealt = apart.join(blocks, "main")
@@ -281,6 +281,5 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` without the documents that repeat another: one of each group stays, the smallest id."""
-    groups = near_duplicate_groups(docs, percent)
-    repeats = groups.where("NOT kept").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti")
+    repeats = stored(near_duplicate_groups(docs, percent).where("NOT kept").select("doc_id"), "repeats")
+    return by_id(docs, repeats, "left_anti").select(docs.columns)
