@@ -37,6 +37,7 @@ from chargewise.llm.words import text_bytes
 BLANK, LINE_BREAK = 0x20, 0x0A
 # How much less a byte piece is worth than the rarest piece.
 BYTE_PENALTY = 10.0
+BLOCK_BYTES = 1 << 19
 
 
 class Pieces:
@@ -82,11 +83,21 @@ class Pieces:
         stretches = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int64)),
                                                                            pa.py_buffer(raw)])
         coded = stretches.dictionary_encode()
-        ids, id_ends = take_runs(*self._best(coded.dictionary), coded.indices.to_numpy())
+        ids, id_ends = take_runs(*self._best_in_blocks(coded.dictionary), coded.indices.to_numpy())
         bounds = id_ends[np.searchsorted(starts, offsets)]
         mask = texts.is_null() if texts.null_count else None
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids), mask=mask)
 
+    def _best_in_blocks(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The best pieces of all stretches, searched a block at a time to bound the memory used."""
+        _, offsets = text_bytes(stretches)
+        cuts = np.unique(np.searchsorted(offsets, [*range(0, int(offsets[-1]), BLOCK_BYTES), int(offsets[-1])]))
+        if not len(stretches):
+            return self._best(stretches)
+        parts = [self._best(stretches[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        sizes = np.concatenate([np.diff(ends) for _, ends in parts])
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
+
     def _best(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best pieces of each stretch, back to back, and where each stretch's end."""
         data, offsets = text_bytes(stretches)
