@@ -27,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chargewise.llm.double_array import DoubleArray
 from chargewise.llm.ragged import take_runs
@@ -156,30 +155,37 @@ class Pieces:
         return pa.compute.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
 
-def _apply(pieces, source: str, target: str, work: str):
+def _apply(pieces, source: str, targets: dict[str, str]):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), getattr(pieces.value, work)(batch.column(source))],
-                                             ["row", target])
+            columns = [batch.column(source)]
+            for work in targets.values():
+                columns.append(getattr(pieces.value, work)(columns[-1]))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns[1:]], ["row", *targets])
     return apply
 
 
-def _map(df: DataFrame, keep: list[str], model_file: str, source: str, target: str, kind: str, work: str) -> DataFrame:
+_KINDS = {"encode": "array<int>", "decode": "string"}
+
+
+def _map(df: DataFrame, keep: list[str], model_file: str, source: str, targets: dict[str, str]) -> DataFrame:
+    """Add the column each step of ``targets`` makes from the column before it."""
     spark = df.sparkSession
     prepare(spark)
     asked = df.select(F.struct(*keep).alias("row"), source)
-    schema = T.StructType([asked.schema["row"], T.StructField(target, T._parse_datatype_string(kind))])
-    return asked.mapInArrow(_apply(spark.sparkContext.broadcast(Pieces.load(model_file)), source, target, work), schema)
+    pieces = spark.sparkContext.broadcast(Pieces.load(model_file))
+    made = ", ".join(f"{name} {_KINDS[work]}" for name, work in targets.items())
+    return asked.mapInArrow(_apply(pieces, source, targets), f"row {asked.schema['row'].dataType.simpleString()}, {made}")
 
 
 def encode_texts(docs: DataFrame, model_file: str, keep: list[str]) -> DataFrame:
     """Encode ``text``: returns ``row`` (a struct of the columns in ``keep``) and ``piece_ids``."""
-    return _map(docs, keep, model_file, "text", "piece_ids", "array<int>", "encode")
+    return _map(docs, keep, model_file, "text", {"piece_ids": "encode"})
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, keep: list[str]) -> DataFrame:
     """Decode ``piece_ids``: returns ``row`` (a struct of the columns in ``keep``) and ``text``."""
-    return _map(encoded, keep, model_file, "piece_ids", "text", "string", "decode")
+    return _map(encoded, keep, model_file, "piece_ids", {"text": "decode"})
 
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -189,8 +195,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     decode to and whether that is the text they came from.
     """
     asked = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("crc"))
-    encoded = encode_texts(asked, model_file, ["doc_id", "crc"]).select("row.*", "piece_ids")
-    decoded = decode_pieces(encoded, model_file, ["doc_id", "crc", "piece_ids"])
+    decoded = _map(asked, ["doc_id", "crc"], model_file, "text", {"piece_ids": "encode", "text": "decode"})
     crc = F.crc32(F.col("text").cast("binary"))
-    return decoded.select("row.doc_id", "row.piece_ids", F.size("row.piece_ids").cast("long").alias("n_pieces"), "text",
+    return decoded.select("row.doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "text",
                           crc.eqNullSafe(F.col("row.crc")).alias("exact"))

@@ -10,8 +10,8 @@ from chargewise.session import apply_required_conf, fresh_dir, ship_package
 # Rows travel to Python in batches of at most this many rows and bytes, so a
 # task's memory does not depend on how long texts are.
 BATCH_CONF = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "4000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
