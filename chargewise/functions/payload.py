@@ -33,13 +33,16 @@ def parse_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     """
     b = F.col(body)
     first = F.substring(F.ltrim(b), 1, 1)
+    # Readers stop after the first value; inside brackets, anything that follows it shows.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1, F.lit(False))
     staged = (pages
               .withColumn("_first", first)
               .withColumn("_arr", F.when(F.col("_first") == "[", F.from_json(b, RECORDS_TYPE)))
               .withColumn("_obj", F.when(F.col("_first") == "{", F.from_json(b, _WRAPPED_TYPE))))
     obj_results = F.col("_obj.results")
     obj_corrupt = F.col("_obj._corrupt_record")
-    shape = (F.when(F.col("_arr").isNotNull(), SHAPE_ARRAY)
+    shape = (F.when(~alone, SHAPE_INVALID)
+             .when(F.col("_arr").isNotNull(), SHAPE_ARRAY)
              .when(F.col("_first") == "[",
                    F.when(F.json_array_length(b).isNotNull(), SHAPE_ARRAY).otherwise(SHAPE_INVALID))
              .when(F.col("_first") == "{",
@@ -63,7 +66,10 @@ def parse_pages(pages: DataFrame, body: str = "body") -> DataFrame:
 
 
 def lower_keys(record: Column | str) -> Column:
-    """The record map with lower-cased keys, so 'DRG_Cd' and 'drg_cd' are one column."""
+    """The record map with lower-cased keys, so 'DRG_Cd' and 'drg_cd' are one column.
+
+    Of two spellings in one record the later one counts.
+    """
     r = F.col(record) if isinstance(record, str) else record
     return F.transform_keys(r, lambda k, _v: F.lower(k))
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargewise import tables
+from chargewise.files import is_folder
 from chargewise.operators import checks
 from chargewise.operators.snapshots import run_list
 from chargewise.plans import analyses, history, models, profiling, quality
@@ -435,8 +437,11 @@ def load_named_run(spark: SparkSession, tables_dir: str, dataset: str = "hospita
 
 # --- Streams -----------------------------------------------------------------------------------
 
-def _schema_of(spark: SparkSession, tables_dir: str, name: str):
-    return tables.read_table(spark, tables_dir, name).schema
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, StructType, str]:
+    """Folder, schema and file pattern that stream a table stored as one file or as a folder."""
+    path = tables.table_path(tables_dir, name)
+    folder, pattern = (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+    return folder, tables.read_table(spark, tables_dir, name).schema, pattern
 
 
 def stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,7 +449,7 @@ def stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_required_conf(spark)
     paths = raw_warehouse(spark, tables_dir, "stream-load", ("inpatient",))
     return pages_stream.stream_pages_to_raw(
-        spark, tables_dir, _schema_of(spark, tables_dir, tables.LANDED_PAGES), f"{tables.LANDED_PAGES}.parquet",
+        spark, *_stream_source(spark, tables_dir, tables.LANDED_PAGES),
         _manifests(spark, tables_dir), paths["inpatient"], paths["work"])
 
 
@@ -452,7 +457,7 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_required_conf(spark)
     root = fresh_dir(spark, "stream-quality")
     return pages_stream.stream_quality_monitor(
-        spark, tables_dir, _schema_of(spark, tables_dir, tables.LANDED_PAGES), f"{tables.LANDED_PAGES}.parquet",
+        spark, *_stream_source(spark, tables_dir, tables.LANDED_PAGES),
         f"{root}/counts", f"{root}/checkpoint")
 
 
@@ -460,7 +465,7 @@ def stream_drg_charge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_required_conf(spark)
     root = fresh_dir(spark, "stream-drg")
     return charge_stream.stream_drg_charge_stats(
-        spark, tables_dir, _schema_of(spark, tables_dir, tables.RAW_INPATIENT), f"{tables.RAW_INPATIENT}.parquet",
+        spark, *_stream_source(spark, tables_dir, tables.RAW_INPATIENT),
         f"{root}/stats", f"{root}/checkpoint")
 
 

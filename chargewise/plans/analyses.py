@@ -571,27 +571,13 @@ FROM c GROUP BY drg_code
 
 # --- Approximate forms for very large tables ---------------------------------------------------
 
-def approx_hospitals_per_drg_state(wh: Warehouse, rsd: float = 0.01, exact_below: int = 256) -> DataFrame:
-    """Distinct hospitals per procedure group and state from HyperLogLog++ sketches.
-
-    A sketch's error is relative to the count for large groups, but one
-    register collision already costs a whole hospital, and so more than 5%,
-    in a group of under twenty. Groups whose estimate is below
-    ``exact_below`` are therefore recounted exactly; that recount touches
-    only the small groups, and its distinct pairs are combined before the
-    shuffle.
+def approx_hospitals_per_drg_state(wh: Warehouse, lg_buckets: int = 14) -> DataFrame:
+    """Distinct hospitals per procedure group and state from HyperLogLog sketches, in one pass.
+
+    A sketch of few values keeps them as they are, so small groups are exact.
     """
-    keys = ["drg_code", "state"]
-    rows = wh.fact_hospital.select(*keys, "provider_ccn")
-    estimates = rows.groupBy(*keys).agg(F.approx_count_distinct("provider_ccn", rsd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select(*keys)
-    on_small = (rows["drg_code"].eqNullSafe(small["drg_code"])) & (rows["state"].eqNullSafe(small["state"]))
-    exact = rows.join(small, on_small, "left_semi").groupBy(*keys).agg(
-        F.count_distinct("provider_ccn").alias("_exact"))
-    on_exact = (estimates["drg_code"].eqNullSafe(exact["drg_code"])) & (estimates["state"].eqNullSafe(exact["state"]))
-    joined = estimates.join(exact, on_exact, "left")
-    return joined.select(estimates["drg_code"], estimates["state"],
-                         F.coalesce(exact["_exact"], estimates["_estimate"]).cast("double").alias("hospitals"))
+    hospitals = F.hll_sketch_estimate(F.hll_sketch_agg("provider_ccn", lg_buckets)).cast("double")
+    return wh.fact_hospital.groupBy("drg_code", "state").agg(hospitals.alias("hospitals"))
 
 
 def approx_median_charge_per_drg(wh: Warehouse, accuracy: int = 10000) -> DataFrame:

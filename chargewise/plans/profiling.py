@@ -6,7 +6,7 @@ malformed value; text is compared exactly (case and blanks matter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargewise.plans.staging import INPATIENT_SOURCE_COLUMNS
@@ -31,28 +31,22 @@ def raw_inpatient_profile(raw_inpatient: DataFrame) -> DataFrame:
     )
 
 
-def approx_raw_profile(raw_inpatient: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
-    """The raw profile with HyperLogLog++ distinct counts, for very large tables.
+def approx_raw_profile(raw_inpatient: DataFrame, lg_buckets: int = 16) -> DataFrame:
+    """The raw profile with distinct counts from HyperLogLog sketches, for very large tables.
 
+    Sketches of few values keep them as they are, so small counts are exact.
     Row count and first and last run stay exact; they are cheap aggregates.
-    A sketch whose estimate is below ``exact_below`` is replaced by the exact
-    count: at such cardinalities one register collision is already a large
-    relative error, and the exact distinct values are few enough to combine
-    before the shuffle.
     """
-    profile = raw_inpatient.agg(
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_buckets)).cast("double")
+
+    return raw_inpatient.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct("rndrng_prvdr_ccn", rsd).cast("double").alias("hospitals"),
-        F.approx_count_distinct("drg_cd", rsd).cast("double").alias("drgs"),
+        distinct("rndrng_prvdr_ccn").alias("hospitals"),
+        distinct("drg_cd").alias("drgs"),
         F.min("_run_date").alias("first_run_date"),
         F.max("_run_date").alias("last_run_date"),
     )
-    estimates = profile.select("hospitals", "drgs").first()
-    for name, column in (("hospitals", "rndrng_prvdr_ccn"), ("drgs", "drg_cd")):
-        if estimates[name] is not None and estimates[name] < exact_below:
-            exact = raw_inpatient.select(F.count_distinct(column).cast("double").alias("v")).scalar()
-            profile = profile.withColumn(name, exact)
-    return profile
 
 
 RAW_DUPLICATE_KEYS_SQL = """

@@ -21,6 +21,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keys that differ only in case become one; the later value counts.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Run dates are text keys; partition folders must not turn them into dates.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }

@@ -2,7 +2,7 @@
 
 A source is read with ``offset``/``size`` requests. The source never states a
 total, so the end is learned from the data: the first empty page (not kept)
-or short page (kept) ends the run, and so does ``max_pages``. Pages are
+or short page (kept) ends the run. Pages are
 fetched by Spark tasks in *waves* of consecutive page numbers; each wave is
 stored once (so later actions never fetch again), the first stopping page is
 found with a small aggregate, and anything past it, including errors from
@@ -23,6 +23,7 @@ exponential backoff on rate limits and server errors.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import time
@@ -82,16 +83,19 @@ class HttpTransport:
         full = f"{url}?{urllib.parse.urlencode(params)}"
         request = urllib.request.Request(full, headers={"User-Agent": self.user_agent})
         for attempt in range(self.retries + 1):
+            wait = self.backoff * (2 ** attempt)
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout) as response:
                     return response.read().decode("utf-8")
             except urllib.error.HTTPError as err:
                 if err.code not in RETRY_STATUSES or attempt == self.retries:
                     raise
-            except urllib.error.URLError:
+                asked = err.headers.get("Retry-After", "") if err.headers else ""
+                wait = max(wait, float(asked)) if asked.isdigit() else wait
+            except (urllib.error.URLError, TimeoutError, ConnectionError, http.client.HTTPException):
                 if attempt == self.retries:
                     raise
-            time.sleep(self.backoff * (2 ** attempt))
+            time.sleep(wait)
         raise RuntimeError("unreachable")
 
 
@@ -184,7 +188,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transport: Transport | None = None,
-           run_date: str | None = None, max_pages: int | None = None, wave_pages: int = 8,
+           run_date: str | None = None, wave_pages: int = 8,
            resume: bool = False) -> IngestResult:
     """Fetch ``source`` into the run ``run_date`` (default: today, UTC) under ``landing_root``.
 
@@ -214,15 +218,14 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
         else:
             next_page = (spark.read.parquet(f"{attempt_dir}/waves").agg(F.max("page_no")).first()[0] or -1) + 1
 
-    while stop_page is None and (not max_pages or next_page < max_pages):
-        count = wave_pages if not max_pages else min(wave_pages, max_pages - next_page)
+    while stop_page is None:
         wave_path = f"{attempt_dir}/waves/wave={next_page:08d}"
-        fetch_wave(spark, source, transport, next_page, count).write.mode("overwrite").parquet(wave_path)
+        fetch_wave(spark, source, transport, next_page, wave_pages).write.mode("overwrite").parquet(wave_path)
         summary = _wave_summary(spark.read.parquet(wave_path), source.page_size)
         if summary.problem:
             raise RuntimeError(f"fetch of {source.dataset} stopped: {summary.problem}")
         stop_page = summary.stop_page
-        next_page += count
+        next_page += wave_pages
 
     # A resumed wave re-fetched after a failure supersedes the failed copy of its pages.
     all_waves = (spark.read.parquet(f"{attempt_dir}/waves")
@@ -230,20 +233,20 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
                  .withColumn("_w", F.col("wave"))
                  .drop("wave"))
     all_waves = latest_per_key(all_waves, ["page_no"], ["_w"]).drop("_w")
-    last = stop_page if stop_page is not None else next_page - 1
-    kept = all_waves.where((F.col("page_no") <= last) & (F.col("record_count") > 0))
+    kept = all_waves.where((F.col("page_no") <= stop_page) & (F.col("record_count") > 0))
     summary = kept.agg(F.count(F.lit(1)).alias("pages"), F.sum("record_count").alias("rows")).first()
     pages, rows = int(summary["pages"]), int(summary["rows"] or 0)
     landed = kept.select(
         F.format_string(f"raw/{source.dataset}/{run_date}/page_%04d.json", F.col("page_no")).alias("path"),
         "page_no", "body", F.lit(source.dataset).alias("dataset"), F.lit(run_date).alias("run_date"))
-    landed.write.mode("overwrite").partitionBy("dataset", "run_date").parquet(f"{landing_root}/landed_pages")
+    landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "run_date").parquet(f"{landing_root}/landed_pages")
     manifest = spark.createDataFrame(
         [(zlib.crc32(f"{source.dataset}|{run_date}|{attempt}".encode()), source.url, 0, pages, rows,
           dt.datetime.now(dt.UTC).isoformat(), source.dataset, run_date)],
         "segment_id bigint, source_url string, first_page bigint, pages bigint, rows bigint, ingested_at string, "
         "dataset string, run_date string")
-    manifest.write.mode("overwrite").partitionBy("dataset", "run_date").parquet(f"{landing_root}/landing_manifests")
+    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "run_date")
+     .parquet(f"{landing_root}/landing_manifests"))
     spark.createDataFrame([(json.dumps({"pages": pages, "rows": rows}),)], "v string").write.mode("overwrite") \
         .text(f"{attempt_dir}/_LANDED")
     return IngestResult(source.dataset, run_date, pages, rows, attempt)

@@ -33,11 +33,11 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def write_raw(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows into the run-partitioned raw table at ``path``.
 
-    With the session's dynamic partition overwrite mode, ``overwrite``
+    Whatever the session's overwrite mode is, ``overwrite`` here
     replaces exactly the runs present in ``df`` and leaves the others alone.
     """
     apply_required_conf(df.sparkSession)
-    df.write.mode(mode).partitionBy(RUN_COLUMN).parquet(path)
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COLUMN).parquet(path)
 
 
 def stored_rows(spark: SparkSession, path: str, run_date: str) -> int:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargewise.functions.casting import try_money
 from chargewise.functions.payload import SHAPE_INVALID, lower_keys, parse_pages
 from chargewise.sources import loads
 from chargewise.sources.landing import manifest_totals
@@ -90,7 +89,7 @@ def page_quality(pages: DataFrame) -> DataFrame:
         return F.size(F.filter(records, pred))
 
     def bad_charge(r):
-        charge = try_money(r["avg_submtd_cvrd_chrg"])
+        charge = r["avg_submtd_cvrd_chrg"].try_cast("decimal(38,18)")
         return charge.isNull() | (charge <= 0)
 
     readable = F.col("shape") != SHAPE_INVALID

@@ -52,15 +52,6 @@ def test_stop_on_empty_or_short_page(spark, tmp_path, rows, pages):
     assert (manifest["pages"], manifest["rows"]) == (pages, rows)
 
 
-@pytest.mark.parametrize("max_pages,pages", [(1, 1), (0, 3)])
-def test_max_pages(spark, tmp_path, max_pages, pages):
-    root = str(tmp_path / "landing")
-    source = api.PagedSource("hospital_info", "https://source.invalid", 2)
-    result = api.ingest(spark, source, root, ListTransport(5, wrapped=True), run_date="2026-01-01",
-                        max_pages=max_pages, wave_pages=4)
-    assert result.pages == pages
-
-
 def test_oversized_page_is_an_error(spark, tmp_path):
     source = api.PagedSource("inpatient", "https://source.invalid", 2)
     with pytest.raises(RuntimeError, match="more than the page size"):
