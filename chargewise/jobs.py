@@ -19,7 +19,7 @@ from chargewise import tables
 from chargewise.files import is_folder
 from chargewise.operators import checks
 from chargewise.operators.snapshots import run_list
-from chargewise.plans import analyses, history, models, profiling, quality
+from chargewise.plans import analyses, comparisons, history, models, profiling, quality
 from chargewise.plans.marts import FACT_COLUMNS, Warehouse
 from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly_refresh
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
@@ -179,6 +179,22 @@ def approx_median_charge_per_drg(spark: SparkSession, tables_dir: str) -> DataFr
     return analyses.approx_median_charge_per_drg(warehouse(spark, tables_dir))
 
 
+def charge_variation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.charge_variation_totals(warehouse(spark, tables_dir))
+
+
+def rating_effect_on_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.rating_effect_on_charges(warehouse(spark, tables_dir))
+
+
+def shopping_savings_by_drg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.shopping_savings_by_drg(warehouse(spark, tables_dir))
+
+
+def charge_inflation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.charge_inflation_index(_raw_inpatient(spark, tables_dir))
+
+
 # --- Raw profiles ------------------------------------------------------------------------------
 
 def raw_inpatient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,6 +390,11 @@ def landed_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.landed_page_audit(_pages(spark, tables_dir), _manifests(spark, tables_dir))
 
 
+def manifest_page_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.manifest_page_inventory(_manifests(spark, tables_dir), _pages(spark, tables_dir),
+                                           _raw_inpatient(spark, tables_dir), _raw_hospital_info(spark, tables_dir))
+
+
 def page_overlap_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_required_conf(spark)
     return landing.page_overlap_detection(_pages(spark, tables_dir))

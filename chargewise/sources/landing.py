@@ -203,6 +203,51 @@ FROM p LEFT JOIN k ON p.path = k.path
 """
 
 
+def manifest_page_inventory(manifests: DataFrame, pages: DataFrame, raw_inpatient: DataFrame,
+                            raw_info: DataFrame) -> DataFrame:
+    """For every page a manifest counts: loaded, still landed, or to be fetched again."""
+    keys = [*RUN_KEYS, "page_no"]
+    counted = (manifests.where("pages > 0")
+               .select(*RUN_KEYS, F.explode(F.expr("sequence(first_page, first_page + pages - 1)")).alias("page_no"))
+               .distinct())
+    number = F.regexp_extract("_source_file", r"^page_0*([0-9]+)\.json\z", 1).try_cast("bigint")
+
+    def loaded(raw: DataFrame, dataset: str) -> DataFrame:
+        per_file = raw.groupBy("_run_date", "_source_file").agg(F.count(F.lit(1)).alias("n"))
+        return per_file.select(F.lit(dataset).alias("dataset"), F.col("_run_date").alias("run_date"),
+                               number.alias("page_no"), "n")
+
+    rows = (loaded(raw_inpatient, "inpatient").unionByName(loaded(raw_info, "hospital_info"))
+            .groupBy(*keys).agg(F.sum("n").alias("loaded_rows")))
+    landed = pages.select(*RUN_KEYS, F.col("page_no").cast("bigint").alias("page_no")).distinct()
+    found = (counted.join(rows, keys, "left").join(landed.withColumn("landed", F.lit(True)), keys, "left")
+             .select(*keys, (F.col("page_no") * _page_size(F.col("dataset"))).cast("bigint").alias("request_offset"),
+                     F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+                     F.coalesce("landed", F.lit(False)).alias("landed")))
+    return found.withColumn("refetch", (F.col("loaded_rows") == 0) & ~F.col("landed"))
+
+
+MANIFEST_PAGE_INVENTORY_SQL = r"""
+WITH counted AS (
+    SELECT DISTINCT dataset, run_date, unnest(range(first_page, first_page + pages)) AS page_no FROM landing_manifests
+),
+files AS (
+    SELECT 'inpatient' AS dataset, _run_date AS run_date, _source_file AS f FROM raw_inpatient_charges
+    UNION ALL SELECT 'hospital_info', _run_date, _source_file FROM raw_hospital_info
+),
+loaded AS (
+    SELECT dataset, run_date, TRY_CAST(regexp_extract(f, '^page_([0-9]+)\.json$', 1) AS BIGINT) AS page_no, count(*) AS n
+    FROM files GROUP BY ALL
+)
+SELECT c.dataset, c.run_date, c.page_no,
+       c.page_no * CASE c.dataset WHEN 'inpatient' THEN 5000 WHEN 'hospital_info' THEN 500 END AS request_offset,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS loaded_rows, p.page_no IS NOT NULL AS landed,
+       l.n IS NULL AND p.page_no IS NULL AS refetch
+FROM counted c LEFT JOIN loaded l USING (dataset, run_date, page_no)
+LEFT JOIN (SELECT DISTINCT dataset, run_date, page_no FROM landed_pages) p USING (dataset, run_date, page_no)
+"""
+
+
 def record_rows(pages: DataFrame) -> DataFrame:
     """Records of valid pages with lower-cased keys: run keys, page, position, record."""
     parsed = parse_pages(pages).select("path", *RUN_KEYS, "page_no", "records")

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from chargewise import jobs
-from chargewise.plans import analyses, history, marts, profiling, quality
+from chargewise.plans import analyses, comparisons, history, marts, profiling, quality
 from chargewise.sources import landing
 from chargewise.streaming import charges
 from tests.compare import assert_same
@@ -71,6 +71,11 @@ CASES = {
     "stream_drg_charge_stats": charges.STREAM_DRG_CHARGE_STATS_SQL,
     "duplicate_keys_sample": profiling.DUPLICATE_KEYS_SAMPLE_SQL,
     "drg_state_price_dispersion": analyses.DRG_STATE_PRICE_DISPERSION_SQL,
+    "charge_variation_totals": comparisons.CHARGE_VARIATION_TOTALS_SQL,
+    "rating_effect_on_charges": comparisons.RATING_EFFECT_ON_CHARGES_SQL,
+    "shopping_savings_by_drg": comparisons.SHOPPING_SAVINGS_BY_DRG_SQL,
+    "charge_inflation_index": comparisons.CHARGE_INFLATION_INDEX_SQL,
+    "manifest_page_inventory": landing.MANIFEST_PAGE_INVENTORY_SQL,
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_accepted_values": quality.CHECK_ACCEPTED_VALUES_SQL,
