@@ -20,7 +20,7 @@ from chargewise.files import is_folder
 from chargewise.operators import checks
 from chargewise.operators.snapshots import run_list
 from chargewise.plans import analyses, comparisons, history, models, profiling, quality
-from chargewise.plans.marts import FACT_COLUMNS, Warehouse
+from chargewise.plans.marts import FACT_COLUMNS, Warehouse, publish_warehouse
 from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly_refresh
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
 from chargewise.plans.staging import stg_inpatient_charges as _stg_inpatient_charges
@@ -95,6 +95,13 @@ def outlier_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.outlier_hospitals(warehouse(spark, tables_dir))
 
 
+def publish_marts_and_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store staging and marts as tables, then answer the four pricing questions from them."""
+    published = publish_warehouse(_raw_inpatient(spark, tables_dir), _raw_hospital_info(spark, tables_dir),
+                                  fresh_dir(spark, "published"))
+    return analyses.pricing_findings(published)
+
+
 def within_city_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.within_city_price_spread(warehouse(spark, tables_dir))
 
@@ -415,6 +422,15 @@ def backup_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      f"{root}/objects", f"{root}/report")
 
 
+def restore_runs_from_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up the landed runs, then rebuild a landing zone from the backup alone."""
+    apply_required_conf(spark)
+    root = fresh_dir(spark, "restore")
+    backup.backup_landed_runs(_pages(spark, tables_dir), _manifests(spark, tables_dir),
+                              f"{root}/objects", f"{root}/report")
+    return backup.restore_runs(spark, f"{root}/objects", f"{root}/landing")
+
+
 # --- Loads -------------------------------------------------------------------------------------
 
 def raw_warehouse(spark: SparkSession, tables_dir: str, purpose: str,

@@ -10,6 +10,8 @@ rerun returns the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,7 +19,7 @@ from pyspark.sql.window import Window
 from chargewise.functions.domain import pct_bucket, ruca_area
 from chargewise.functions.exact import mean_rounded, round_div, weighted_mean_rounded
 from chargewise.operators.ranking import lower_counts
-from chargewise.plans.marts import Warehouse
+from chargewise.plans.marts import PublishedWarehouse, Warehouse
 from chargewise.plans.sqltext import cents, mean_money, round_div as sql_round_div, with_warehouse
 
 CHARGE = "avg_submitted_charge"
@@ -142,6 +144,21 @@ LIMIT 20
 
 # --- Charge reports over the fact and the hospital dimension ----------------------------------
 
+def pricing_findings(wh: Warehouse | PublishedWarehouse) -> DataFrame:
+    """The answers of the four analyses above as one list: question, subject, detail and value."""
+    answers = [
+        (drg_charge_spread, "drg_code", "drg_description", "max_spread_usd"),
+        (charge_by_rating_tier, "rating_tier", None, "avg_charge"),
+        (most_expensive_states, "state", None, "avg_charge"),
+        (outlier_hospitals, "hospital_name", "drg_code", "ratio_to_state_avg"),
+    ]
+    found = [analysis(wh).select(F.lit(analysis.__name__).alias("question"), F.col(subject).alias("subject"),
+                                 (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
+                                 F.col(value).cast("decimal(16,2)").alias("value"))
+             for analysis, subject, detail, value in answers]
+    return reduce(DataFrame.unionByName, found)
+
+
 def within_city_price_spread(wh: Warehouse) -> DataFrame:
     """Dearest over cheapest hospital charge per city and procedure group."""
     rows = (wh.fact_hospital

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from chargewise.functions.domain import drg_prefix, rating_tier, surrogate_key
 from chargewise.functions.exact import mean_rounded, round_div
 from chargewise.plans import sqltext
-from chargewise.plans.staging import newest_inpatient, stg_hospital_info, stg_inpatient_charges
+from chargewise.plans.staging import newest_inpatient, newest_run, stg_hospital_info, stg_inpatient_charges
+from chargewise.sources.store import publish
 
 FACT_COLUMNS = ["charge_id", "provider_ccn", "drg_code", "run_date", "total_discharges", "avg_submitted_charge",
                 "avg_total_payment", "avg_medicare_payment", "est_total_revenue", "charge_to_payment_gap",
@@ -143,12 +144,43 @@ class Warehouse:
         return rpt_charge_variation(self.fact, self.dim_hospital, self.dim_drg)
 
 
+@dataclass(frozen=True)
+class PublishedWarehouse:
+    """The stored staging and mart tables; analyses read them as they read a :class:`Warehouse`."""
+
+    stg_inpatient_charges: DataFrame
+    hospital_info: DataFrame
+    dim_hospital: DataFrame
+    dim_drg: DataFrame
+    fact: DataFrame
+    report: DataFrame
+
+    @property
+    def fact_hospital(self) -> DataFrame:
+        return fact_with_hospital(self.fact, self.dim_hospital)
+
+
+def publish_warehouse(raw_inpatient: DataFrame, raw_hospital_info: DataFrame, root: str) -> PublishedWarehouse:
+    """Store staging and marts as tables below ``root``, replacing their previous versions.
+
+    Each layer is built from the stored layer before it, so the raw tables are
+    read once and later changes to them don't show in the published models.
+    """
+    staged = publish(stg_inpatient_charges(raw_inpatient), f"{root}/stg_inpatient_charges")
+    info = publish(stg_hospital_info(raw_hospital_info), f"{root}/stg_hospital_info")
+    newest = newest_run(staged, "run_date")
+    hospitals = publish(dim_hospital(newest, info), f"{root}/dim_hospital")
+    drgs = publish(dim_drg(newest), f"{root}/dim_drg")
+    fact = publish(fact_procedure_charges(newest), f"{root}/fact_procedure_charges")
+    report = publish(rpt_charge_variation(fact, hospitals, drgs), f"{root}/rpt_charge_variation")
+    return PublishedWarehouse(staged, info, hospitals, drgs, fact, report)
+
+
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """Register the staging and mart models as temporary views, so SQL can name them.
 
-    Staging stays a view over the raw tables (its casts run when read); call
-    this on a warehouse built from published tables to query the marts as
-    stored.
+    They stay views over the raw tables, computed when read;
+    :func:`publish_warehouse` stores the models as tables instead.
     """
     models = {
         "stg_inpatient_charges": stg_inpatient_charges(wh.raw_inpatient),

@@ -3,8 +3,8 @@
 1. Load the newest finished run of both sources into their raw tables; if
    either fails to reconcile the job stops before any mart changes.
 2. Publish staging, the two dimensions, the fact and the charge variation
-   report as tables (each replaces its previous version). The report is built
-   from the published dimensions and fact, so nothing is computed twice.
+   report as tables (each replaces its previous version). Every layer is built
+   from the stored one before it, so nothing is computed twice.
 3. Evaluate the declared quality rules over the published layers and write
    their results table.
 4. Register every published table as a temporary view under its model name,
@@ -22,10 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from chargewise.operators import checks
-from chargewise.plans import marts
-from chargewise.plans.marts import Warehouse
+from chargewise.plans.marts import publish_warehouse
 from chargewise.plans.quality import WAREHOUSE_RULES
-from chargewise.plans.staging import stg_inpatient_charges
 from chargewise.sources import loads
 from chargewise.sources.store import publish
 
@@ -53,29 +51,24 @@ def monthly_refresh(pages: DataFrame, manifests: DataFrame, raw_paths: dict[str,
     results = [loads.load_run(pages, manifests, raw_paths[ds], ds, f"{work_dir}/{ds}")
                for ds in ("inpatient", "hospital_info")]
 
-    wh = Warehouse(loads.read_raw_table(spark, raw_paths["inpatient"]),
-                   loads.read_raw_table(spark, raw_paths["hospital_info"]))
-    stg_inpatient = publish(stg_inpatient_charges(wh.raw_inpatient), f"{mart_root}/stg_inpatient_charges")
-    stg_info = publish(wh.hospital_info, f"{mart_root}/stg_hospital_info")
-    dim_hospital = publish(wh.dim_hospital, f"{mart_root}/dim_hospital")
-    dim_drg = publish(wh.dim_drg, f"{mart_root}/dim_drg")
-    fact = publish(wh.fact, f"{mart_root}/fact_procedure_charges")
-    report = publish(marts.rpt_charge_variation(fact, dim_hospital, dim_drg), f"{mart_root}/rpt_charge_variation")
+    raw_inpatient = loads.read_raw_table(spark, raw_paths["inpatient"])
+    raw_info = loads.read_raw_table(spark, raw_paths["hospital_info"])
+    wh = publish_warehouse(raw_inpatient, raw_info, mart_root)
 
     models = {
-        "raw_inpatient_charges": wh.raw_inpatient,
-        "raw_hospital_info": wh.raw_hospital_info,
-        "stg_inpatient_charges": stg_inpatient,
-        "stg_hospital_info": stg_info,
-        "dim_hospital": dim_hospital,
-        "fact_procedure_charges": fact,
+        "raw_inpatient_charges": raw_inpatient,
+        "raw_hospital_info": raw_info,
+        "stg_inpatient_charges": wh.stg_inpatient_charges,
+        "stg_hospital_info": wh.hospital_info,
+        "dim_hospital": wh.dim_hospital,
+        "fact_procedure_charges": wh.fact,
     }
     quality = publish(checks.evaluate(models, WAREHOUSE_RULES), f"{mart_root}/quality_results")
-    for name, df in {"stg_inpatient_charges": stg_inpatient, "stg_hospital_info": stg_info,
-                     "dim_hospital": dim_hospital, "dim_drg": dim_drg, "fact_procedure_charges": fact,
-                     "rpt_charge_variation": report, "quality_results": quality}.items():
+    for name, df in {"stg_inpatient_charges": wh.stg_inpatient_charges, "stg_hospital_info": wh.hospital_info,
+                     "dim_hospital": wh.dim_hospital, "dim_drg": wh.dim_drg, "fact_procedure_charges": wh.fact,
+                     "rpt_charge_variation": wh.report, "quality_results": quality}.items():
         df.createOrReplaceTempView(name)
     failed = checks.failed_rules(quality)
     if failed and strict:
         raise QualityFailure(failed)
-    return RefreshResult(report, quality, failed, results)
+    return RefreshResult(wh.report, quality, failed, results)
