@@ -446,12 +446,16 @@ def raw_warehouse(spark: SparkSession, tables_dir: str, purpose: str,
 
 
 def load_latest_run(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    """Load the newest finished run of ``dataset`` into a copy of its raw table; return the table."""
+    """Load the newest finished run of ``dataset``; return the raw table with that run replaced.
+
+    The given table is only read: the load writes its own run and nothing else.
+    """
     apply_required_conf(spark)
-    paths = raw_warehouse(spark, tables_dir, f"load-{dataset}", (dataset,))
-    loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset,
-                   paths["work"])
-    return loads.read_raw_table(spark, paths[dataset])
+    root = fresh_dir(spark, f"load-{dataset}")
+    base = tables.read_table(spark, tables_dir, tables.DATASET_TABLES[dataset])
+    result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), f"{root}/loaded", dataset,
+                            f"{root}/work", base=base)
+    return loads.over_base(base, f"{root}/loaded", result.run_date)
 
 
 def load_latest_inpatient_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,9 +470,10 @@ def load_named_run(spark: SparkSession, tables_dir: str, dataset: str = "hospita
                    run_date: str = "2025-12-15") -> DataFrame:
     """Load one named run if it reconciles; report the counts and whether it loaded."""
     apply_required_conf(spark)
-    paths = raw_warehouse(spark, tables_dir, "load-named", (dataset,))
-    result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset,
-                            paths["work"], run_date=run_date, strict=False)
+    root = fresh_dir(spark, "load-named")
+    base = tables.read_table(spark, tables_dir, tables.DATASET_TABLES[dataset])
+    result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), f"{root}/loaded", dataset,
+                            f"{root}/work", run_date=run_date, strict=False, base=base)
     return loads.result_frame(spark, result)
 
 
@@ -487,7 +492,7 @@ def stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = raw_warehouse(spark, tables_dir, "stream-load", ("inpatient",))
     return pages_stream.stream_pages_to_raw(
         spark, *_stream_source(spark, tables_dir, tables.LANDED_PAGES),
-        _manifests(spark, tables_dir), paths["inpatient"], paths["work"])
+        lambda: _manifests(spark, tables_dir), paths["inpatient"], paths["work"])
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ CHARGE = "avg_submitted_charge"
 
 def hospital_info_history(raw_info: DataFrame) -> DataFrame:
     """Versions of each facility's attributes and rating, with validity dates."""
-    typed = typed_hospital_info(raw_info).where(F.col("provider_ccn").isNotNull())
+    every_row = typed_hospital_info(raw_info)
+    typed = every_row.where(F.col("provider_ccn").isNotNull())
     per_run = typed.select("provider_ccn", *HOSPITAL_ATTRIBUTE_COLUMNS, "run_date").distinct()
-    runs = run_list(typed, "run_date")
+    runs = run_list(every_row, "run_date")
     return validity_intervals(per_run, "provider_ccn", HOSPITAL_ATTRIBUTE_COLUMNS, "run_date", runs)
 
 
@@ -42,7 +43,8 @@ WITH typed AS (
            CAST(_run_date AS DATE) AS run_date
     FROM raw_hospital_info WHERE facility_id IS NOT NULL
 ),
-runs AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS pos FROM (SELECT DISTINCT run_date FROM typed)),
+runs AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS pos 
+         FROM (SELECT DISTINCT CAST(_run_date AS DATE) AS run_date FROM raw_hospital_info)),
 lagged AS (
     SELECT t.*, r.pos, lag(r.pos) OVER w AS prev_pos, {_INFO_LAGS_SQL}
     FROM typed t JOIN runs r USING (run_date)
@@ -68,8 +70,9 @@ FROM spans s JOIN runs f ON f.pos = s.first_pos LEFT JOIN runs n ON n.pos = s.la
 
 def rating_changes_between_runs(raw_info: DataFrame) -> DataFrame:
     """Facilities whose star rating changed between consecutive runs (null-safe)."""
-    typed = typed_hospital_info(raw_info).where(F.col("provider_ccn").isNotNull())
-    runs = run_list(typed, "run_date")
+    every_row = typed_hospital_info(raw_info)
+    typed = every_row.where(F.col("provider_ccn").isNotNull())
+    runs = run_list(every_row, "run_date")
     ratings = typed.select("provider_ccn", "overall_rating", run_position("run_date", runs).alias("_pos"),
                            "run_date").distinct()
     before = ratings.select("provider_ccn", (F.col("_pos") + 1).alias("_pos"),
@@ -288,7 +291,7 @@ WHERE provider_ccn IS NOT NULL
 
 def address_key(address: str, zip_code: str):
     """Normalised street address and five-digit ZIP; null when either is missing."""
-    street = F.upper(F.regexp_replace(F.trim(F.col(address)), r"\s+", " "))
+    street = F.upper(F.trim(F.regexp_replace(F.col(address), r"\s+", " ")))
     zip5 = F.substring(F.trim(F.col(zip_code)), 1, 5)
     return F.when(F.col(address).isNotNull() & F.col(zip_code).isNotNull(), F.concat_ws("|", street, zip5))
 
@@ -310,7 +313,7 @@ FACILITY_IDENTITY_COMPONENTS_SQL = r"""
 WITH RECURSIVE f AS (
     SELECT DISTINCT facility_id,
            CASE WHEN address IS NOT NULL AND zip_code IS NOT NULL THEN
-                upper(regexp_replace(trim(address), '\s+', ' ', 'g')) || '|' || substr(trim(zip_code), 1, 5) END AS k
+                upper(trim(regexp_replace(address, '\s+', ' ', 'g'))) || '|' || substr(trim(zip_code), 1, 5) END AS k
     FROM raw_hospital_info WHERE facility_id IS NOT NULL
 ),
 links AS (

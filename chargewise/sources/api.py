@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 from chargewise.functions.payload import SHAPE_INVALID, parse_pages
 from chargewise.operators.latest import latest_per_key
 from chargewise.session import apply_required_conf, ship_package
+from chargewise.sources.store import empty_partition
 
 # Fetch tasks run in executor Python workers; ship this module's code with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -239,7 +240,11 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
     landed = kept.select(
         F.format_string(f"raw/{source.dataset}/{run_date}/page_%04d.json", F.col("page_no")).alias("path"),
         "page_no", "body", F.lit(source.dataset).alias("dataset"), F.lit(run_date).alias("run_date"))
-    landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "run_date").parquet(f"{landing_root}/landed_pages")
+    if pages:
+        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "run_date")
+         .parquet(f"{landing_root}/landed_pages"))
+    else:
+        empty_partition(landed, f"{landing_root}/landed_pages", {"dataset": source.dataset, "run_date": run_date})
     manifest = spark.createDataFrame(
         [(zlib.crc32(f"{source.dataset}|{run_date}|{attempt}".encode()), source.url, 0, pages, rows,
           dt.datetime.now(dt.UTC).isoformat(), source.dataset, run_date)],

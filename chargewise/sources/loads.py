@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.files import exists
 from chargewise.functions.payload import (SHAPE_INVALID, explode_records, file_name, lower_keys, page_keys,
                                           parse_pages)
 from chargewise.sources import store
@@ -88,10 +89,9 @@ def staged_to_raw_rows(staged: DataFrame, run_date: str, loaded_at: str,
 
 def raw_columns(spark: SparkSession, raw_path: str) -> list[str]:
     """The raw table's columns with lineage last, or [] when it does not exist yet."""
-    try:
-        cols = store.read_raw(spark, raw_path).columns
-    except Exception:  # the table is created by its first load
+    if not exists(spark, raw_path):
         return []
+    cols = store.read_raw(spark, raw_path).columns
     return [c for c in cols if c not in LINEAGE_COLUMNS] + LINEAGE_COLUMNS
 
 
@@ -102,12 +102,15 @@ def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def load_run(pages: DataFrame, manifests: DataFrame, raw_path: str, dataset: str, work_dir: str,
-             run_date: str | None = None, loaded_at: str | None = None, strict: bool = True) -> LoadResult:
+             run_date: str | None = None, loaded_at: str | None = None, strict: bool = True,
+             base: DataFrame | None = None) -> LoadResult:
     """Load one finished landed run into the raw table at ``raw_path``.
 
     ``run_date`` defaults to the newest finished run. With ``strict`` a run
     that cannot be loaded raises; otherwise the result says ``loaded=False``.
     In both cases a run that is not loaded leaves the raw table unchanged.
+    ``base`` holds rows of the table that are stored elsewhere and only read:
+    its columns come first, see :func:`over_base`.
     """
     spark = pages.sparkSession
     if run_date is None:
@@ -115,7 +118,9 @@ def load_run(pages: DataFrame, manifests: DataFrame, raw_path: str, dataset: str
     totals = manifest_totals(manifests.where((F.col("dataset") == dataset) & (F.col("run_date") == run_date)))
     row = totals.first()
     manifest_rows = None if row is None else int(row["rows"])
-    stored_before = store.stored_rows(spark, raw_path, run_date) if raw_columns(spark, raw_path) else 0
+    known = raw_columns(spark, raw_path) or (base.columns if base is not None else [])
+    before = store.read_raw(spark, raw_path) if exists(spark, raw_path) else base
+    stored_before = 0 if before is None else before.where(F.col(store.RUN_COLUMN) == run_date).count()
 
     def refuse(reason: str, parsed: int | None) -> LoadResult:
         if strict:
@@ -137,14 +142,25 @@ def load_run(pages: DataFrame, manifests: DataFrame, raw_path: str, dataset: str
     if parsed_rows != manifest_rows:
         return refuse(f"manifest says {manifest_rows} rows, pages hold {parsed_rows}", parsed_rows)
 
-    rows = staged_to_raw_rows(staged, run_date, loaded_at or utc_now(), raw_columns(spark, raw_path))
-    store.write_raw(rows, raw_path)
+    rows = staged_to_raw_rows(staged, run_date, loaded_at or utc_now(), known)
+    if parsed_rows:
+        store.write_raw(rows, raw_path)
+    else:
+        store.empty_partition(rows, raw_path, {store.RUN_COLUMN: run_date})
     stored = store.stored_rows(spark, raw_path, run_date)
     if stored != parsed_rows:
         raise ReconciliationError(f"{dataset} run {run_date}: stored {stored} rows, expected {parsed_rows}")
     return LoadResult(dataset, run_date, manifest_rows, parsed_rows, True, stored)
 
 
+def over_base(base: DataFrame, raw_path: str, run_date: str) -> DataFrame:
+    """The whole table after a load that wrote only ``run_date``, beside a read-only ``base``."""
+    loaded = read_raw_table(base.sparkSession, raw_path)
+    others = base.where(F.col(store.RUN_COLUMN) != run_date)
+    table = loaded.unionByName(others, allowMissingColumns=True)
+    return table.select(*[c for c in table.columns if c not in LINEAGE_COLUMNS], *LINEAGE_COLUMNS)
+
+
 def initialize_raw_table(raw: DataFrame, raw_path: str) -> None:
     """Create a run-partitioned raw table at ``raw_path`` from existing raw rows."""
     store.write_raw(raw, raw_path)

@@ -40,6 +40,17 @@ def write_raw(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COLUMN).parquet(path)
 
 
+def empty_partition(df: DataFrame, path: str, keys: dict[str, str]) -> None:
+    """Replace one partition of the table at ``path`` with no rows.
+
+    A dynamic overwrite leaves partitions alone that get no rows. ``df`` is
+    empty and gives the columns.
+    """
+    names = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folder = "/".join(names.getPartitionPathString(column, value) for column, value in keys.items())
+    df.drop(*keys).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def stored_rows(spark: SparkSession, path: str, run_date: str) -> int:
     """Rows stored for one run (reads only that partition)."""
     return read_raw(spark, path).where(F.col(RUN_COLUMN) == run_date).count()

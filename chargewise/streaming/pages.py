@@ -9,10 +9,13 @@ or repeating files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargewise.files import exists
 from chargewise.functions.payload import SHAPE_INVALID, lower_keys, parse_pages
 from chargewise.sources import loads
 from chargewise.sources.landing import manifest_totals
@@ -32,49 +35,62 @@ def page_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
 class RunCommitter:
     """``foreachBatch`` sink: keeps arrived pages and commits runs that reconcile.
 
-    Each micro-batch's inpatient pages are written under ``pages/batch=<id>``,
+    Each micro-batch's pages are written under ``pages/batch=<id>``,
     partitioned by run (overwritten when a batch is replayed after a restart,
-    so nothing is doubled). Then every run touched by the batch is checked:
-    it is committed, by replacing its partition of the raw table, once it has
-    a manifest, all its arrived pages are valid JSON and its record count
-    equals the manifest total. Runs that never reconcile leave no rows.
+    so nothing is doubled). Then every run with a manifest is checked whose
+    pages or manifest total changed since its last check, so a manifest may
+    arrive long after its pages. A run is committed, by replacing its partition
+    of the raw table, once all its pages are valid JSON and its record count
+    equals the manifest total. Of a page sent again, the newest copy counts.
+    Runs that never reconcile leave no rows.
     """
 
-    def __init__(self, manifests: DataFrame, raw_path: str, work_dir: str, dataset: str = "inpatient"):
-        self.manifests = manifests
+    def __init__(self, read_manifests: Callable[[], DataFrame], raw_path: str, work_dir: str,
+                 dataset: str = "inpatient"):
+        self.read_manifests = read_manifests
         self.raw_path = raw_path
         self.work_dir = work_dir
         self.dataset = dataset
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         arrived = batch.where(F.col("dataset") == self.dataset)
-        # Partitioned by run, so a commit reads only the pages of the run it checks.
-        arrived.write.mode("overwrite").partitionBy("run_date").parquet(f"{self.work_dir}/pages/batch={batch_id}")
-        touched = [r[0] for r in arrived.select("run_date").distinct().collect()]
-        if not touched:
+        if not arrived.isEmpty():
+            # Partitioned by run, so a commit reads only the pages of the run it checks.
+            arrived.write.mode("overwrite").partitionBy("run_date").parquet(f"{self.work_dir}/pages/batch={batch_id}")
+        self.commit_ready(batch.sparkSession)
+
+    def commit_ready(self, spark: SparkSession) -> None:
+        """Check all runs that have a manifest and are new or changed since their last check."""
+        if not exists(spark, f"{self.work_dir}/pages"):
             return
-        all_pages = (spark.read.parquet(f"{self.work_dir}/pages").drop("batch")
-                     .where(F.col("run_date").isin(touched)))
-        # A page replayed by a restarted batch is stored once per batch id; keep one copy per path.
-        all_pages = all_pages.dropDuplicates(["path"])
-        totals = manifest_totals(self.manifests.where(F.col("dataset") == self.dataset))
-        ready = {r["run_date"]: r["rows"] for r in totals.where(F.col("run_date").isin(touched)).collect()}
-        for run_date, manifest_rows in sorted(ready.items()):
-            loads.load_run(all_pages, self.manifests, self.raw_path, self.dataset,
-                           f"{self.work_dir}/commit-{batch_id}", run_date=run_date, strict=False)
+        pages = spark.read.parquet(f"{self.work_dir}/pages").withColumn("batch", F.col("batch").cast("bigint"))
+        manifests = self.read_manifests().where(F.col("dataset") == self.dataset)
+        states = (pages.groupBy("run_date").agg(F.max("batch").alias("batch"))
+                  .join(manifest_totals(manifests).select("run_date", "rows"), "run_date"))
+        if exists(spark, f"{self.work_dir}/checked"):
+            states = states.join(spark.read.parquet(f"{self.work_dir}/checked"), states.columns, "left_anti")
+        for state in states.orderBy("run_date").collect():
+            of_run = pages.where(F.col("run_date") == state["run_date"])
+            newest = of_run.groupBy("path").agg(F.max("batch").alias("batch"))
+            copies = of_run.join(newest, ["path", "batch"]).dropDuplicates(["path"]).drop("batch")
+            loads.load_run(copies, manifests, self.raw_path, self.dataset, f"{self.work_dir}/commit-{state['batch']}",
+                           run_date=state["run_date"], strict=False)
+            spark.createDataFrame([state], states.schema).write.mode("append").parquet(f"{self.work_dir}/checked")
 
 
 def stream_pages_to_raw(spark: SparkSession, page_folder: str, page_schema: StructType, file_glob: str,
-                        manifests: DataFrame, raw_path: str, work_dir: str) -> DataFrame:
+                        read_manifests: Callable[[], DataFrame], raw_path: str, work_dir: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Run the page stream until every available file is processed; return the raw table."""
-    committer = RunCommitter(manifests, raw_path, work_dir)
-    query = (page_stream(spark, page_folder, page_schema, file_glob)
+    committer = RunCommitter(read_manifests, raw_path, work_dir)
+    query = (page_stream(spark, page_folder, page_schema, file_glob, files_per_batch)
              .writeStream.foreachBatch(committer)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    # Manifests may have arrived without any new page.
+    committer.commit_ready(spark)
     return loads.read_raw_table(spark, raw_path)
 
 

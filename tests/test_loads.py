@@ -86,3 +86,23 @@ def test_hospital_information_results_envelope_and_repeats(spark, raw_path, tmp_
     path = str(tmp_path / "info")
     result = loads.load_run(pages, manifests, path, "hospital_info", str(tmp_path / "w"))
     assert (result.loaded, result.stored_rows) == (True, 2)
+
+
+def test_empty_run_replaces_its_earlier_rows(spark, raw_path, tmp_path):
+    pages = pages_df(spark, [page("inpatient", "2025-12-01", 0, [])])
+    manifests = manifest_df(spark, [(1, "inpatient", "2025-12-01", "u", 0, 1, 0, "t")])
+    result = loads.load_run(pages, manifests, raw_path, "inpatient", str(tmp_path / "w"))
+    assert (result.loaded, result.stored_rows) == (True, 0)
+    assert loads.read_raw_table(spark, raw_path).count() == 0
+
+
+def test_load_beside_a_read_only_table_writes_its_run_alone(spark, raw_path, tmp_path):
+    base = loads.read_raw_table(spark, raw_path)
+    pages = pages_df(spark, [page("inpatient", "2026-01-01", 0, [{"ccn": "a", "new": "x"}])])
+    manifests = manifest_df(spark, [(1, "inpatient", "2026-01-01", "u", 0, 1, 1, "t")])
+    loaded = str(tmp_path / "loaded")
+    loads.load_run(pages, manifests, loaded, "inpatient", str(tmp_path / "w"), base=base)
+    assert loads.read_raw_table(spark, loaded).count() == 1
+    table = loads.over_base(base, loaded, "2026-01-01")
+    assert table.columns == ["ccn", "drg", "new", "_source_file", "_run_date", "_loaded_at"]
+    assert sorted(r["ccn"] for r in table.collect()) == ["a", "h1", "h2"]

@@ -9,7 +9,7 @@ from chargewise import jobs, tables
 from chargewise.session import fresh_dir
 from chargewise.streaming import pages as page_stream
 from tests.compare import assert_same
-from tests.test_landing import _records_of
+from tests.test_landing import _records_of, manifest_df, pages_df
 
 
 def _is_number_above_zero(text):
@@ -62,3 +62,30 @@ def test_stream_load_equals_batch_load(spark, medium_dir):
 def test_stream_charge_stats_match_their_sql(spark, medium_dir):
     from chargewise.streaming.charges import STREAM_DRG_CHARGE_STATS_SQL
     assert_same(jobs.stream_drg_charge_stats(spark, medium_dir), medium_dir, STREAM_DRG_CHARGE_STATS_SQL)
+
+
+def test_late_manifest_and_page_sent_again(spark, scratch):
+    folder, work, raw = f"{scratch}/landing", f"{scratch}/work", f"{scratch}/raw"
+    older = spark.createDataFrame([("old", "p", "2025-12-01", "t")],
+                                  "ccn string, _source_file string, _run_date string, _loaded_at string")
+    page_stream.loads.initialize_raw_table(older, raw)
+    manifests = []
+
+    def land(no, body):
+        row = (f"raw/inpatient/2026-01-01/page_{no:04d}.json", "inpatient", "2026-01-01", no, body)
+        pages_df(spark, [row]).coalesce(1).write.mode("append").parquet(folder)
+
+    def stored():
+        schema = spark.read.parquet(folder).schema
+        table = page_stream.stream_pages_to_raw(spark, folder, schema, "*.parquet", lambda: manifest_df(spark, manifests),
+                                                raw, work, files_per_batch=1)
+        return sorted(r["ccn"] for r in table.collect())
+
+    land(0, '[{"ccn": "a"}]')
+    land(1, '[{"ccn": "b"}]')
+    manifests.append((1, "inpatient", "2025-11-01", "u", 0, 1, 1, "t"))
+    assert stored() == ["old"]
+    manifests.append((2, "inpatient", "2026-01-01", "u", 0, 2, 2, "t"))
+    assert stored() == ["a", "b", "old"]
+    land(1, '[{"ccn": "c"}]')
+    assert stored() == ["a", "c", "old"]
