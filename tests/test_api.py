@@ -52,6 +52,14 @@ def test_stop_on_empty_or_short_page(spark, tmp_path, rows, pages):
     assert (manifest["pages"], manifest["rows"]) == (pages, rows)
 
 
+def test_empty_fetch_replaces_the_pages_of_an_earlier_one(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    source = api.PagedSource("inpatient", "https://source.invalid", 2)
+    for rows in (1, 0):
+        api.ingest(spark, source, root, ListTransport(rows), run_date="2026-01-01", wave_pages=2)
+        assert len(landed(spark, root)) == rows
+
+
 def test_oversized_page_is_an_error(spark, tmp_path):
     source = api.PagedSource("inpatient", "https://source.invalid", 2)
     with pytest.raises(RuntimeError, match="more than the page size"):
