@@ -2,22 +2,18 @@
 index, a Medicare payment model, hospital peer clusters, a star-rating model
 and charge anomaly scores.
 
-All row-level work runs in Spark (aggregations, joins and Spark ML). The only
-values that reach the driver are model coefficients and, for the price index,
-one number per procedure-group code: codes are three-digit, so that vector
-has at most a thousand entries however large the fact grows.
+All row-level work runs in Spark (aggregations, joins and Spark ML). Only model
+coefficients and single sums reach the driver.
 """
 
 from __future__ import annotations
 
-
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargewise.operators.components import connected_components
@@ -26,8 +22,10 @@ from chargewise.session import shared_root
 
 CHARGE = "avg_submitted_charge"
 
-# Largest number of procedure-group codes whose effects are solved on the driver.
-MAX_CODES = 5000
+# State peers that the national peers of a procedure count for in an anomaly score.
+NATIONAL_PEERS = 4
+# Steps without progress after which the price-index solver gives up.
+STALLED_STEPS = 200
 
 
 # --- Hospital price index ----------------------------------------------------------------------
@@ -54,78 +52,62 @@ def largest_connected_set(rows: DataFrame) -> DataFrame:
     return labelled.join(best.select("component"), "component").drop("component")
 
 
-def _code_vector(spark, codes: list[str], values: np.ndarray) -> DataFrame:
-    return spark.createDataFrame([(c, float(v)) for c, v in zip(codes, values)], "drg_code string, v double")
+def _with_product(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """``codes`` with ``product``: the normal equations' matrix times ``direction``."""
+    means = (pairs.join(codes.select("drg_code", "direction"), "drg_code").groupBy("provider_ccn")
+             .agg((F.sum(F.col("n") * F.col("direction")) / F.first("hospital_rows")).alias("mean")))
+    spread = pairs.join(means, "provider_ccn").groupBy("drg_code").agg(F.sum(F.col("n") * F.col("mean")).alias("spread"))
+    return codes.join(spread, "drg_code").withColumn("product", F.col("code_rows") * F.col("direction") - F.col("spread"))
 
 
-def fit_price_index(rows: DataFrame, tol: float = 1e-11, max_iter: int = 1000) -> DataFrame:
+def fit_price_index(rows: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """Least-squares fit of ``y = a[hospital] + b[code]``; returns per-hospital effects.
 
     The hospital effects are eliminated, leaving the normal equations of the
     code effects, ``M b = r`` with ``M = diag(n_d) - N' diag(1/n_h) N``. That
     system is solved by conjugate gradients, preconditioned with the diagonal
     of ``M`` (the code counts vary by orders of magnitude between a common
-    and a rare procedure group): each product ``M p`` is two
-    aggregations over the rows (per hospital, then per code), and only the
-    code vector ``p`` travels to and from the driver. The code effects are then
-    shifted so that their row-weighted sum is zero, and each hospital effect is
-    the mean over its rows of ``y - b``.
+    and a rare procedure group). All vectors are columns of a table with one
+    row per code; each step multiplies by two aggregations (per hospital, then
+    per code) and is checkpointed. The steps end when the residual is below
+    ``tolerance`` times the size of the summed charges, and a solver that stops
+    making progress raises. The code effects are then shifted so that their
+    row-weighted sum is zero, and each hospital effect is the mean over its
+    rows of ``y - b``.
     """
-    spark = rows.sparkSession
-    shared_root(spark)
-    data = rows.select("provider_ccn", "drg_code", "y").checkpoint(eager=True)
-    per_code = data.groupBy("drg_code").agg(F.count(F.lit(1)).alias("n")).orderBy("drg_code").collect()
-    codes = [r["drg_code"] for r in per_code]
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"{len(codes)} procedure-group codes exceed the solver bound of {MAX_CODES}")
-    n_d = np.array([r["n"] for r in per_code], dtype=float)
-    index = {c: i for i, c in enumerate(codes)}
-    hospitals = data.groupBy("provider_ccn").agg(F.count(F.lit(1)).alias("n_h"), F.avg("y").alias("y_mean"))
-
-    def by_code(df: DataFrame, col: str) -> np.ndarray:
-        out = np.zeros(len(codes))
-        for r in df.groupBy("drg_code").agg(F.sum(col).alias("s")).collect():
-            out[index[r["drg_code"]]] = r["s"]
-        return out
-
-    def matvec(p: np.ndarray) -> np.ndarray:
-        pv = _code_vector(spark, codes, p)
-        with_p = data.join(pv, "drg_code")
-        hosp_mean = with_p.groupBy("provider_ccn").agg(F.avg("v").alias("m"))
-        back = data.join(hosp_mean, "provider_ccn")
-        return n_d * p - by_code(back, "m")
-
-    r = by_code(data.join(hospitals, "provider_ccn").withColumn("res", F.col("y") - F.col("y_mean")), "res")
-    # Jacobi preconditioner: the diagonal of M, n_d - sum_h n_hd^2 / n_h.
-    pair_counts = data.groupBy("provider_ccn", "drg_code").agg(F.count(F.lit(1)).alias("n_hd"))
-    own = by_code(pair_counts.join(hospitals, "provider_ccn")
-                  .withColumn("q", F.col("n_hd") * F.col("n_hd") / F.col("n_h")), "q")
-    diag = np.where(n_d - own > 1e-12, n_d - own, 1.0)
-    b = np.zeros(len(codes))
-    resid = r.copy()
-    z = resid / diag
-    direction = z.copy()
-    rz = float(resid @ z)
-    norm0 = float(np.linalg.norm(r)) or 1.0
-    for _ in range(max_iter):
-        if float(np.linalg.norm(resid)) <= tol * norm0:
-            break
-        mp = matvec(direction)
-        denom = float(direction @ mp)
-        if denom <= 0:
-            break
-        alpha = rz / denom
-        b += alpha * direction
-        resid -= alpha * mp
-        z = resid / diag
-        rz_new = float(resid @ z)
-        direction = z + (rz_new / rz) * direction
-        rz = rz_new
-    b -= float(n_d @ b) / float(n_d.sum())
-    bv = _code_vector(spark, codes, b)
-    effects = data.join(bv, "drg_code").groupBy("provider_ccn").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.col("y") - F.col("v")).alias("a"))
-    return effects
+    shared_root(rows.sparkSession)
+    counts = rows.groupBy("provider_ccn", "drg_code").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"))
+    hospitals = counts.groupBy("provider_ccn").agg(F.sum("n").alias("hospital_rows"), F.sum("y").alias("hospital_y"))
+    pairs = counts.join(hospitals, "provider_ccn").checkpoint()
+
+    n, residual, diagonal = F.col("n"), F.col("residual"), F.col("diagonal")
+    own = F.col("code_rows") - F.col("own")
+    codes = (pairs.groupBy("drg_code").agg(
+        F.sum("n").alias("code_rows"), F.sum(n * n / F.col("hospital_rows")).alias("own"), F.sum(F.abs("y")).alias("size"),
+        F.sum(F.col("y") - n * F.col("hospital_y") / F.col("hospital_rows")).alias("residual"))
+        .withColumn("diagonal", F.when(own > 1e-12, own).otherwise(1.0))
+        .select("drg_code", "code_rows", "diagonal", "size", F.lit(0.0).alias("effect"), "residual",
+                (residual / diagonal).alias("direction"))).checkpoint()
+
+    left, scaled = F.sum(residual * residual).alias("left"), F.sum(residual * residual / diagonal).alias("scaled")
+    at = codes.agg(left, scaled, F.sum(F.col("size") * F.col("size")).alias("size")).first()
+    enough = tolerance ** 2 * (at["size"] or 0.0)
+    least, stalled = at["left"], 0
+    while (at["left"] or 0.0) > enough:
+        moved = _with_product(pairs, codes).checkpoint()
+        step = at["scaled"] / moved.agg(F.sum(F.col("direction") * F.col("product"))).first()[0]
+        moved = moved.withColumn("effect", F.col("effect") + step * F.col("direction")).withColumn(
+            "residual", residual - step * F.col("product"))
+        before, at = at, moved.agg(left, scaled).first()
+        codes = moved.select("drg_code", "code_rows", "diagonal", "effect", "residual", (
+            residual / diagonal + at["scaled"] / before["scaled"] * F.col("direction")).alias("direction"))
+        least, stalled = (at["left"], 0) if at["left"] < least else (least, stalled + 1)
+        if stalled == STALLED_STEPS:
+            raise ArithmeticError(f"the price index did not converge: no progress in {STALLED_STEPS} steps")
+
+    shift = codes.agg(F.sum(F.col("code_rows") * F.col("effect")) / F.sum("code_rows")).first()[0] or 0.0
+    return (pairs.join(codes.select("drg_code", "effect"), "drg_code").groupBy("provider_ccn")
+            .agg(F.sum("n").alias("rows"), (F.sum(F.col("y") - n * (F.col("effect") - shift)) / F.sum("n")).alias("a")))
 
 
 def hospital_price_index(wh: Warehouse) -> DataFrame:
@@ -261,15 +243,16 @@ def predict_star_rating(wh: Warehouse, seed: int = 7) -> DataFrame:
     return score_star_rating(fit_star_rating(data, seed), data)
 
 
-def charge_anomaly_scores(wh: Warehouse, threshold: float = 3.5, min_peers: int = 4,
-                          accuracy: int = 10000) -> DataFrame:
-    """Robust z-score of each charge against hospitals of the same code and state.
+def charge_anomaly_scores(wh: Warehouse, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+    """Robust z-score of each charge against hospitals of the same code.
 
-    The score is the log charge's distance from the peer median in units of
-    the scaled median absolute deviation; groups with fewer than ``min_peers``
-    charges fall back to the national peers of the code. Medians are
-    ``percentile_approx`` aggregates, computed partially before the shuffle,
-    so a dominant procedure group does not end up in one task.
+    The score is the log charge's distance from the peers' median in units of
+    their scaled median absolute deviation. Both are means of the state's and
+    the nation's values, where the state weighs as many charges as it has and
+    the nation ``NATIONAL_PEERS``: a state with few charges leans on national
+    peers, one with many on its own. Medians are ``percentile_approx``
+    aggregates, computed partially before the shuffle, so a dominant procedure
+    group does not end up in one task.
     """
     rows = (wh.fact_hospital.where(F.col(CHARGE) > 0)
             .select("charge_id", "provider_ccn", "drg_code", "state", CHARGE)
@@ -285,15 +268,17 @@ def charge_anomaly_scores(wh: Warehouse, threshold: float = 3.5, min_peers: int
     state = peer_stats(["drg_code", "state"], "_s")
     nation = peer_stats(["drg_code"], "_n")
     joined = rows.join(state, ["drg_code", "state"], "left").join(nation, "drg_code", "left")
-    use_state = F.coalesce(F.col("_s_n") >= min_peers, F.lit(False))
-    med = F.when(use_state, F.col("_s_med")).otherwise(F.col("_n_med"))
-    mad = F.when(use_state, F.col("_s_mad")).otherwise(F.col("_n_mad"))
-    scale = F.greatest(mad * 1.4826, F.lit(0.01))
-    score = (F.col("_y") - med) / scale
+    weight = F.coalesce(F.col("_s_n") / (F.col("_s_n") + NATIONAL_PEERS), F.lit(0.0))
+
+    def pooled(name: str) -> Column:
+        national = F.col(f"_n_{name}")
+        return national + weight * (F.coalesce(f"_s_{name}", national) - national)
+
+    score = (F.col("_y") - pooled("med")) / F.greatest(pooled("mad") * 1.4826, F.lit(0.01))
     return joined.select(
         "charge_id", "provider_ccn", "drg_code", "state", CHARGE,
-        F.exp(med).alias("peer_median_charge"),
-        F.when(use_state, "state").otherwise("national").alias("peer_group"),
+        F.exp(pooled("med")).alias("peer_median_charge"),
+        weight.alias("state_weight"),
         score.alias("anomaly_score"),
         (F.abs(score) > threshold).alias("is_anomaly"),
     )

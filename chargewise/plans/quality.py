@@ -187,9 +187,14 @@ def quarantine_invalid_inpatient_rows(raw_inpatient: DataFrame) -> DataFrame:
 
 
 def split_newest_run(raw_inpatient: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged passing rows, quarantined raw rows with reasons) of the newest run."""
+    """(staged passing rows, quarantined raw rows with reasons) of the newest run.
+
+    No rule covers the total payment, so a row is staged without it when it isn't a number.
+    """
     marked = quarantine_reasons(newest_run(raw_inpatient))
-    passing = stg_inpatient_charges(marked.where(F.col("reasons") == "").drop("reasons"))
+    total = F.when(try_money("avg_tot_pymt_amt").isNotNull(), F.col("avg_tot_pymt_amt"))
+    passing = stg_inpatient_charges(marked.where(F.col("reasons") == "").drop("reasons")
+                                    .withColumn("avg_tot_pymt_amt", total))
     quarantined = marked.where(F.col("reasons") != "").select(*QUARANTINE_COLUMNS, "reasons")
     return passing, quarantined
 

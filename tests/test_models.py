@@ -40,6 +40,24 @@ def test_price_index_fits_only_the_largest_connected_set(spark):
     assert kept == {"h1", "h2"}
 
 
+def test_price_index_recovers_effects_over_thousands_of_codes(spark):
+    # Made-up charges without noise: hospital i lies i hundredths above hospital 0.
+    rng = np.random.default_rng(5)
+    rows = [(f"h{h:02d}", f"d{c}", h / 100 + c % 17) for h in range(30) for c in rng.choice(6000, 900, replace=False).tolist()]
+    assert len({code for _, code, _ in rows}) > 5000
+    fitted = models.fit_price_index(spark.createDataFrame(rows, "provider_ccn string, drg_code string, y double"))
+    effects = [r["a"] for r in fitted.orderBy("provider_ccn").collect()]
+    assert np.allclose(np.array(effects) - effects[0], np.arange(30) / 100, atol=1e-8)
+
+
+def test_price_index_of_a_single_code_is_the_charge(spark):
+    rows = spark.createDataFrame([("h1", "d1", 0.1), ("h1", "d1", 0.2), ("h2", "d1", 0.7)],
+                                 "provider_ccn string, drg_code string, y double")
+    effects = {r["provider_ccn"]: r["a"] for r in models.fit_price_index(rows).collect()}
+    assert effects == pytest.approx({"h1": 0.15, "h2": 0.7})
+    assert models.fit_price_index(rows.limit(0)).count() == 0
+
+
 def test_payment_model_beats_procedure_group_means(spark, medium_dir):
     predictions = jobs.predict_medicare_payment(spark, medium_dir)
     ratio = models.payment_error_ratio(predictions).first()["ratio"]
