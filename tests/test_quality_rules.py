@@ -59,3 +59,10 @@ def test_each_rule_fails_on_its_fault(wh, fault):
     raw_inpatient = change_inpatient(wh.raw_inpatient) if change_inpatient else wh.raw_inpatient
     raw_info = change_info(wh.raw_hospital_info) if change_info else wh.raw_hospital_info
     assert failing(Warehouse(raw_inpatient, raw_info)) == expected
+
+
+def test_a_malformed_total_payment_does_not_stop_the_quarantine(wh):
+    passing, quarantined = quality.split_newest_run(wh.raw_inpatient.withColumn("avg_tot_pymt_amt", F.lit("n/a")))
+    clean, faulty = quality.split_newest_run(wh.raw_inpatient)
+    assert passing.where("avg_total_payment IS NULL").count() == clean.count() > 0
+    assert quarantined.count() == faulty.count()
