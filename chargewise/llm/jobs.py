@@ -12,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.llm import (decontamination, host_rules, language_model, near_duplicates, pieces, sharding, token_files,
-                            url_filter, warc)
+from chargewise.llm import (collocations, decontamination, divergence, host_rules, language_model, near_duplicates, packing,
+                            pieces, sharding, token_files, url_filter, warc)
 from chargewise.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
+PACKED_END_ID = 1
 SHARDS = 40
 URL_RULES = {
     "com/": "allow",
@@ -82,3 +84,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a language model learnt from nine tenths of them."""
     return language_model.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences, similar ones together, and report where each piece lies."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, vocabulary_file(BYTE_TOKENIZER), PACKED_END_ID).drop("ids")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together most unexpectedly often."""
+    return collocations.top_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, from each other and from the language."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))

@@ -12,10 +12,8 @@ partitioned, every task writes one file, and a table of the finished files
 (the manifest) is written last. Readers follow the manifest, so files left by
 a lost or repeated task are never read.
 
-Text repeats its words, and no token crosses white space, so a word is encoded
-once per task and looked up afterwards. A null text is an empty document,
-which still has its end token. Rows with the same id all appear, one after the
-other; rows without an id come first.
+A null text is an empty document, which still has its end token. Rows with the
+same id all appear, one after the other; rows without an id come first.
 """
 
 from __future__ import annotations
@@ -32,76 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargewise.files import open_filesystem, qualified
-from chargewise.llm.ragged import take_runs
+from chargewise.llm.encoder import worker_encoder
 from chargewise.llm.store import prepare
 from chargewise.session import fresh_dir
 
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
-# Words remembered by a worker before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-# A token that texts don't hold, put between words so that many are encoded in one call.
-DIVIDER = "<|startoftext|>"
 
 _DOCUMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32())]))
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never cross white space."""
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.divider = self.tokenizer.token_to_id(DIVIDER)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, a few thousand per call, and append their ids to the table."""
-        plain = [w for w in words if DIVIDER not in w]
-        odd = [w for w in words if DIVIDER in w]
-        pieces, sizes = [], []
-        for at in range(0, len(plain), 4000):
-            ids = self._encode(DIVIDER.join(plain[at:at + 4000]) + DIVIDER)
-            ends = np.flatnonzero(ids == self.divider)
-            sizes.append(np.diff(ends, prepend=-1) - 1)
-            pieces.append(ids[ids != self.divider])
-        for word in odd:
-            pieces.append(self._encode(word))
-            sizes.append(np.array([len(pieces[-1])]))
-        new = np.concatenate(pieces)
-        used = self.ends[-1]
-        if used + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:used], np.empty(max(len(self.ids), len(new)), np.uint32)])
-        self.ids[used:used + len(new)] = new
-        known = len(self.numbers)
-        self.numbers.update(zip(plain + odd, range(known, known + len(words))))
-        self.ends = np.concatenate([self.ends, used + np.cumsum(np.concatenate(sizes))])
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts back to back, and the end of each text's ids."""
-        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.numbers) > REMEMBERED_WORDS:
-            self._forget()
-        new = [w for w in distinct if w not in self.numbers]
-        if new:
-            self._learn(new)
-        table = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
-        which = table[coded.indices.to_numpy()]
-        ids, ends = take_runs(self.ids, self.ends, which)
-        offsets = words.offsets.to_numpy()
-        return ids, ends[offsets[1:] - offsets[0]]
-
-
 class SequenceWriter:
     """Packs documents into equal-length sequences and writes them as an Arrow stream."""
 
@@ -157,7 +95,7 @@ def _write(folder: str, tokenizer_json: str, end_id: int, length: int):
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder = _encoder(tokenizer_json)
+                encoder = worker_encoder(tokenizer_json)
                 filesystem.create_dir(base, recursive=True)
                 sink = filesystem.open_output_stream(path)
                 small = encoder.tokenizer.get_vocab_size() <= 1 << 16
@@ -175,17 +113,6 @@ def _write(folder: str, tokenizer_json: str, end_id: int, length: int):
     return write
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The worker's encoder; it stays for later tasks, with the words it has seen."""
-    key = hash(tokenizer_json)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(tokenizer_json)
-    return _ENCODERS[key]
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                       length: int = SEQUENCE_TOKENS) -> None:
     """Encode ``docs`` (``doc_id``, ``text``), each closed by ``end_id``, into files below ``folder``."""

@@ -71,6 +71,15 @@ class Words:
             first = last
         return mix(out)
 
+    def strings(self) -> pa.Array:
+        """The words themselves, back to back in one column."""
+        steps = np.zeros(len(self.data) + 1, np.int8)
+        steps[self.starts] += 1
+        steps[self.ends] -= 1
+        letters = np.ascontiguousarray(self.data[np.cumsum(steps[:-1], dtype=np.int8).astype(bool)])
+        offsets = np.append(0, np.cumsum(self.ends - self.starts)).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+
     def text_of_word(self) -> np.ndarray:
         """The text each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
