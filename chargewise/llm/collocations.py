@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,12 +40,14 @@ BREAKS = b".,;:!?\n\v\f\r"
 # Tasks that the windows of one first word are dealt to.
 SHARES = 32
 
-_SCHEMA = pa.schema([("lang", pa.string()), ("first", pa.string()), ("second", pa.string()), ("third", pa.string()),
-                     ("n", pa.int64())])
+# Windows that a task counts at once.
+HELD_WINDOWS = 1_000_000
+
+_SCHEMA = pa.schema([("lang", pa.string()), ("words", pa.string()), ("n", pa.int64())])
 
 
 def count_windows(texts: pa.Array) -> dict[str, pa.Array]:
-    """Distinct windows of three words in ``texts`` and their counts; missing words are empty."""
+    """Distinct windows of three ``words`` in ``texts``, joined by blanks, and their counts ``n``; missing words are empty."""
     words = find_words(texts, BLANKS + BREAKS)
     coded = words.strings().dictionary_encode()
     codes = coded.indices.to_numpy()
@@ -60,7 +63,9 @@ def count_windows(texts: pa.Array) -> dict[str, pa.Array]:
     # Windows that start alike lie side by side, which the shuffle compresses well.
     counted = counted.take(np.argsort(counted["first"].to_numpy(), kind="stable"))
     spelled = pa.concat_arrays([coded.dictionary, pa.array([""], pa.large_string())])
-    return {**{name: spelled.take(counted[name].combine_chunks()).cast(pa.string()) for name in ("first", "second", "third")},
+    first, second, third = (counted[name].combine_chunks() for name in ("first", "second", "third"))
+    return {"words": pc.binary_join_element_wise(spelled.take(first), spelled.take(second), spelled.take(third),
+                                                 pa.scalar(" ", pa.large_string())).cast(pa.string()),
             "n": counted["count_all"].combine_chunks()}
 
 
@@ -74,22 +79,59 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pydict(columns, _SCHEMA)
 
 
+def _sum_alike(table: pa.Table, names: list[str]) -> pa.Table:
+    return table.group_by(names, use_threads=False).aggregate([("n", "sum")]).rename_columns([*names, "n"])
+
+
+def blot_rare(windows: pa.Table, min_count: int) -> pa.Table:
+    """``windows`` (all those of some pairs) with their words apart and the endings of rare ones empty."""
+    windows = _sum_alike(windows, ["lang", "words"])
+    halves = pc.split_pattern(windows["words"].combine_chunks(), " ", max_splits=1, reverse=True).flatten()
+    pairs, langs = halves[::2].dictionary_encode(), windows["lang"].combine_chunks().dictionary_encode()
+    _, pair = np.unique(langs.indices.to_numpy().astype(np.int64) * len(pairs.dictionary) + pairs.indices.to_numpy(),
+                        return_inverse=True)
+    n = windows["n"].to_numpy()
+    known_pair = pa.array(np.bincount(pair, n)[pair] >= min_count)
+    words = pc.split_pattern(pairs.dictionary, " ").flatten()
+    return _sum_alike(pa.table({
+        "lang": windows["lang"], "first": words[::2].take(pairs.indices),
+        "second": pc.if_else(known_pair, words[1::2].take(pairs.indices), ""),
+        "third": pc.if_else(pa.array(n >= min_count), halves[1::2], ""), "n": n}), ["lang", "first", "second", "third"])
+
+
+def _blotted(min_count: int):
+    """Apply :func:`blot_rare` to windows that arrive sorted by their pair's ``place``."""
+    def blotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, limit = [], 0, HELD_WINDOWS
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= limit:
+                table = pa.Table.from_batches(held)
+                whole = int(np.searchsorted(table["place"].to_numpy(), table["place"][-1].as_py()))
+                if whole:
+                    yield from blot_rare(table[:whole], min_count).to_batches()
+                # Windows of a pair that goes on are summed, so that no more than its distinct ones are held.
+                rest = _sum_alike(table[whole:], ["place", "lang", "words"])
+                held, rows = rest.select(table.column_names).to_batches(), len(rest)
+                limit = max(HELD_WINDOWS, 2 * rows)
+        if rows:
+            yield from blot_rare(pa.Table.from_batches(held), min_count).to_batches()
+    return blotted
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """All phrases of one to three words with at least ``min_count`` occurrences, and each language's words.
 
     Returns ``lang``, ``words`` (an array, empty for the language's total) and ``f``.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    share = F.pmod(F.hash("second"), F.lit(SHARES)).alias("share")
-    dealt = texts.mapInArrow(_windows, "lang string, first string, second string, third string, n long").select(
-        "*", share).repartition("lang", "first", "share")
-    windows = dealt.groupBy("lang", "first", "share", "second", "third").agg(F.sum("n").alias("n"))
-    pairs = F.sum("n").over(Window.partitionBy("lang", "first", "share", "second"))
-    blotted = windows.withColumn("pair", pairs).select(
-        "lang", "first", "share", F.when(F.col("pair") >= min_count, F.col("second")).otherwise("").alias("second"),
-        F.when(F.col("n") >= min_count, F.col("third")).otherwise("").alias("third"), "n")
-    counted = blotted.groupBy("lang", "first", "share", "second", "third").agg(F.sum("n").alias("n"))
-    sums = counted.rollup("lang", "first", "second", "third").agg(F.sum("n").alias("f"))
+    first, pair = (F.hash("lang", F.substring_index("words", " ", k)) for k in (1, 2))
+    dealt = texts.mapInArrow(_windows, "lang string, words string, n long").repartition(first, F.pmod(pair, F.lit(SHARES)))
+    place = F.shiftleft(first.cast("long"), 32) + pair.cast("long")
+    blotted = dealt.select(place.alias("place"), "lang", "words", "n").sortWithinPartitions("place").mapInArrow(
+        _blotted(min_count), "lang string, first string, second string, third string, n long")
+    sums = blotted.rollup("lang", "first", "second", "third").agg(F.sum("n").alias("f"))
     spelled = F.array_compact(F.array("first", "second", "third"))
     # A phrase that ends in a missing or blotted word stands for its shorter form, which has a row of its own.
     return (sums.where("lang IS NOT NULL").select("lang", spelled.alias("words"), "f")
