@@ -69,7 +69,9 @@ def vocabulary(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
 
     Returns ``lang``, ``term``, ``total`` and ``counts``, an array of ``source`` and ``count``.
     """
-    counted = docs.mapInArrow(_count_terms, "lang string, source string, term string, count long, documents long")
+    # Each batch has summed its own counts, so even a very frequent term is few rows: one shuffle serves both sums.
+    counted = docs.mapInArrow(_count_terms, "lang string, source string, term string, count long, documents long"
+                              ).repartition("lang", "term")
     by_source = counted.groupBy("lang", "term", "source").agg(F.sum("count").alias("count"),
                                                               F.sum("documents").alias("documents"))
     terms = by_source.groupBy("lang", "term").agg(
