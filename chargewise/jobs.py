@@ -25,7 +25,7 @@ from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
 from chargewise.plans.staging import stg_inpatient_charges as _stg_inpatient_charges
 from chargewise.session import apply_required_conf, fresh_dir
-from chargewise.sources import backup, landing, loads
+from chargewise.sources import backup, landing, loads, store
 from chargewise.sources.store import publish
 from chargewise.streaming import charges as charge_stream
 from chargewise.streaming import pages as pages_stream
@@ -435,14 +435,13 @@ def restore_runs_from_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_warehouse(spark: SparkSession, tables_dir: str, purpose: str,
                   datasets: tuple[str, ...] = ("inpatient", "hospital_info")) -> dict[str, str]:
-    """Fresh run-partitioned copies of the raw tables a loading job writes into."""
+    """Raw tables for a loading job: they begin with the given tables' rows, which are read where they are."""
+    apply_required_conf(spark)
     root = fresh_dir(spark, purpose)
-    paths = {"inpatient": f"{root}/raw_inpatient_charges", "hospital_info": f"{root}/raw_hospital_info",
-             "work": f"{root}/work"}
-    readers = {"inpatient": _raw_inpatient, "hospital_info": _raw_hospital_info}
-    for dataset in datasets:
-        loads.initialize_raw_table(readers[dataset](spark, tables_dir), paths[dataset])
-    return paths
+    paths = {dataset: f"{root}/{tables.DATASET_TABLES[dataset]}" for dataset in datasets}
+    for dataset, path in paths.items():
+        store.adopt(spark, path, tables.table_path(tables_dir, tables.DATASET_TABLES[dataset]))
+    return {**paths, "work": f"{root}/work"}
 
 
 def load_latest_run(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
@@ -450,12 +449,9 @@ def load_latest_run(spark: SparkSession, tables_dir: str, dataset: str) -> DataF
 
     The given table is only read: the load writes its own run and nothing else.
     """
-    apply_required_conf(spark)
-    root = fresh_dir(spark, f"load-{dataset}")
-    base = tables.read_table(spark, tables_dir, tables.DATASET_TABLES[dataset])
-    result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), f"{root}/loaded", dataset,
-                            f"{root}/work", base=base)
-    return loads.over_base(base, f"{root}/loaded", result.run_date)
+    paths = raw_warehouse(spark, tables_dir, f"load-{dataset}", (dataset,))
+    loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset, paths["work"])
+    return loads.read_raw_table(spark, paths[dataset])
 
 
 def load_latest_inpatient_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,11 +465,9 @@ def load_latest_hospital_info_run(spark: SparkSession, tables_dir: str) -> DataF
 def load_named_run(spark: SparkSession, tables_dir: str, dataset: str = "hospital_info",
                    run_date: str = "2025-12-15") -> DataFrame:
     """Load one named run if it reconciles; report the counts and whether it loaded."""
-    apply_required_conf(spark)
-    root = fresh_dir(spark, "load-named")
-    base = tables.read_table(spark, tables_dir, tables.DATASET_TABLES[dataset])
-    result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), f"{root}/loaded", dataset,
-                            f"{root}/work", run_date=run_date, strict=False, base=base)
+    paths = raw_warehouse(spark, tables_dir, "load-named", (dataset,))
+    result = loads.load_run(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths[dataset], dataset,
+                            paths["work"], run_date=run_date, strict=False)
     return loads.result_frame(spark, result)
 
 
@@ -487,7 +481,7 @@ def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str
 
 
 def stream_pages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed pages into a copy of the raw inpatient table, committing reconciled runs."""
+    """Stream the landed pages into the raw inpatient table, committing reconciled runs; the given table is only read."""
     apply_required_conf(spark)
     paths = raw_warehouse(spark, tables_dir, "stream-load", ("inpatient",))
     return pages_stream.stream_pages_to_raw(

@@ -1,4 +1,4 @@
-"""Loading landed runs into the run-partitioned raw tables.
+"""Loading landed runs into the raw tables, which are stored by run.
 
 A load takes one finished run (by default the newest with a manifest) and:
 
@@ -7,10 +7,11 @@ A load takes one finished run (by default the newest with a manifest) and:
 2. reconciles the staged record count with the manifest total *before*
    touching the raw table: a run without a manifest, an unreadable page or a
    count mismatch leaves the table exactly as it was;
-3. replaces only that run's partition (dynamic partition overwrite), so a
-   rerun, or a rerun after a load that stopped midway, leaves the run exactly
-   once and other runs untouched;
-4. recounts the rows stored for the run and fails if they differ.
+3. writes the run's rows where no reader looks yet, recounts them and fails if
+   they differ;
+4. commits the run, which replaces its earlier rows at once. Readers see the old
+   run or the new one; a load that stopped midway leaves nothing to see, and a
+   rerun leaves the run exactly once. Other runs keep their files.
 
 Every row of a load carries one ``_loaded_at`` instant.
 """
@@ -23,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.files import exists
 from chargewise.functions.payload import (SHAPE_INVALID, explode_records, file_name, lower_keys, page_keys,
                                           parse_pages)
 from chargewise.sources import store
@@ -89,7 +89,7 @@ def staged_to_raw_rows(staged: DataFrame, run_date: str, loaded_at: str,
 
 def raw_columns(spark: SparkSession, raw_path: str) -> list[str]:
     """The raw table's columns with lineage last, or [] when it does not exist yet."""
-    if not exists(spark, raw_path):
+    if store.latest(spark, raw_path) is None:
         return []
     cols = store.read_raw(spark, raw_path).columns
     return [c for c in cols if c not in LINEAGE_COLUMNS] + LINEAGE_COLUMNS
@@ -102,15 +102,12 @@ def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def load_run(pages: DataFrame, manifests: DataFrame, raw_path: str, dataset: str, work_dir: str,
-             run_date: str | None = None, loaded_at: str | None = None, strict: bool = True,
-             base: DataFrame | None = None) -> LoadResult:
+             run_date: str | None = None, loaded_at: str | None = None, strict: bool = True) -> LoadResult:
     """Load one finished landed run into the raw table at ``raw_path``.
 
     ``run_date`` defaults to the newest finished run. With ``strict`` a run
     that cannot be loaded raises; otherwise the result says ``loaded=False``.
     In both cases a run that is not loaded leaves the raw table unchanged.
-    ``base`` holds rows of the table that are stored elsewhere and only read:
-    its columns come first, see :func:`over_base`.
     """
     spark = pages.sparkSession
     if run_date is None:
@@ -118,9 +115,8 @@ def load_run(pages: DataFrame, manifests: DataFrame, raw_path: str, dataset: str
     totals = manifest_totals(manifests.where((F.col("dataset") == dataset) & (F.col("run_date") == run_date)))
     row = totals.first()
     manifest_rows = None if row is None else int(row["rows"])
-    known = raw_columns(spark, raw_path) or (base.columns if base is not None else [])
-    before = store.read_raw(spark, raw_path) if exists(spark, raw_path) else base
-    stored_before = 0 if before is None else before.where(F.col(store.RUN_COLUMN) == run_date).count()
+    known = raw_columns(spark, raw_path)
+    stored_before = (store.read_raw(spark, raw_path).where(F.col(store.RUN_COLUMN) == run_date).count() if known else 0)
 
     def refuse(reason: str, parsed: int | None) -> LoadResult:
         if strict:
@@ -143,26 +139,16 @@ def load_run(pages: DataFrame, manifests: DataFrame, raw_path: str, dataset: str
         return refuse(f"manifest says {manifest_rows} rows, pages hold {parsed_rows}", parsed_rows)
 
     rows = staged_to_raw_rows(staged, run_date, loaded_at or utc_now(), known)
-    if parsed_rows:
-        store.write_raw(rows, raw_path)
-    else:
-        store.empty_partition(rows, raw_path, {store.RUN_COLUMN: run_date})
-    stored = store.stored_rows(spark, raw_path, run_date)
+    load = store.stage(rows, raw_path, store.RUN_COLUMN)
+    stored = store.staged_rows(spark, raw_path, load)
     if stored != parsed_rows:
         raise ReconciliationError(f"{dataset} run {run_date}: stored {stored} rows, expected {parsed_rows}")
+    store.commit(rows, raw_path, store.RUN_COLUMN, load, emptied=[run_date])
     return LoadResult(dataset, run_date, manifest_rows, parsed_rows, True, stored)
 
 
-def over_base(base: DataFrame, raw_path: str, run_date: str) -> DataFrame:
-    """The whole table after a load that wrote only ``run_date``, beside a read-only ``base``."""
-    loaded = read_raw_table(base.sparkSession, raw_path)
-    others = base.where(F.col(store.RUN_COLUMN) != run_date)
-    table = loaded.unionByName(others, allowMissingColumns=True)
-    return table.select(*[c for c in table.columns if c not in LINEAGE_COLUMNS], *LINEAGE_COLUMNS)
-
-
 def initialize_raw_table(raw: DataFrame, raw_path: str) -> None:
-    """Create a run-partitioned raw table at ``raw_path`` from existing raw rows."""
+    """Create a raw table at ``raw_path`` from existing raw rows; see :func:`store.adopt` for one that copies nothing."""
     store.write_raw(raw, raw_path)
 
 

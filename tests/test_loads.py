@@ -96,13 +96,32 @@ def test_empty_run_replaces_its_earlier_rows(spark, raw_path, tmp_path):
     assert loads.read_raw_table(spark, raw_path).count() == 0
 
 
-def test_load_beside_a_read_only_table_writes_its_run_alone(spark, raw_path, tmp_path):
-    base = loads.read_raw_table(spark, raw_path)
+def test_load_over_an_adopted_table_writes_its_run_alone(spark, raw_path, tmp_path):
+    given, path = str(tmp_path / "given"), str(tmp_path / "adopted")
+    loads.read_raw_table(spark, raw_path).write.parquet(given)
+    store.adopt(spark, path, given)
     pages = pages_df(spark, [page("inpatient", "2026-01-01", 0, [{"ccn": "a", "new": "x"}])])
     manifests = manifest_df(spark, [(1, "inpatient", "2026-01-01", "u", 0, 1, 1, "t")])
-    loaded = str(tmp_path / "loaded")
-    loads.load_run(pages, manifests, loaded, "inpatient", str(tmp_path / "w"), base=base)
-    assert loads.read_raw_table(spark, loaded).count() == 1
-    table = loads.over_base(base, loaded, "2026-01-01")
+    loads.load_run(pages, manifests, path, "inpatient", str(tmp_path / "w"))
+    load = store.latest(spark, path).parts["2026-01-01"]
+    assert store.staged_rows(spark, path, load) == 1
+    table = loads.read_raw_table(spark, path)
     assert table.columns == ["ccn", "drg", "new", "_source_file", "_run_date", "_loaded_at"]
     assert sorted(r["ccn"] for r in table.collect()) == ["a", "h1", "h2"]
+
+
+def test_readers_see_the_old_run_or_the_new_one(spark, raw_path):
+    """A reader before, one during a load, and one after it; then the load is undone, twice."""
+    def ids(table):
+        return sorted(r["ccn"] for r in table.collect())
+
+    early = loads.read_raw_table(spark, raw_path)
+    new = early.limit(1).selectExpr("'h9' AS ccn", "drg", "_source_file", "_run_date", "_loaded_at")
+    load = store.stage(new, raw_path, store.RUN_COLUMN)
+    assert ids(loads.read_raw_table(spark, raw_path)) == ["h1", "h2"]
+    store.commit(new, raw_path, store.RUN_COLUMN, load)
+    assert ids(loads.read_raw_table(spark, raw_path)) == ["h9"] and ids(early) == ["h1", "h2"]
+    for _ in range(2):
+        store.roll_back(spark, raw_path, 1)
+        assert ids(loads.read_raw_table(spark, raw_path)) == ["h1", "h2"]
+        assert store.latest(spark, raw_path).number == 3
