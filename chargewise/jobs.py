@@ -20,8 +20,8 @@ from chargewise.files import is_folder
 from chargewise.operators import checks
 from chargewise.operators.snapshots import run_list
 from chargewise.plans import analyses, comparisons, history, models, profiling, quality
-from chargewise.plans.marts import FACT_COLUMNS, Warehouse, publish_warehouse
-from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly_refresh
+from chargewise.plans.marts import FACT_COLUMNS, Warehouse, open_warehouse, publish_warehouse, refresh_warehouse
+from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly_refresh, restore, snapshot
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
 from chargewise.plans.staging import stg_inpatient_charges as _stg_inpatient_charges
 from chargewise.session import apply_required_conf, fresh_dir
@@ -327,20 +327,14 @@ def drg_charge_trend_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every inpatient run in order to a persistent fact keyed by ``charge_id``.
-
-    Each merge writes the next version of the table; the result is the last.
-    """
+    """Apply every inpatient run in order to a persistent fact keyed by ``charge_id``."""
     apply_required_conf(spark)
     raw = _raw_inpatient(spark, tables_dir)
-    root = fresh_dir(spark, "fact_merge")
-    current = None
-    for i, run in enumerate(run_list(raw, "_run_date")):
-        merged = history.upsert_latest(current, history.fact_rows_of_run(raw, run), "charge_id")
-        current = publish(merged.select(*FACT_COLUMNS), f"{root}/version={i:04d}")
-    if current is None:
-        return history.fact_rows_of_run(raw, "").select(*FACT_COLUMNS)
-    return current
+    path = f"{fresh_dir(spark, 'fact-merge')}/fact_procedure_charges"
+    runs = run_list(raw, "_run_date")
+    for run in runs or [""]:
+        history.merge_into_fact(path, history.fact_rows_of_run(raw, run))
+    return store.read(spark, path).select(*FACT_COLUMNS)
 
 
 def unmatched_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,7 +502,7 @@ def stream_drg_charge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- The monthly job ---------------------------------------------------------------------------
 
 def monthly_refresh(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Load both newest runs into copies of the raw tables, publish every layer, check, report.
+    """Load both newest runs over the raw tables, publish every layer, check, report.
 
     Returns the published charge variation report. With ``strict`` a failing
     quality rule raises after publishing; otherwise the rule results are in
@@ -522,6 +516,24 @@ def monthly_refresh(spark: SparkSession, tables_dir: str, strict: bool = False)
     return result.report
 
 
+def roll_back_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the warehouse, run the monthly refresh over it, and undo the refresh.
+
+    Returns the report's rows as they were after the refresh (``version``
+    ``refreshed``) and as stored after the undoing (``rolled_back``).
+    """
+    paths = raw_warehouse(spark, tables_dir, "roll-back")
+    root = paths["inpatient"].rsplit("/", 1)[0] + "/marts"
+    refresh_warehouse(spark, paths, root)
+    before = snapshot(spark, paths, root)
+    refreshed = _monthly_refresh(_pages(spark, tables_dir), _manifests(spark, tables_dir), paths, root, paths["work"],
+                                 strict=False).report
+    restore(spark, before)
+    versions = {"refreshed": refreshed, "rolled_back": open_warehouse(spark, root).report}
+    first, second = (report.select(F.lit(name).alias("version"), "*") for name, report in versions.items())
+    return first.unionByName(second)
+
+
 # --- Models ------------------------------------------------------------------------------------
 
 def hospital_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ the persistent upserted fact, and unmatched or linked hospitals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargewise.functions.exact import mean_rounded, round_div
@@ -15,6 +18,8 @@ from chargewise.plans.marts import FACT_COLUMNS, Warehouse, fact_procedure_charg
 from chargewise.plans.sqltext import mean_money, round_div as sql_round_div, with_warehouse
 from chargewise.plans.staging import (HOSPITAL_ATTRIBUTE_COLUMNS, INPATIENT_SOURCE_COLUMNS, stg_inpatient_charges,
                                       typed_hospital_info)
+from chargewise.session import shared_root
+from chargewise.sources import store
 
 CHARGE = "avg_submitted_charge"
 
@@ -245,6 +250,37 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame, key: str) -> Da
     return kept.unionByName(updates)
 
 
+FACT_BUCKETS = 64
+
+
+def merge_into_fact(path: str, updates: DataFrame, buckets: int = FACT_BUCKETS) -> list[int]:
+    """Upsert fact rows into the table at ``path``, which is stored in buckets of ``charge_id``.
+
+    Only buckets with a new or changed row are read in full and written again;
+    returns their numbers. ``buckets`` must stay the same for a table.
+    """
+    spark = updates.sparkSession
+    shared_root(spark)
+    rows = updates.select(*FACT_COLUMNS, F.pmod(F.hash("charge_id"), F.lit(buckets)).alias("bucket")).checkpoint()
+    if store.latest(spark, path) is None:
+        store.commit(rows, path, "bucket", store.stage(rows, path, "bucket"))
+        return list(range(buckets))
+    current = store.read(spark, path)
+    changed = sorted(r["bucket"] for r in rows.join(current, _same_rows(rows, current), "left_anti")
+                     .select("bucket").distinct().collect())
+    if changed:
+        affected = F.col("bucket").isin(changed)
+        merged = upsert_latest(current.where(affected), rows.where(affected), "charge_id")
+        store.commit(merged, path, "bucket", store.stage(merged, path, "bucket"))
+    return changed
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> Column:
+    """Equal charge ids whose other columns agree too, nulls included."""
+    return reduce(and_, [a[c].eqNullSafe(b[c]) for c in FACT_COLUMNS[1:]], (a["charge_id"] == b["charge_id"])
+                  & (a["bucket"] == b["bucket"]))
+
+
 _FACT_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in FACT_COLUMNS[1:])
 
 FACT_UPSERT_MERGE_SQL = with_warehouse(ctes=f"""

@@ -20,14 +20,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.functions.domain import drg_prefix, rating_tier, surrogate_key
 from chargewise.functions.exact import mean_rounded, round_div
+from chargewise.operators.snapshots import run_list
 from chargewise.plans import sqltext
 from chargewise.plans.staging import newest_inpatient, newest_run, stg_hospital_info, stg_inpatient_charges
-from chargewise.sources.store import publish
+from chargewise.sources import store
 
 FACT_COLUMNS = ["charge_id", "provider_ccn", "drg_code", "run_date", "total_discharges", "avg_submitted_charge",
                 "avg_total_payment", "avg_medicare_payment", "est_total_revenue", "charge_to_payment_gap",
@@ -160,20 +161,57 @@ class PublishedWarehouse:
         return fact_with_hospital(self.fact, self.dim_hospital)
 
 
+MART_TABLES = ["dim_hospital", "dim_drg", "fact_procedure_charges", "rpt_charge_variation"]
+STAGED_TABLES = ["stg_inpatient_charges", "stg_hospital_info"]
+
+
+def open_warehouse(spark: SparkSession, root: str) -> PublishedWarehouse:
+    """The staging and mart tables published below ``root``, as they are now."""
+    charges, info, *marts = (store.read(spark, f"{root}/{name}") for name in STAGED_TABLES + MART_TABLES)
+    return PublishedWarehouse(charges.drop(store.RUN_COLUMN), info, *marts)
+
+
 def publish_warehouse(raw_inpatient: DataFrame, raw_hospital_info: DataFrame, root: str) -> PublishedWarehouse:
     """Store staging and marts as tables below ``root``, replacing their previous versions.
 
     Each layer is built from the stored layer before it, so the raw tables are
     read once and later changes to them don't show in the published models.
     """
-    staged = publish(stg_inpatient_charges(raw_inpatient), f"{root}/stg_inpatient_charges")
-    info = publish(stg_hospital_info(raw_hospital_info), f"{root}/stg_hospital_info")
-    newest = newest_run(staged, "run_date")
-    hospitals = publish(dim_hospital(newest, info), f"{root}/dim_hospital")
-    drgs = publish(dim_drg(newest), f"{root}/dim_drg")
-    fact = publish(fact_procedure_charges(newest), f"{root}/fact_procedure_charges")
-    report = publish(rpt_charge_variation(fact, hospitals, drgs), f"{root}/rpt_charge_variation")
-    return PublishedWarehouse(staged, info, hospitals, drgs, fact, report)
+    staged = store.replace_table(stg_inpatient_charges(raw_inpatient), f"{root}/stg_inpatient_charges")
+    return _publish_marts(newest_run(staged, "run_date"), raw_hospital_info, root)
+
+
+def refresh_warehouse(spark: SparkSession, raw_paths: dict[str, str], root: str) -> PublishedWarehouse:
+    """As :func:`publish_warehouse`, for raw tables stored by run: only runs that changed are staged again."""
+    stage_changed_runs(spark, raw_paths["inpatient"], f"{root}/stg_inpatient_charges")
+    newest = newest_run(store.read(spark, f"{root}/stg_inpatient_charges"), store.RUN_COLUMN).drop(store.RUN_COLUMN)
+    return _publish_marts(newest, store.read(spark, raw_paths["hospital_info"]), root)
+
+
+def stage_changed_runs(spark: SparkSession, raw_path: str, staged_path: str) -> list[str]:
+    """Bring the staged charges up to date with the raw table at ``raw_path``; returns the runs written."""
+    raw, staged = store.latest(spark, raw_path), store.latest(spark, staged_path)
+    table = store.read(spark, raw_path)
+    origins = {run: raw.parts.get(run) or raw.base for run in run_list(table, store.RUN_COLUMN)}
+    known = staged.origins if staged else {}
+    changed = [run for run, origin in origins.items() if known.get(run) != origin]
+    gone = {run: "" for run in known if run not in origins and known[run]}
+    if changed or gone or staged is None:
+        of_runs = table.where(F.col(store.RUN_COLUMN).isin(changed))
+        rows = stg_inpatient_charges(of_runs, keep=[store.RUN_COLUMN])
+        store.commit(rows, staged_path, store.RUN_COLUMN, store.stage(rows, staged_path, store.RUN_COLUMN), gone,
+                     {run: origins[run] for run in changed} | gone)
+    return changed
+
+
+def _publish_marts(newest: DataFrame, raw_hospital_info: DataFrame, root: str) -> PublishedWarehouse:
+    """Build the marts of the newest staged run, each from the stored tables before it."""
+    info = store.replace_table(stg_hospital_info(raw_hospital_info), f"{root}/stg_hospital_info")
+    hospitals = store.replace_table(dim_hospital(newest, info), f"{root}/dim_hospital")
+    drgs = store.replace_table(dim_drg(newest), f"{root}/dim_drg")
+    fact = store.replace_table(fact_procedure_charges(newest), f"{root}/fact_procedure_charges")
+    store.replace_table(rpt_charge_variation(fact, hospitals, drgs), f"{root}/rpt_charge_variation")
+    return open_warehouse(newest.sparkSession, root)
 
 
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:

@@ -3,8 +3,9 @@
 1. Load the newest finished run of both sources into their raw tables; if
    either fails to reconcile the job stops before any mart changes.
 2. Publish staging, the two dimensions, the fact and the charge variation
-   report as tables (each replaces its previous version). Every layer is built
-   from the stored one before it, so nothing is computed twice.
+   report as tables. Staged charges are stored by run, and only runs that
+   changed are staged again. Every layer is built from the stored one before
+   it, and readers see each table's old rows until its new ones are complete.
 3. Evaluate the declared quality rules over the published layers and write
    their results table.
 4. Register every published table as a temporary view under its model name,
@@ -12,20 +13,20 @@
 5. Fail when any rule fails; the marts stay published so analysts can
    inspect what the rules found.
 
-A rerun over the same landed runs produces the same tables.
+A rerun over the same landed runs produces the same tables. A refresh that
+proves bad can be undone: :func:`snapshot` before it, :func:`restore` after it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chargewise.operators import checks
-from chargewise.plans.marts import publish_warehouse
+from chargewise.plans.marts import MART_TABLES, STAGED_TABLES, refresh_warehouse
 from chargewise.plans.quality import WAREHOUSE_RULES
-from chargewise.sources import loads
-from chargewise.sources.store import publish
+from chargewise.sources import loads, store
 
 
 class QualityFailure(RuntimeError):
@@ -53,7 +54,7 @@ def monthly_refresh(pages: DataFrame, manifests: DataFrame, raw_paths: dict[str,
 
     raw_inpatient = loads.read_raw_table(spark, raw_paths["inpatient"])
     raw_info = loads.read_raw_table(spark, raw_paths["hospital_info"])
-    wh = publish_warehouse(raw_inpatient, raw_info, mart_root)
+    wh = refresh_warehouse(spark, raw_paths, mart_root)
 
     models = {
         "raw_inpatient_charges": raw_inpatient,
@@ -63,7 +64,7 @@ def monthly_refresh(pages: DataFrame, manifests: DataFrame, raw_paths: dict[str,
         "dim_hospital": wh.dim_hospital,
         "fact_procedure_charges": wh.fact,
     }
-    quality = publish(checks.evaluate(models, WAREHOUSE_RULES), f"{mart_root}/quality_results")
+    quality = store.replace_table(checks.evaluate(models, WAREHOUSE_RULES), f"{mart_root}/quality_results")
     for name, df in {"stg_inpatient_charges": wh.stg_inpatient_charges, "stg_hospital_info": wh.hospital_info,
                      "dim_hospital": wh.dim_hospital, "dim_drg": wh.dim_drg, "fact_procedure_charges": wh.fact,
                      "rpt_charge_variation": wh.report, "quality_results": quality}.items():
@@ -72,3 +73,15 @@ def monthly_refresh(pages: DataFrame, manifests: DataFrame, raw_paths: dict[str,
     if failed and strict:
         raise QualityFailure(failed)
     return RefreshResult(wh.report, quality, failed, results)
+
+
+def snapshot(spark: SparkSession, raw_paths: dict[str, str], mart_root: str) -> dict[str, int]:
+    """The current version of both raw tables, staging and all marts, by path."""
+    paths = [raw_paths["inpatient"], raw_paths["hospital_info"], *(f"{mart_root}/{t}" for t in STAGED_TABLES + MART_TABLES)]
+    return {path: store.latest(spark, path).number for path in paths}
+
+
+def restore(spark: SparkSession, versions: dict[str, int]) -> None:
+    """Return every table of a :func:`snapshot` to its version then; doing so again changes nothing."""
+    for path, number in versions.items():
+        store.roll_back(spark, path, number)

@@ -10,6 +10,8 @@ building the plan takes a single call into the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +75,13 @@ NOT_AVAILABLE = "Not Available"
 HOSPITAL_ATTRIBUTE_COLUMNS = [name for _, name in HOSPITAL_TEXT_COLUMNS[1:]] + ["overall_rating", "rating_footnote"]
 
 
-def stg_inpatient_charges(raw_inpatient: DataFrame) -> DataFrame:
-    """Every raw inpatient row, renamed and typed; no filter and no dedup."""
+def stg_inpatient_charges(raw_inpatient: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw inpatient row, renamed and typed, with the raw columns in ``keep``; no filter and no dedup."""
     cols = [f"`{raw}` AS {name}" for raw, name in INPATIENT_TEXT_COLUMNS]
     cols.append("CAST(tot_dschrgs AS INT) AS total_discharges")
     cols += [f"CAST(`{raw}` AS {MONEY}) AS {name}" for raw, name in INPATIENT_MONEY_COLUMNS]
     cols.append("to_date(_run_date, 'yyyy-MM-dd') AS run_date")
-    return raw_inpatient.selectExpr(*cols)
+    return raw_inpatient.selectExpr(*cols, *keep)
 
 
 def newest_run(raw: DataFrame, run_col: str = "_run_date") -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chargewise import jobs, tables
 from chargewise.plans import history
-from chargewise.plans.marts import FACT_COLUMNS, Warehouse
+from chargewise.plans.marts import Warehouse, open_warehouse, stage_changed_runs
 from chargewise.plans.refresh import QualityFailure, monthly_refresh
-from chargewise.sources import loads
-from chargewise.sources.store import publish
+from chargewise.plans.staging import stg_inpatient_charges
+from chargewise.sources import loads, store
 from chargewise.operators.snapshots import run_list
 
 
@@ -18,17 +18,45 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_reapplying_a_run_changes_nothing(spark, medium_dir, tmp_path):
+def test_merging_writes_changed_buckets_only(spark, medium_dir, tmp_path):
     raw = tables.read_table(spark, medium_dir, tables.RAW_INPATIENT)
-    current = None
-    runs = run_list(raw, "_run_date")
-    for i, run in enumerate(runs):
-        merged = history.upsert_latest(current, history.fact_rows_of_run(raw, run), "charge_id")
-        current = publish(merged.select(*FACT_COLUMNS), str(tmp_path / f"v{i}"))
-    again = publish(history.upsert_latest(current, history.fact_rows_of_run(raw, runs[-1]), "charge_id")
-                    .select(*FACT_COLUMNS), str(tmp_path / "again"))
-    assert same_rows(current, again)
-    assert current.count() == current.select("charge_id").distinct().count()
+    path, runs = str(tmp_path / "fact"), run_list(raw, "_run_date")
+    for run in runs:
+        history.merge_into_fact(path, history.fact_rows_of_run(raw, run))
+    merged, version = store.read(spark, path), store.latest(spark, path)
+    assert merged.count() == merged.select("charge_id").distinct().count()
+    newest = history.fact_rows_of_run(raw, runs[-1])
+    assert history.merge_into_fact(path, newest) == [] and store.latest(spark, path) == version
+    one = newest.limit(1).withColumn("total_discharges", F.lit(-1))
+    [bucket] = history.merge_into_fact(path, one)
+    parts = store.latest(spark, path).parts
+    assert {part for part in parts if parts[part] != version.parts[part]} == {str(bucket)}
+    after = store.read(spark, path)
+    assert after.count() == merged.count() and after.where("total_discharges = -1").count() == 1
+
+
+def test_only_changed_runs_are_staged_again(spark, medium_dir):
+    paths = jobs.raw_warehouse(spark, medium_dir, "staging-test")
+    raw, staged = paths["inpatient"], paths["work"] + "/staged"
+    runs = run_list(loads.read_raw_table(spark, raw), "_run_date")
+    assert stage_changed_runs(spark, raw, staged) == runs
+    rows = loads.read_raw_table(spark, raw).where(F.col("_run_date") == runs[0]).limit(3)
+    store.write_raw(rows, raw)
+    store.write_raw(rows.withColumn("_run_date", F.lit("2031-01-01")), raw)
+    assert stage_changed_runs(spark, raw, staged) == [runs[0], "2031-01-01"]
+    assert stage_changed_runs(spark, raw, staged) == []
+    assert same_rows(store.read(spark, staged).drop("_run_date"), stg_inpatient_charges(loads.read_raw_table(spark, raw)))
+    store.roll_back(spark, raw, 1)
+    assert stage_changed_runs(spark, raw, staged) == [runs[0]]
+    assert same_rows(store.read(spark, staged).drop("_run_date"), stg_inpatient_charges(loads.read_raw_table(spark, raw)))
+
+
+def test_an_undone_refresh_leaves_every_table_as_it_was(spark, medium_dir):
+    found = jobs.roll_back_refresh(spark, medium_dir)
+    reports = {v: found.where(F.col("version") == v).drop("version") for v in ("refreshed", "rolled_back")}
+    assert same_rows(reports["rolled_back"], jobs.warehouse(spark, medium_dir).report)
+    assert same_rows(reports["refreshed"], jobs.monthly_refresh(spark, medium_dir))
+    assert not same_rows(reports["refreshed"], reports["rolled_back"])
 
 
 def test_monthly_refresh_publishes_then_fails_on_broken_rules(spark, medium_dir, tmp_path):
@@ -38,11 +66,11 @@ def test_monthly_refresh_publishes_then_fails_on_broken_rules(spark, medium_dir,
     marts_root = str(tmp_path / "marts")
     with pytest.raises(QualityFailure):
         monthly_refresh(pages, manifests, paths, marts_root, str(tmp_path / "work"), strict=True)
-    published = spark.read.parquet(f"{marts_root}/rpt_charge_variation")
+    published = open_warehouse(spark, marts_root).report
     expected = Warehouse(loads.read_raw_table(spark, paths["inpatient"]),
                          loads.read_raw_table(spark, paths["hospital_info"])).report
     assert same_rows(published, expected)
-    results = spark.read.parquet(f"{marts_root}/quality_results")
+    results = store.read(spark, f"{marts_root}/quality_results")
     assert results.count() == 21 and results.where(~F.col("passed")).count() > 0
     assert spark.table("quality_results").count() == 21
     assert same_rows(spark.table("rpt_charge_variation"), published)
