@@ -159,15 +159,20 @@ def test_archived_pages_are_found_by_their_address(spark):
     assert warc.archive_pages(pages.limit(0)).count() == 0
 
 
-def test_longest_rule_decides_and_others_are_learnt(spark):
-    pages = spark.createDataFrame([(p, u) for p, u, _ in PAGES], "page_id long, url string")
-    found = {r.page_id: r for r in url_filter.judge_urls(pages, jobs.URL_RULES).collect()}
+def test_longest_rule_decides_and_others_are_learnt_from_page_texts(spark):
+    schema = "page_id long, url string, html string"
+    found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(PAGES, schema), jobs.URL_RULES).collect()}
     assert [found[i].rule for i in range(1, 7)] == ["example.com/en/", "net/es/", None, None, "www.example.com/en/", "com/"]
-    made = [(i, f"http://h{i % 7}.{'shop' if i % 2 else 'news'}.{'com' if i < 300 else 'org'}/{'9' * 8 if i % 2 else 'story'}")
-            for i in range(400)]
-    rules = {"shop.com/": "block", "news.com/": "allow"}
-    judged = url_filter.judge_urls(spark.createDataFrame(made, "page_id long, url string"), rules).where("rule IS NULL")
-    assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in judged.collect())
+    assert [found[i].verdict for i in range(1, 7)] == ["block", "block", "allow", "allow", "allow", "allow"]
+    # Made-up pages: those of shops hold a single line, repeated; rules say nothing about them.
+    story = " ".join(f"word{i}" for i in range(50))
+    made = [(i, f"http://h{i % 7}.{'shop' if i % 3 == 0 else 'news'}.org/{'9' * 8 if i % 3 == 0 else 'story'}/{i}",
+             f"<script>x</script><p>{'buy <b>now</b> ' * 20 if i % 3 == 0 else story}</p>") for i in range(900)]
+    judged = url_filter.judge_urls(spark.createDataFrame(made, schema), jobs.URL_RULES).collect()
+    held_out = [r for r in judged if r.held_out]
+    assert all(r.bad_page == (r.page_id % 3 == 0) for r in judged) and len(held_out) > 100
+    assert sum((r.verdict == "block") != r.bad_page for r in held_out) < 0.05 * len(held_out)
+    assert url_filter.judge_urls(spark.createDataFrame([], schema), jobs.URL_RULES).count() == 0
 
 
 def test_pipeline_keeps_clean_documents(spark):
