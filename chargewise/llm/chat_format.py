@@ -110,6 +110,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) and store the result.
 
+    Turns without a ``conv_id`` belong to no conversation and are left out.
     Returns ``(conv_id, first_turn, piece, formatted, loss)``.
     """
     prepare(turns.sparkSession)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargewise.session import apply_required_conf, fresh_dir, ship_package
 
@@ -34,15 +33,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# So many ids take some tens of megabytes on every executor.
-BROADCAST_IDS = 2_000_000
-
-
 def by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Join large ``rows`` with a stored list of ``doc_id`` (a ``left_semi`` or ``left_anti`` join).
 
-    The list is counted first: a short one goes to the rows, which then need not
-    be shuffled; a longer one is joined by shuffling both.
+    Spark knows a stored list's size: it sends a short one to the rows, which
+    then need not be shuffled, and shuffles both sides for a longer one.
     """
-    few = ids.count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if few else ids, "doc_id", how)
+    return rows.join(ids, "doc_id", how)
