@@ -1,9 +1,7 @@
-"""Strict text-to-type conversions used by staging.
+"""Text-to-type conversions that turn malformed text into null.
 
-Raw tables hold every value as text. Staging converts with ANSI casts, so a
-malformed number or an overflow fails the whole job instead of turning into a
-silent null; blanks around a number are accepted. Dates use an explicit
-``yyyy-MM-dd`` pattern because a plain cast would read ``2026`` as a date.
+Staging itself converts strictly: its ANSI casts fail the job on a malformed
+value. These are for checks that list such values instead.
 """
 
 from __future__ import annotations
@@ -18,32 +16,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_int(c: Column | str) -> Column:
-    """Text to integer; ``'11.0'``, ``''`` and ``'1,000'`` raise (session must be ANSI)."""
-    return _col(c).cast("int")
-
-
-def to_money(c: Column | str) -> Column:
-    """Text to exact cents, rounding half away from zero from the full text."""
-    return _col(c).cast(MONEY)
-
-
-def to_run_date(c: Column | str) -> Column:
-    """``YYYY-MM-DD`` text to a date."""
-    return F.to_date(_col(c), "yyyy-MM-dd")
-
-
-def null_if_equal(c: Column | str, sentinel: str) -> Column:
-    """Exactly ``sentinel`` becomes null; anything else is kept unchanged."""
-    c = _col(c)
-    return F.when(c == F.lit(sentinel), F.lit(None).cast("string")).otherwise(c)
-
-
 def try_money(c: Column | str) -> Column:
-    """Like :func:`to_money` but null where the text is not a valid amount."""
+    """Exact cents, rounded half away from zero; null where the text is not a valid amount."""
     return _col(c).try_cast(MONEY)
 
 
 def try_int(c: Column | str) -> Column:
-    """Like :func:`to_int` but null where the text is not a valid integer."""
+    """An integer; null where the text is not a valid one."""
     return _col(c).try_cast("int")

@@ -1,8 +1,8 @@
 """One function per named query, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds the input tables as ``<name>.parquet``: the two raw
-tables (``raw_inpatient_charges``, ``raw_hospital_info``), the landed pages
-(``landed_pages``) and the fetch manifests (``landing_manifests``). Every
+tables (``raw_inpatient_charges``, ``raw_hospital_info``), the patient survey
+(``raw_patient_survey``), the landed pages (``landed_pages``) and the fetch manifests (``landing_manifests``). Every
 function reads the tables it needs and returns a lazy DataFrame; jobs that
 write (loads, backups, refreshes, streams) write below the session's shared
 checkpoint folder and return what they wrote, read back.
@@ -19,7 +19,7 @@ from chargewise import tables
 from chargewise.files import is_folder
 from chargewise.operators import checks
 from chargewise.operators.snapshots import run_list
-from chargewise.plans import analyses, comparisons, history, models, profiling, quality
+from chargewise.plans import analyses, comparisons, history, markets, models, profiling, quality
 from chargewise.plans.marts import FACT_COLUMNS, Warehouse, open_warehouse, publish_warehouse, refresh_warehouse
 from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly_refresh, restore, snapshot
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
@@ -202,6 +202,19 @@ def charge_inflation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.charge_inflation_index(_raw_inpatient(spark, tables_dir))
 
 
+def charge_variation_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.charge_variation_drivers(warehouse(spark, tables_dir))
+
+
+def competition_effect_on_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.competition_effect_on_charges(warehouse(spark, tables_dir))
+
+
+def best_value_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    survey = tables.read_table(spark, tables_dir, tables.RAW_PATIENT_SURVEY)
+    return markets.best_value_hospitals(warehouse(spark, tables_dir), survey)
+
+
 # --- Raw profiles ------------------------------------------------------------------------------
 
 def raw_inpatient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,7 +562,8 @@ def hospital_peer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_star_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.predict_star_rating(warehouse(spark, tables_dir))
+    survey = tables.read_table(spark, tables_dir, tables.RAW_PATIENT_SURVEY)
+    return models.predict_star_rating(warehouse(spark, tables_dir), markets.patient_ratings(survey))
 
 
 def charge_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -210,9 +210,8 @@ def hospital_peer_clusters(wh: Warehouse, k: int = 5, seed: int = 7) -> DataFram
     return out.select("provider_ccn", F.col("cluster").cast("int"), *PROFILE_FEATURES)
 
 
-def star_rating_data(wh: Warehouse) -> DataFrame:
-    """Hospital pricing profiles with the quality source's rating (null when unrated)."""
-    ratings = wh.dim_hospital.groupBy("provider_ccn").agg(F.max("overall_rating").alias("overall_rating"))
+def star_rating_data(wh: Warehouse, ratings: DataFrame) -> DataFrame:
+    """Hospital pricing profiles with the patients' ``patient_rating`` (null when unrated)."""
     return hospital_profiles(wh).join(ratings, "provider_ccn", "left")
 
 
@@ -221,25 +220,25 @@ def fit_star_rating(rated: DataFrame, seed: int = 7):
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                     numTrees=50, maxDepth=5, seed=seed)
-    train = rated.where(F.col("overall_rating").isNotNull()).withColumn(
-        "_label", F.col("overall_rating").cast("double"))
+    train = rated.where(F.col("patient_rating").isNotNull()).withColumn(
+        "_label", F.col("patient_rating").cast("double"))
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 
 def score_star_rating(model, hospitals: DataFrame) -> DataFrame:
     scored = model.transform(hospitals)
-    return scored.select("provider_ccn", F.col("overall_rating").alias("actual_rating"),
+    return scored.select("provider_ccn", F.col("patient_rating").alias("actual_rating"),
                          F.col("_pred").cast("int").alias("predicted_rating"),
-                         F.col("overall_rating").isNotNull().alias("rated"))
+                         F.col("patient_rating").isNotNull().alias("rated"))
 
 
-def predict_star_rating(wh: Warehouse, seed: int = 7) -> DataFrame:
-    """Star rating predicted from a hospital's pricing profile.
+def predict_star_rating(wh: Warehouse, ratings: DataFrame, seed: int = 7) -> DataFrame:
+    """Patients' star rating predicted from a hospital's pricing profile.
 
-    The model is trained on hospitals the quality source rates and scores
-    every hospital with charges; ``rated`` tells which had a rating.
+    The model is trained on the hospitals in ``ratings`` (``provider_ccn``,
+    ``patient_rating``) and scores every hospital with charges; ``rated`` tells which had a rating.
     """
-    data = star_rating_data(wh)
+    data = star_rating_data(wh, ratings)
     return score_star_rating(fit_star_rating(data, seed), data)
 
 

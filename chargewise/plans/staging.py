@@ -3,9 +3,9 @@
 Staging is the only place where types change. Identifiers, ZIP, FIPS and RUCA
 codes stay text (``"003"`` keeps its zeros); discharges become integers,
 amounts exact cents, run dates dates. Casts are strict, so a malformed value
-fails the job that reads it. The conversions are those of
-:mod:`chargewise.functions.casting`, written as one SQL projection so that
-building the plan takes a single call into the JVM.
+fails the job that reads it: blanks around a number are accepted, thousands
+separators are not, and dates must read ``yyyy-MM-dd``. The conversions are one
+SQL projection, so building the plan takes a single call into the JVM.
 """
 
 from __future__ import annotations

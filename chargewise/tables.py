@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_INPATIENT = "raw_inpatient_charges"
 RAW_HOSPITAL_INFO = "raw_hospital_info"
+RAW_PATIENT_SURVEY = "raw_patient_survey"
 LANDED_PAGES = "landed_pages"
 LANDING_MANIFESTS = "landing_manifests"
 

@@ -10,7 +10,7 @@ import duckdb
 
 from chargewise import tables
 
-VIEWS = [tables.RAW_INPATIENT, tables.RAW_HOSPITAL_INFO, tables.LANDED_PAGES, tables.LANDING_MANIFESTS]
+VIEWS = [tables.RAW_INPATIENT, tables.RAW_HOSPITAL_INFO, tables.RAW_PATIENT_SURVEY, tables.LANDED_PAGES, tables.LANDING_MANIFESTS]
 
 
 def duck_rows(tables_dir: str, sql: str):

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chargewise.functions import casting, domain, exact
+from chargewise.functions import domain, exact
+from chargewise.plans.staging import INPATIENT_SOURCE_COLUMNS, stg_inpatient_charges
 
 
 def test_mean_is_rounded_once(spark):
@@ -36,30 +37,28 @@ def test_weighted_mean_skips_rows_missing_either_side(spark):
     assert got == Decimal("17.50")
 
 
-def test_money_cast_rounds_half_away_from_zero(spark):
-    df = spark.createDataFrame([("1.005",), ("-1.005",), ("738478.63636",), (" 12 ",), (None,)], "s string")
-    got = [r[0] for r in df.select(casting.to_money("s")).collect()]
-    assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("738478.64"), Decimal("12.00"), None]
+def staged(spark, **values):
+    """One raw inpatient record with the given texts, staged."""
+    row = {**dict.fromkeys(INPATIENT_SOURCE_COLUMNS), "_run_date": "2026-01-01", **values}
+    raw = spark.createDataFrame([tuple(row.values())], ", ".join(f"{name} string" for name in row))
+    return stg_inpatient_charges(raw).first()
 
 
-@pytest.mark.parametrize("text,kind", [("", "money"), ("1,000", "money"), ("9999999999.995", "money"),
-                                       ("NaN", "money"), ("11.0", "int"), ("2026", "date")])
-def test_malformed_text_fails_the_job(spark, text, kind):
-    df = spark.createDataFrame([(text,)], "s string")
-    conv = {"money": casting.to_money, "int": casting.to_int, "date": casting.to_run_date}[kind]
-    with pytest.raises(Exception):
-        df.select(conv("s")).collect()
+@pytest.mark.parametrize("text,cents", [("1.005", "1.01"), ("-1.005", "-1.01"), ("20417.90499", "20417.90"), (" 12 ", "12.00")])
+def test_staged_amounts_round_half_away_from_zero(spark, text, cents):
+    assert staged(spark, avg_submtd_cvrd_chrg=text).avg_submitted_charge == Decimal(cents)
 
 
-def test_integer_cast_accepts_outer_blanks(spark):
-    df = spark.createDataFrame([(" 11 ",)], "s string")
-    assert df.select(casting.to_int("s")).first()[0] == 11
+@pytest.mark.parametrize("column,text", [("avg_submtd_cvrd_chrg", ""), ("avg_tot_pymt_amt", "1,000"),
+                                         ("avg_mdcr_pymt_amt", "9999999999.995"), ("avg_submtd_cvrd_chrg", "NaN"),
+                                         ("tot_dschrgs", "11.0"), ("_run_date", "2026")])
+def test_malformed_text_fails_staging(spark, column, text):
+    with pytest.raises(Exception):
+        staged(spark, **{column: text})
 
 
-def test_null_sentinel_only_exact_text(spark):
-    df = spark.createDataFrame([("Not Available",), ("not available",), ("3",)], "s string")
-    got = [r[0] for r in df.select(casting.null_if_equal("s", "Not Available")).collect()]
-    assert got == [None, "not available", "3"]
+def test_staged_integers_accept_outer_blanks(spark):
+    assert staged(spark, tot_dschrgs=" 11 ").total_discharges == 11
 
 
 @pytest.mark.parametrize("rating,tier", [(5, "High"), (4, "High"), (3, "Average"), (2, "Low"), (0, "Low"),

@@ -64,22 +64,16 @@ def test_invalid_page_of_finished_run_fails(spark):
         landing.unwrap_page_payloads(pages, manifests).collect()
 
 
-def test_two_pages_merge_with_lowercase_names_zeros_and_lineage(spark):
-    pages = pages_df(spark, [
-        ("raw/inpatient/2026-01-01/page_0000.json", "inpatient", "2026-01-01", 0,
-         '[{"DRG_Cd": "003", "Tot_Dschrgs": "11"}]'),
-        ("raw/inpatient/2026-01-01/page_0001.json", "inpatient", "2026-01-01", 1,
-         '[{"DRG_CD": "004", "TOT_DSCHRGS": "5", "Avg_Submtd_Cvrd_Chrg": "738478.63636"}]'),
-    ])
-    df = landing.scan_run(pages, "inpatient", "2026-01-01", "2026-01-02T00:00:00+00:00")
-    assert df.columns == ["drg_cd", "tot_dschrgs", "avg_submtd_cvrd_chrg", "_source_file", "_run_date", "_loaded_at"]
-    rows = df.orderBy("drg_cd").collect()
-    assert [r["drg_cd"] for r in rows] == ["003", "004"]
-    assert [r["_source_file"] for r in rows] == ["page_0000.json", "page_0001.json"]
-    assert {r["_run_date"] for r in rows} == {"2026-01-01"}
-    assert rows[0]["avg_submtd_cvrd_chrg"] is None
-    assert rows[1]["avg_submtd_cvrd_chrg"] == "738478.63636"
-    assert len({r["_loaded_at"] for r in rows}) == 1
+def test_a_run_is_read_by_column_name_whatever_the_spelling(spark):
+    run = "2027-03-01"
+    bodies = ['[{"Ward": "07", "Beds": "40"}, {"Ward": "12", "Beds": null}]', "[]", '[{"BEDS": "9", "Wing": "east", "WARD": "007"}]']
+    pages = pages_df(spark, [(f"raw/inpatient/{run}/page_{no:04d}.json", "inpatient", run, no, body)
+                             for no, body in enumerate(bodies)])
+    table = landing.scan_run(pages, "inpatient", run, "2027-03-02T08:00:00+00:00")
+    assert table.columns == ["ward", "beds", "wing", "_source_file", "_run_date", "_loaded_at"]
+    assert {tuple(row) for row in table.drop("_run_date", "_loaded_at").collect()} == {
+        ("07", "40", None, "page_0000.json"), ("12", None, None, "page_0000.json"), ("007", "9", "east", "page_0002.json")}
+    assert table.select("_run_date", "_loaded_at").distinct().count() == 1
 
 
 def test_scan_of_run_without_pages_fails(spark):

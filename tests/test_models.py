@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chargewise import jobs
+from chargewise import jobs, tables
 from chargewise.plans import models
+from chargewise.plans.markets import patient_ratings
 
 
 def test_price_index_matches_least_squares(spark, medium_dir):
@@ -76,13 +77,22 @@ def test_star_rating_model_learns_a_pricing_signal_on_held_out_hospitals(spark):
         rows.append((f"h{i:04d}", level, float(rng.normal()), float(rng.normal()), float(rng.normal()),
                      float(rng.uniform(10, 40)), rating))
     data = spark.createDataFrame(rows, "provider_ccn string, " + ", ".join(f"{c} double" for c in
-                                 models.PROFILE_FEATURES) + ", overall_rating int")
+                                 models.PROFILE_FEATURES) + ", patient_rating int")
     train, test = data.randomSplit([0.7, 0.3], seed=3)
     scored = models.score_star_rating(models.fit_star_rating(train), test)
     accuracy = scored.where("actual_rating = predicted_rating").count() / scored.count()
     assert accuracy > 0.8
 
 
+def test_star_ratings_of_held_out_hospitals_are_predicted_better_than_by_the_commonest(spark, medium_dir):
+    survey = tables.read_table(spark, medium_dir, tables.RAW_PATIENT_SURVEY)
+    data = models.star_rating_data(jobs.warehouse(spark, medium_dir), patient_ratings(survey)).dropna()
+    train, test = data.where("abs(hash(provider_ccn)) % 3 > 0"), data.where("abs(hash(provider_ccn)) % 3 = 0")
+    scored = models.score_star_rating(models.fit_star_rating(train), test).cache()
+    commonest = scored.groupBy("actual_rating").count().agg(F.max("count")).first()[0]
+    assert scored.where("actual_rating = predicted_rating").count() > 1.2 * commonest
+
+
 def test_star_rating_scores_every_hospital_with_charges(spark, medium_dir):
     scored = jobs.predict_star_rating(spark, medium_dir)
     profiles = models.hospital_profiles(jobs.warehouse(spark, medium_dir))

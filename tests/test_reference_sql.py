@@ -11,13 +11,16 @@ import os
 import pytest
 
 from chargewise import jobs
-from chargewise.plans import analyses, comparisons, history, marts, profiling, quality
+from chargewise.plans import analyses, comparisons, history, markets, marts, profiling, quality
 from chargewise.sources import landing
 from chargewise.streaming import charges
 from tests.compare import assert_same
 from tests.conftest import data_root
 
 CASES = {
+    "charge_variation_drivers": markets.CHARGE_VARIATION_DRIVERS_SQL,
+    "competition_effect_on_charges": markets.COMPETITION_EFFECT_ON_CHARGES_SQL,
+    "best_value_hospitals": markets.BEST_VALUE_HOSPITALS_SQL,
     "landed_run_manifest": landing.LANDED_RUN_MANIFEST_SQL,
     "select_latest_runs": landing.SELECT_LATEST_RUNS_SQL,
     "reconcile_run_counts": landing.RECONCILE_RUN_COUNTS_SQL,
