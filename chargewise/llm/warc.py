@@ -39,6 +39,8 @@ from chargewise.llm import urls
 from chargewise.llm.store import prepare
 from chargewise.session import fresh_dir
 
+# Archived bytes that one task reads back.
+TASK_BYTES = 8 << 20
 BLOCK_CAPTURES = 500
 OPEN_FILES = 64
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -219,7 +221,10 @@ def read_captures(pages: DataFrame, folder: str) -> DataFrame:
     prepare(spark)
     # One short row per index file, whose number is that of the writing tasks.
     files = sorted((r["first_key"], r["index_file"]) for r in spark.read.parquet(f"{folder}/index_files").collect())
-    wanted = pages.select(capture_key().alias("key"), "page_id").repartitionByRange("key").sortWithinPartitions("key")
+    # Addresses are short, but each one fetches a page: the archives' size decides how many tasks share the work.
+    archived = spark.read.parquet(f"{folder}/captures").agg(F.sum("size")).first()[0] or 0
+    wanted = pages.select(capture_key().alias("key"), "page_id").repartitionByRange(
+        archived // TASK_BYTES + 1, "key").sortWithinPartitions("key")
     return wanted.mapInArrow(_look_up(qualified(spark, folder), files), "page_id long, payload_bytes long, "
                              "payload_digest string, record_type string, refers_to long")
 
