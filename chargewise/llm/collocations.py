@@ -41,7 +41,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 SHARES = 32
 
 # Windows that a task counts at once.
-HELD_WINDOWS = 1_000_000
+HELD_WINDOWS = 500_000
 
 _SCHEMA = pa.schema([("lang", pa.string()), ("words", pa.string()), ("n", pa.int64())])
 
