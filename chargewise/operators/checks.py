@@ -63,14 +63,28 @@ def violation(rule: Rule) -> Column:
     raise ValueError(f"{rule.rule} is not a row-level rule")
 
 
-def _row_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def row_rules(rules: Sequence[Rule], model: str) -> list[Rule]:
+    """The rules of ``model`` that judge each row by itself."""
+    return [r for r in rules if r.model == model and r.rule in (NOT_NULL, EXPRESSION)]
+
+
+def row_failures(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """Failing rows per row rule, also per group of ``by``; such counts add up over groups."""
     aggs = [F.count_if(violation(r)).alias(f"_r{i}") for i, r in enumerate(rules)]
-    counts = df.agg(*aggs)
+    counts = df.groupBy(*by).agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"),
                  F.lit(r.rule).alias("rule"), F.col(f"_r{i}").alias("failures"))
         for i, r in enumerate(rules)]))
-    return counts.select(stacked.alias("_x")).select("_x.*")
+    return counts.select(*by, stacked.alias("_x")).select(*by, "_x.*")
+
+
+def _add_up(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Total failures per rule from stored counts; a rule without any has none."""
+    keys = "model string, column_name string, rule string, failures bigint"
+    none = counts.sparkSession.createDataFrame([(r.model, r.column, r.rule, 0) for r in rules], keys)
+    return (counts.select(*none.columns).unionByName(none).groupBy("model", "column_name", "rule")
+            .agg(F.sum("failures").alias("failures")))
 
 
 def _group_rule(df: DataFrame, r: Rule) -> DataFrame:
@@ -89,15 +103,20 @@ def _group_rule(df: DataFrame, r: Rule) -> DataFrame:
         "failures")
 
 
-def evaluate(models: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Evaluate ``rules`` over ``models``; one row per rule, in rule order."""
+def evaluate(models: dict[str, DataFrame], rules: Sequence[Rule],
+             counted: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Evaluate ``rules`` over ``models``; one row per rule, in rule order.
+
+    ``counted`` holds stored :func:`row_failures` of models with row rules
+    only; they are added up and the models' rows are not read.
+    """
     parts = []
     order = {(r.model, r.column, r.rule): i for i, r in enumerate(rules)}
     for model, df in models.items():
-        row_rules = [r for r in rules if r.model == model and r.rule in (NOT_NULL, EXPRESSION)]
-        if row_rules:
-            parts.append(_row_rules(df, row_rules))
+        if of_rows := row_rules(rules, model):
+            parts.append(row_failures(df, of_rows))
         parts += [_group_rule(df, r) for r in rules if r.model == model and r.rule in (UNIQUE, ACCEPTED_VALUES)]
+    parts += [_add_up(counts, row_rules(rules, model)) for model, counts in (counted or {}).items()]
     result = reduce(DataFrame.unionByName, parts)
     rank = F.create_map(*[x for key, i in order.items()
                           for x in (F.lit("|".join(key)), F.lit(i))])

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from chargewise.functions.domain import drg_prefix, rating_tier, surrogate_key
 from chargewise.functions.exact import mean_rounded, round_div
-from chargewise.operators.snapshots import run_list
 from chargewise.plans import sqltext
-from chargewise.plans.staging import newest_inpatient, newest_run, stg_hospital_info, stg_inpatient_charges
+from chargewise.plans.staging import (STG_HOSPITAL_COLUMNS, newest_hospital_rows, newest_inpatient, newest_run,
+                                      stg_hospital_info, stg_inpatient_charges, typed_hospital_info)
 from chargewise.sources import store
 
 FACT_COLUMNS = ["charge_id", "provider_ccn", "drg_code", "run_date", "total_discharges", "avg_submitted_charge",
@@ -163,6 +163,7 @@ class PublishedWarehouse:
 
 MART_TABLES = ["dim_hospital", "dim_drg", "fact_procedure_charges", "rpt_charge_variation"]
 STAGED_TABLES = ["stg_inpatient_charges", "stg_hospital_info"]
+AS_OF = "as_of"
 
 
 def open_warehouse(spark: SparkSession, root: str) -> PublishedWarehouse:
@@ -178,35 +179,62 @@ def publish_warehouse(raw_inpatient: DataFrame, raw_hospital_info: DataFrame, ro
     read once and later changes to them don't show in the published models.
     """
     staged = store.replace_table(stg_inpatient_charges(raw_inpatient), f"{root}/stg_inpatient_charges")
-    return _publish_marts(newest_run(staged, "run_date"), raw_hospital_info, root)
+    return _publish_marts(newest_run(staged, "run_date"), stg_hospital_info(raw_hospital_info), root)
 
 
 def refresh_warehouse(spark: SparkSession, raw_paths: dict[str, str], root: str) -> PublishedWarehouse:
-    """As :func:`publish_warehouse`, for raw tables stored by run: only runs that changed are staged again."""
+    """As :func:`publish_warehouse`, for raw tables stored by run: only runs that changed are read again."""
     stage_changed_runs(spark, raw_paths["inpatient"], f"{root}/stg_inpatient_charges")
     newest = newest_run(store.read(spark, f"{root}/stg_inpatient_charges"), store.RUN_COLUMN).drop(store.RUN_COLUMN)
-    return _publish_marts(newest, store.read(spark, raw_paths["hospital_info"]), root)
+    merge_hospital_runs(spark, raw_paths["hospital_info"], f"{root}/newest_hospital_rows")
+    return _publish_marts(newest, merged_hospital_info(spark, f"{root}/newest_hospital_rows"), root)
 
 
 def stage_changed_runs(spark: SparkSession, raw_path: str, staged_path: str) -> list[str]:
     """Bring the staged charges up to date with the raw table at ``raw_path``; returns the runs written."""
-    raw, staged = store.latest(spark, raw_path), store.latest(spark, staged_path)
-    table = store.read(spark, raw_path)
-    origins = {run: raw.parts.get(run) or raw.base for run in run_list(table, store.RUN_COLUMN)}
-    known = staged.origins if staged else {}
-    changed = [run for run, origin in origins.items() if known.get(run) != origin]
-    gone = {run: "" for run in known if run not in origins and known[run]}
-    if changed or gone or staged is None:
-        of_runs = table.where(F.col(store.RUN_COLUMN).isin(changed))
-        rows = stg_inpatient_charges(of_runs, keep=[store.RUN_COLUMN])
-        store.commit(rows, staged_path, store.RUN_COLUMN, store.stage(rows, staged_path, store.RUN_COLUMN), gone,
-                     {run: origins[run] for run in changed} | gone)
-    return changed
-
-
-def _publish_marts(newest: DataFrame, raw_hospital_info: DataFrame, root: str) -> PublishedWarehouse:
+    return store.derive(spark, raw_path, staged_path, lambda raw: stg_inpatient_charges(raw, keep=[store.RUN_COLUMN]))
+
+
+def merge_hospital_runs(spark: SparkSession, raw_path: str, path: str) -> list[str]:
+    """Keep the newest row per facility up to date with the raw table at ``raw_path``; returns the runs read.
+
+    The table at ``path`` holds these rows as of each of the last two runs. A
+    new run is merged with the rows as of the run before it. So is the newest
+    run when it is loaded again, and facilities it no longer lists return to
+    their older row. Only a change to an earlier run reads more than that.
+    """
+    found, version = store.changes(spark, raw_path, path), store.latest(spark, path)
+    if version and not (found.new or found.gone):
+        return []
+    stored = [run for run, load in version.parts.items() if load] if version else []
+    start = max((run for run in stored if all(run < changed for changed in found.new | found.gone)), default="")
+    unread, targets = [run for run in found.runs if run > start], found.runs[-2:] or [""]
+    for as_of in targets:
+        if as_of < start or (as_of == start and as_of != targets[-1]):
+            continue
+        runs = [run for run in unread if start < run <= as_of]
+        rows = typed_hospital_info(store.read(spark, raw_path).where(F.col(store.RUN_COLUMN).isin(runs)))
+        if start:
+            rows = rows.unionByName(store.read(spark, path).where(F.col(AS_OF) == start).drop(AS_OF))
+        newest = newest_hospital_rows(rows).withColumn(AS_OF, F.lit(as_of))
+        load = store.stage(newest, path, AS_OF)
+        if as_of == targets[-1]:
+            store.commit(newest, path, AS_OF, load, set(stored) - set(targets), found.new | found.gone)
+        else:
+            store.commit(newest, path, AS_OF, load)
+        start = as_of
+    return unread
+
+
+def merged_hospital_info(spark: SparkSession, path: str) -> DataFrame:
+    """Staged hospital information from the table that :func:`merge_hospital_runs` keeps."""
+    newest = max((run for run, load in store.latest(spark, path).parts.items() if load), default="")
+    return store.read(spark, path).where(F.col(AS_OF) == newest).select(*STG_HOSPITAL_COLUMNS)
+
+
+def _publish_marts(newest: DataFrame, hospital_info: DataFrame, root: str) -> PublishedWarehouse:
     """Build the marts of the newest staged run, each from the stored tables before it."""
-    info = store.replace_table(stg_hospital_info(raw_hospital_info), f"{root}/stg_hospital_info")
+    info = store.replace_table(hospital_info, f"{root}/stg_hospital_info")
     hospitals = store.replace_table(dim_hospital(newest, info), f"{root}/dim_hospital")
     drgs = store.replace_table(dim_drg(newest), f"{root}/dim_drg")
     fact = store.replace_table(fact_procedure_charges(newest), f"{root}/fact_procedure_charges")

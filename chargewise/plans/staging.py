@@ -114,12 +114,15 @@ STG_HOSPITAL_COLUMNS = ["provider_ccn", "hospital_name", "street_address", "city
                         "rating_footnote", "run_date"]
 
 
+def newest_hospital_rows(typed: DataFrame) -> DataFrame:
+    """The newest row per facility with its lineage; merging such rows with those of more runs gives the newest of all."""
+    return latest_per_key(typed, ["provider_ccn"], ["_run_date", "_source_file"])
+
+
 def stg_hospital_info(raw_info: DataFrame) -> DataFrame:
     """The newest row per facility over all runs (null ids form one group).
 
     A facility missing from the newest run keeps its older row. Ratings are
     typed for every row, so a malformed rating anywhere fails the job.
     """
-    typed = typed_hospital_info(raw_info)
-    newest = latest_per_key(typed, ["provider_ccn"], ["_run_date", "_source_file"])
-    return newest.select(*STG_HOSPITAL_COLUMNS)
+    return newest_hospital_rows(typed_hospital_info(raw_info)).select(*STG_HOSPITAL_COLUMNS)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargewise.files import list_names, read_text, write_text
+from chargewise.operators.snapshots import run_list
 from chargewise.session import apply_required_conf
 
 RUN_COLUMN = "_run_date"
@@ -127,6 +128,39 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return others.unionByName(rows, allowMissingColumns=True) if folders else others
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What happened to a table's runs since another table was derived from it."""
+
+    runs: list[str]
+    # New and replaced runs with the load that holds each, and runs that have no rows any more.
+    new: dict[str, str]
+    gone: dict[str, str]
+
+
+def changes(spark: SparkSession, source: str, derived: str) -> Changes:
+    """Compare the runs of the table at ``source`` with those that the table at ``derived`` was made from."""
+    now, then = latest(spark, source), latest(spark, derived)
+    origins = {run: now.parts.get(run) or now.base for run in run_list(read(spark, source), RUN_COLUMN)}
+    known = then.origins if then else {}
+    return Changes(list(origins), {run: origin for run, origin in origins.items() if known.get(run) != origin},
+                   {run: "" for run in known if run not in origins and known[run]})
+
+
+def derive(spark: SparkSession, source: str, path: str, make: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Bring the table at ``path`` up to date with the runs of ``source``; returns the runs made again.
+
+    ``make`` turns rows of ``source`` into rows of the derived table, keeps the
+    run column and treats each run by itself, so runs that did not change are
+    not read.
+    """
+    found = changes(spark, source, path)
+    if found.new or found.gone or latest(spark, path) is None:
+        rows = make(read(spark, source).where(F.col(RUN_COLUMN).isin(list(found.new))))
+        commit(rows, path, RUN_COLUMN, stage(rows, path, RUN_COLUMN), found.gone | found.new, found.new | found.gone)
+    return list(found.new)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace all rows of the table at ``path`` at once and return it as stored."""
     commit(df, path, None, stage(df, path, None))

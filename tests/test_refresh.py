@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from chargewise import jobs, tables
 from chargewise.plans import history
-from chargewise.plans.marts import Warehouse, open_warehouse, stage_changed_runs
-from chargewise.plans.refresh import QualityFailure, monthly_refresh
-from chargewise.plans.staging import stg_inpatient_charges
+from chargewise.plans.marts import (Warehouse, merge_hospital_runs, merged_hospital_info, open_warehouse,
+                                    stage_changed_runs)
+from chargewise.plans.quality import run_quality_assertions
+from chargewise.plans.refresh import QualityFailure, count_rule_failures, monthly_refresh
+from chargewise.plans.staging import STG_HOSPITAL_COLUMNS, stg_hospital_info, stg_inpatient_charges
 from chargewise.sources import loads, store
 from chargewise.operators.snapshots import run_list
 
@@ -51,6 +53,50 @@ def test_only_changed_runs_are_staged_again(spark, medium_dir):
     assert same_rows(store.read(spark, staged).drop("_run_date"), stg_inpatient_charges(loads.read_raw_table(spark, raw)))
 
 
+def test_newest_hospital_rows_follow_changed_runs(spark, medium_dir):
+    paths = jobs.raw_warehouse(spark, medium_dir, "newest-rows-test")
+    raw, newest = paths["hospital_info"], paths["work"] + "/newest"
+    runs = run_list(loads.read_raw_table(spark, raw), "_run_date")
+
+    def merged(read):
+        assert merge_hospital_runs(spark, raw, newest) == read
+        assert same_rows(merged_hospital_info(spark, newest), stg_hospital_info(loads.read_raw_table(spark, raw)))
+
+    merged(runs)
+    merged([])
+    few = loads.read_raw_table(spark, raw).where(F.col("_run_date") == runs[-1]).limit(5)
+    store.write_raw(few.withColumn("_run_date", F.lit("2031-01-01")), raw)
+    merged(["2031-01-01"])
+    before = store.latest(spark, raw).number
+    store.write_raw(few.limit(2).withColumn("_run_date", F.lit("2031-01-01")), raw)
+    merged(["2031-01-01"])
+    store.write_raw(few, raw)
+    merged([*runs, "2031-01-01"])
+    store.roll_back(spark, raw, before - 1)
+    merged([*runs])
+    assert merged_hospital_info(spark, newest).columns == STG_HOSPITAL_COLUMNS
+
+
+def test_rules_are_checked_in_changed_runs_only(spark, medium_dir, tmp_path):
+    paths = jobs.raw_warehouse(spark, medium_dir, "rule-counts-test")
+    pages = tables.read_table(spark, medium_dir, tables.LANDED_PAGES)
+    manifests = tables.read_table(spark, medium_dir, tables.LANDING_MANIFESTS)
+    root = str(tmp_path / "marts")
+
+    def refreshed():
+        found = monthly_refresh(pages, manifests, paths, root, str(tmp_path / "work"), strict=False).quality
+        wh = Warehouse(*(loads.read_raw_table(spark, paths[name]) for name in ("inpatient", "hospital_info")))
+        assert same_rows(found, run_quality_assertions(wh)) and found.count() == 21
+
+    refreshed()
+    assert count_rule_failures(spark, paths, root) == dict.fromkeys(
+        ["raw_inpatient_charges", "raw_hospital_info", "stg_inpatient_charges"], [])
+    broken = loads.read_raw_table(spark, paths["inpatient"]).limit(4).withColumn("drg_cd", F.lit(None).cast("string"))
+    store.write_raw(broken.withColumn("_run_date", F.lit("2001-01-01")), paths["inpatient"])
+    assert count_rule_failures(spark, paths, root)["raw_inpatient_charges"] == ["2001-01-01"]
+    refreshed()
+
+
 def test_an_undone_refresh_leaves_every_table_as_it_was(spark, medium_dir):
     found = jobs.roll_back_refresh(spark, medium_dir)
     reports = {v: found.where(F.col("version") == v).drop("version") for v in ("refreshed", "rolled_back")}
