@@ -19,7 +19,7 @@ from chargewise import tables
 from chargewise.files import is_folder
 from chargewise.operators import checks
 from chargewise.operators.snapshots import run_list
-from chargewise.plans import analyses, comparisons, history, markets, models, profiling, quality
+from chargewise.plans import analyses, comparisons, history, markets, models, networks, profiling, quality
 from chargewise.plans.marts import FACT_COLUMNS, Warehouse, open_warehouse, publish_warehouse, refresh_warehouse
 from chargewise.plans.refresh import QualityFailure, monthly_refresh as _monthly_refresh, restore, snapshot
 from chargewise.plans.staging import stg_hospital_info as _stg_hospital_info
@@ -215,6 +215,12 @@ def best_value_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.best_value_hospitals(warehouse(spark, tables_dir), survey)
 
 
+def narrow_network_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Few hospitals per state that together offer every procedure group at or below the state's median charge."""
+    offers = networks.fair_offers(warehouse(spark, tables_dir))
+    return networks.narrow_networks(offers, fresh_dir(spark, "networks"))
+
+
 # --- Raw profiles ------------------------------------------------------------------------------
 
 def raw_inpatient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,11 +392,10 @@ def select_latest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_landed_inpatient_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest finished inpatient run read from its pages as raw rows, without writing."""
+    """The newest finished inpatient run read from its pages as raw rows; no raw table changes."""
     apply_required_conf(spark)
-    manifests = _manifests(spark, tables_dir)
-    run = landing.latest_run(manifests, "inpatient")
-    return landing.scan_run(_pages(spark, tables_dir), "inpatient", run, loads.utc_now())
+    run = landing.latest_run(_manifests(spark, tables_dir), "inpatient")
+    return loads.scan_run(_pages(spark, tables_dir), "inpatient", run, f"{fresh_dir(spark, 'scan')}/pages")
 
 
 def reconcile_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.functions.payload import (SHAPE_INVALID, explode_records, file_name, lower_keys, page_keys,
+from chargewise.functions.payload import (SHAPE_INVALID, explode_records, lower_keys, page_keys,
                                           parse_pages, records_or_fail)
 from chargewise.operators.latest import latest_per_key
 from chargewise.tables import LINEAGE_COLUMNS, PAGE_SIZES
@@ -295,31 +295,6 @@ def raw_schema_drift(pages: DataFrame, reference_columns: dict[str, list[str]])
     return added.select(*cols).unionByName(missing.select(*cols))
 
 
-def scan_run(pages: DataFrame, dataset: str, run_date: str, loaded_at: str) -> DataFrame:
-    """All-text raw rows of one landed run, with lower-cased columns and lineage.
-
-    Columns are the union of the run's lower-cased keys in order of first
-    appearance; a missing key or JSON null gives null. Fails when the run has
-    no pages or a page is not valid JSON.
-    """
-    run_pages = pages.where((F.col("dataset") == dataset) & (F.col("run_date") == run_date))
-    if run_pages.limit(1).count() == 0:
-        raise FileNotFoundError(f"no landed pages for {dataset} run {run_date}")
-    parsed = parse_pages(run_pages)
-    checked = parsed.select(
-        "path", "page_no",
-        records_or_fail("records", F.col("shape") == SHAPE_INVALID,
-                        F.concat(F.lit("landed page is not valid JSON: "), F.col("path"))).alias("records"))
-    records = explode_records(checked).withColumn("record", lower_keys("record"))
-    columns = discover_columns(checked.select("page_no", page_keys("records").alias("keys")))
-    return records.select(
-        *[F.element_at("record", F.lit(c)).alias(c) for c in columns],
-        file_name("path").alias("_source_file"),
-        F.lit(run_date).alias("_run_date"),
-        F.lit(loaded_at).alias("_loaded_at"),
-    )
-
-
 def discover_columns(page_key_lists: DataFrame) -> list[str]:
     """Distinct keys in order of first appearance, from per-page key lists.
 

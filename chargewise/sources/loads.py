@@ -87,6 +87,23 @@ def staged_to_raw_rows(staged: DataFrame, run_date: str, loaded_at: str,
     )
 
 
+def scan_run(pages: DataFrame, dataset: str, run_date: str, stage_path: str, loaded_at: str | None = None) -> DataFrame:
+    """All-text raw rows of one landed run, with lower-cased columns and lineage.
+
+    The pages are parsed once and stored at ``stage_path``; the columns and the
+    rows both come from there. Columns are the union of the run's lower-cased
+    keys in order of first appearance; a missing key or JSON null gives null.
+    Fails when the run has no pages or a page is not valid JSON.
+    """
+    staged = stage_run_pages(pages, dataset, run_date, stage_path)
+    n_pages, invalid, _ = staged_counts(staged)
+    if n_pages == 0:
+        raise FileNotFoundError(f"no landed pages for {dataset} run {run_date}")
+    if invalid:
+        raise ValueError(f"{dataset} run {run_date}: {invalid} landed pages are not valid JSON")
+    return staged_to_raw_rows(staged, run_date, loaded_at or utc_now())
+
+
 def raw_columns(spark: SparkSession, raw_path: str) -> list[str]:
     """The raw table's columns with lineage last, or [] when it does not exist yet."""
     if store.latest(spark, raw_path) is None:

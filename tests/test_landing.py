@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargewise import tables
 from chargewise.functions.payload import parse_pages
-from chargewise.sources import landing
+from chargewise.sources import landing, loads
 
 PAGE_SCHEMA = "path string, dataset string, run_date string, page_no bigint, body string"
 MANIFEST_SCHEMA = ("segment_id bigint, dataset string, run_date string, source_url string, first_page bigint, "
@@ -64,22 +64,29 @@ def test_invalid_page_of_finished_run_fails(spark):
         landing.unwrap_page_payloads(pages, manifests).collect()
 
 
-def test_a_run_is_read_by_column_name_whatever_the_spelling(spark):
+def test_a_run_is_read_by_column_name_whatever_the_spelling(spark, scratch):
     run = "2027-03-01"
     bodies = ['[{"Ward": "07", "Beds": "40"}, {"Ward": "12", "Beds": null}]', "[]", '[{"BEDS": "9", "Wing": "east", "WARD": "007"}]']
     pages = pages_df(spark, [(f"raw/inpatient/{run}/page_{no:04d}.json", "inpatient", run, no, body)
                              for no, body in enumerate(bodies)])
-    table = landing.scan_run(pages, "inpatient", run, "2027-03-02T08:00:00+00:00")
+    table = loads.scan_run(pages, "inpatient", run, f"{scratch}/pages")
     assert table.columns == ["ward", "beds", "wing", "_source_file", "_run_date", "_loaded_at"]
     assert {tuple(row) for row in table.drop("_run_date", "_loaded_at").collect()} == {
         ("07", "40", None, "page_0000.json"), ("12", None, None, "page_0000.json"), ("007", "9", "east", "page_0002.json")}
     assert table.select("_run_date", "_loaded_at").distinct().count() == 1
 
 
-def test_scan_of_run_without_pages_fails(spark):
+def test_scan_of_run_without_pages_fails(spark, scratch):
     pages = pages_df(spark, [("raw/inpatient/2026-01-01/page_0000.json", "inpatient", "2026-01-01", 0, "[]")])
     with pytest.raises(FileNotFoundError):
-        landing.scan_run(pages, "inpatient", "2026-03-01", "t")
+        loads.scan_run(pages, "inpatient", "2026-03-01", f"{scratch}/pages")
+
+
+def test_scan_of_run_with_a_broken_page_fails(spark, scratch):
+    # The cut-off page is made up for the test.
+    pages = pages_df(spark, [("raw/inpatient/2026-01-01/page_0000.json", "inpatient", "2026-01-01", 0, '[{"a": ')])
+    with pytest.raises(ValueError, match="not valid JSON"):
+        loads.scan_run(pages, "inpatient", "2026-01-01", f"{scratch}/pages")
 
 
 def test_latest_run_ignores_runs_without_manifest(spark):
