@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from chargewise.files import open_filesystem, qualified
 from chargewise.functions.payload import SHAPE_INVALID, parse_pages
-from chargewise.session import ship_package
+from chargewise.session import page_batches, ship_package
 from chargewise.sources.landing import RUN_KEYS, manifest_totals
 from chargewise.sources.store import publish
 
 MANIFEST_NAME = "_manifest.json"
+# Restored pages are stored in files of this many, which bounds what a task holds.
+PAGES_PER_FILE = 32
 SEGMENT = ("struct<segment_id: bigint, source_url: string, first_page: bigint, pages: bigint, rows: bigint, "
            "ingested_at: string>")
 MANIFEST_SCHEMA = ("dataset string, run_date string, source_url string, pages bigint, rows bigint, ingested_at string, "
@@ -78,7 +80,8 @@ def backup_landed_runs(pages: DataFrame, manifests: DataFrame, backup_root: str,
     ship_package(pages.sparkSession)
     report = backup_objects(pages, manifests).mapInArrow(
         _writer(qualified(pages.sparkSession, backup_root)), REPORT_SCHEMA)
-    return publish(report, report_path)
+    with page_batches(pages.sparkSession):
+        return publish(report, report_path)
 
 
 def _reader(root: str):
@@ -121,15 +124,17 @@ def restore_runs(spark: SparkSession, backup_root: str, landing_root: str) -> Da
     root = qualified(spark, backup_root)
     runs = publish(_backed_up_runs(spark, root), f"{landing_root}/backed_up_runs")
     listed = runs.select(*RUN_KEYS, F.explode("objects").alias("o")).select("o.path", *RUN_KEYS, "o.page_no")
-    pages = publish(listed.repartition("path").mapInArrow(
-        _reader(root), "path string, dataset string, run_date string, page_no bigint, body string"),
-        f"{landing_root}/landed_pages.parquet")
+    with page_batches(spark):
+        pages = publish(listed.repartition(listed.count() // PAGES_PER_FILE + 1).mapInArrow(
+            _reader(root), "path string, dataset string, run_date string, page_no bigint, body string"),
+            f"{landing_root}/landed_pages.parquet")
+        checked = publish(parse_pages(pages).select(
+            "path", *RUN_KEYS, F.col("record_count").alias("records"), F.md5("body").alias("body_md5"),
+            (F.col("shape") == SHAPE_INVALID).alias("bad")), f"{landing_root}/checked_pages")
     manifests = publish(runs.select(*RUN_KEYS, F.explode("segments").alias("s")).select(
         "s.segment_id", *RUN_KEYS, "s.source_url", "s.first_page", "s.pages", "s.rows", "s.ingested_at"),
         f"{landing_root}/landing_manifests.parquet")
 
-    checked = parse_pages(pages).select("path", *RUN_KEYS, F.col("record_count").alias("records"),
-                                        F.md5("body").alias("body_md5"), (F.col("shape") == SHAPE_INVALID).alias("bad"))
     found = checked.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("found_pages"), F.sum("records").alias("found_rows"),
                                            F.max("bad").alias("any_bad"))
     verdicts = found.join(manifest_totals(manifests), RUN_KEYS).select(*RUN_KEYS, F.coalesce(

@@ -46,3 +46,16 @@ def test_restore_ignores_pages_of_an_earlier_longer_backup(spark, scratch):
     assert [(r["path"], r["records"], r["verified"]) for r in rows] == [(page(0, [])[0], 1, True)]
     manifests = spark.read.parquet(f"{scratch}/landing/landing_manifests.parquet")
     assert manifests.select("segment_id", "pages", F.col("rows")).collect() == [(1, 1, 1)]
+
+
+def test_restored_pages_are_stored_few_to_a_file(spark, scratch):
+    landed = [(f"raw/inpatient/2026-01-01/page_{i:04d}.json", "inpatient", "2026-01-01", i, '[{"a": "1"}]')
+              for i in range(100)]
+    manifests = manifest_df(spark, [(1, "inpatient", "2026-01-01", "u", 0, 100, 100, "t")])
+    before = spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+    backup.backup_landed_runs(pages_df(spark, landed), manifests, f"{scratch}/objects", f"{scratch}/report")
+    rows = backup.restore_runs(spark, f"{scratch}/objects", f"{scratch}/landing").collect()
+    assert len(rows) == 100 and all(r["verified"] for r in rows)
+    stored = spark.read.parquet(f"{scratch}/landing/landed_pages.parquet").groupBy("_metadata.file_name").count().collect()
+    assert max(r["count"] for r in stored) <= backup.PAGES_PER_FILE
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == before
