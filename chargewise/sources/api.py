@@ -5,9 +5,11 @@ total, so the end is learned from the data: the first empty page (not kept)
 or short page (kept) ends the run. Pages are
 fetched by Spark tasks in *waves* of consecutive page numbers; each wave is
 stored once (so later actions never fetch again), the first stopping page is
-found with a small aggregate, and anything past it, including errors from
-offsets beyond the end, is discarded. The wave size bounds the number of
-concurrent requests, which keeps the fetch within the source's rate limits.
+found from the pages' counts, and anything past it, including errors from
+offsets beyond the end, is discarded. Each task requests its pages one after
+another and stops at the end or at an error, so the number of tasks bounds the
+concurrent requests, which keeps the fetch within the source's rate limits, and
+the requests past the end. Waves double in length, so a long run needs few.
 
 Landing is a dynamic partition overwrite of the run's ``(dataset, run_date)``
 partition of the landed-pages table, so a same-day rerun replaces the run
@@ -41,7 +43,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.functions.payload import SHAPE_INVALID, parse_pages
-from chargewise.operators.latest import latest_per_key
 from chargewise.session import apply_required_conf, ship_package
 from chargewise.sources.store import empty_partition
 
@@ -101,29 +102,39 @@ class HttpTransport:
 
 
 FETCHED_SCHEMA = "page_no long, body string, error string"
+# Pages that one task fetches in the longest waves: what a stopped fetch may have to repeat.
+MOST_PAGES_PER_TASK = 128
+
+
+def _is_full(body: str, page_size: int) -> bool:
+    """Whether more pages can follow a page."""
+    try:
+        payload = json.loads(body)
+    except ValueError:
+        return False
+    records = payload.get("results") if isinstance(payload, dict) else payload
+    return isinstance(records, list) and len(records) == page_size
 
 
 def _fetcher(source: PagedSource, transport: Transport):
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            bodies, errors = [], []
-            for page_no in frame["page_no"]:
-                params = {source.offset_param: int(page_no) * source.page_size,
-                          source.size_param: source.page_size}
-                try:
-                    bodies.append(transport(source.url, params))
-                    errors.append(None)
-                except Exception as err:  # kept as data: an error past the end is discarded
-                    bodies.append(None)
-                    errors.append(f"{type(err).__name__}: {err}")
-            yield pd.DataFrame({"page_no": frame["page_no"], "body": bodies, "error": errors})
+        for page_no in (int(n) for frame in frames for n in frame["page_no"]):
+            params = {source.offset_param: page_no * source.page_size, source.size_param: source.page_size}
+            body, error = None, None
+            try:
+                body = transport(source.url, params)
+            except Exception as err:  # kept as data: an error past the end is discarded
+                error = f"{type(err).__name__}: {err}"
+            yield pd.DataFrame({"page_no": [page_no], "body": [body], "error": [error]})
+            if error is not None or not _is_full(body, source.page_size):
+                return
     return fetch
 
 
 def fetch_wave(spark: SparkSession, source: PagedSource, transport: Transport, first_page: int,
-               pages: int) -> DataFrame:
-    """Fetch pages ``first_page .. first_page + pages - 1``, one task per page."""
-    numbers = spark.range(first_page, first_page + pages, 1, numPartitions=pages).select(
+               tasks: int, pages_per_task: int = 1) -> DataFrame:
+    """Fetch ``tasks * pages_per_task`` pages from ``first_page`` on; a task stops at its first page that isn't full."""
+    numbers = spark.range(first_page, first_page + tasks * pages_per_task, 1, numPartitions=tasks).select(
         F.col("id").alias("page_no"))
     fetched = numbers.mapInPandas(_fetcher(source, transport), FETCHED_SCHEMA)
     # Shape and record count are computed once, as the wave is stored.
@@ -133,10 +144,10 @@ def fetch_wave(spark: SparkSession, source: PagedSource, transport: Transport, f
 
 @dataclass(frozen=True)
 class WaveSummary:
-    """Where a stored wave ends the run, or the first page that makes the fetch fail."""
+    """Where a stored wave ends the run or the next begins, or the first page that makes the fetch fail."""
 
     stop_page: int | None
-    bad_page: int | None = None
+    next_page: int = 0
     problem: str | None = None
 
 
@@ -144,10 +155,14 @@ def _wave_summary(stored: DataFrame, page_size: int) -> WaveSummary:
     """Scan a stored wave in page order: the first short or empty page ends the run.
 
     A failed request, unreadable body or oversized page before that point is
-    a problem; anything after it is past the end and ignored.
+    a problem; anything after it is past the end and ignored. Pages after one
+    that is missing are fetched again.
     """
     rows = sorted(stored.select("page_no", "error", "shape", "record_count").collect(), key=lambda r: r["page_no"])
+    next_page = rows[0]["page_no"] if rows else 0
     for r in rows:
+        if r["page_no"] > next_page:
+            break
         if r["error"] is not None:
             return WaveSummary(None, r["page_no"], f"page {r['page_no']}: {r['error']}")
         if r["shape"] == SHAPE_INVALID:
@@ -158,7 +173,14 @@ def _wave_summary(stored: DataFrame, page_size: int) -> WaveSummary:
                                f"page {r['page_no']} holds {n} records, more than the page size {page_size}")
         if n < page_size:
             return WaveSummary(r["page_no"])
-    return WaveSummary(None)
+        next_page = r["page_no"] + 1
+    return WaveSummary(None, next_page)
+
+
+def _newest_copies(waves: DataFrame) -> DataFrame:
+    """Each page as fetched last; only page and wave numbers are compared and moved, not the bodies."""
+    newest = waves.groupBy("page_no").agg(F.max("wave").alias("wave"))
+    return waves.join(F.broadcast(newest), ["page_no", "wave"], "left_semi").drop("wave")
 
 
 @dataclass
@@ -193,6 +215,7 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
            resume: bool = False) -> IngestResult:
     """Fetch ``source`` into the run ``run_date`` (default: today, UTC) under ``landing_root``.
 
+    At most ``wave_pages`` requests run at a time.
     Writes ``landed_pages`` (partitioned by dataset and run date) and
     ``landing_manifests`` tables below ``landing_root``.
     """
@@ -209,32 +232,24 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
         attempt = f"attempt={dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     attempt_dir = f"{fetch_root}/{attempt}"
 
-    next_page, stop_page = 0, None
+    next_page, stop_page, pages_per_task = 0, None, 1
     if resume and _exists(spark, f"{attempt_dir}/waves"):
         summary = _wave_summary(spark.read.parquet(f"{attempt_dir}/waves").drop("wave"), source.page_size)
-        if summary.stop_page is not None:
-            stop_page, next_page = summary.stop_page, summary.stop_page + 1
-        elif summary.bad_page is not None:
-            next_page = summary.bad_page
-        else:
-            next_page = (spark.read.parquet(f"{attempt_dir}/waves").agg(F.max("page_no")).first()[0] or -1) + 1
+        stop_page, next_page = summary.stop_page, summary.next_page
 
     while stop_page is None:
         wave_path = f"{attempt_dir}/waves/wave={next_page:08d}"
-        fetch_wave(spark, source, transport, next_page, wave_pages).write.mode("overwrite").parquet(wave_path)
+        (fetch_wave(spark, source, transport, next_page, wave_pages, pages_per_task)
+         .write.mode("overwrite").parquet(wave_path))
         summary = _wave_summary(spark.read.parquet(wave_path), source.page_size)
         if summary.problem:
             raise RuntimeError(f"fetch of {source.dataset} stopped: {summary.problem}")
-        stop_page = summary.stop_page
-        next_page += wave_pages
+        stop_page, next_page = summary.stop_page, summary.next_page
+        pages_per_task = min(2 * pages_per_task, MOST_PAGES_PER_TASK)
 
     # A resumed wave re-fetched after a failure supersedes the failed copy of its pages.
-    all_waves = (spark.read.parquet(f"{attempt_dir}/waves")
-                 .where(F.col("error").isNull())
-                 .withColumn("_w", F.col("wave"))
-                 .drop("wave"))
-    all_waves = latest_per_key(all_waves, ["page_no"], ["_w"]).drop("_w")
-    kept = all_waves.where((F.col("page_no") <= stop_page) & (F.col("record_count") > 0))
+    kept = _newest_copies(spark.read.parquet(f"{attempt_dir}/waves")).where(
+        (F.col("page_no") <= stop_page) & (F.col("record_count") > 0))
     summary = kept.agg(F.count(F.lit(1)).alias("pages"), F.sum("record_count").alias("rows")).first()
     pages, rows = int(summary["pages"]), int(summary["rows"] or 0)
     landed = kept.select(

@@ -84,6 +84,18 @@ def test_resume_after_a_stop_gives_each_page_once(spark, tmp_path):
     assert ids == [str(i) for i in range(9)]
 
 
+def test_a_long_fetch_takes_few_waves(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    source = api.PagedSource("inpatient", "https://source.invalid", 2)
+    result = api.ingest(spark, source, root, ListTransport(121), run_date="2026-01-01", wave_pages=2)
+    assert (result.pages, result.rows) == (61, 121)
+    assert [r["page_no"] for r in landed(spark, root)] == list(range(61))
+    waves = spark.read.parquet(f"{root}/_fetching/inpatient/2026-01-01/{result.attempt}/waves")
+    assert sorted(int(r["wave"]) for r in waves.select("wave").distinct().collect()) == [0, 2, 6, 14, 30]
+    # Each task asks for at most one page past the end.
+    assert waves.where("page_no > 60").count() <= 2
+
+
 def test_same_day_rerun_replaces_the_run(spark, tmp_path):
     root = str(tmp_path / "landing")
     source = api.PagedSource("inpatient", "https://source.invalid", 2)
