@@ -234,7 +234,7 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
 
     next_page, stop_page, pages_per_task = 0, None, 1
     if resume and _exists(spark, f"{attempt_dir}/waves"):
-        summary = _wave_summary(spark.read.parquet(f"{attempt_dir}/waves").drop("wave"), source.page_size)
+        summary = _wave_summary(_newest_copies(spark.read.parquet(f"{attempt_dir}/waves")), source.page_size)
         stop_page, next_page = summary.stop_page, summary.next_page
 
     while stop_page is None:

@@ -84,6 +84,21 @@ def test_resume_after_a_stop_gives_each_page_once(spark, tmp_path):
     assert ids == [str(i) for i in range(9)]
 
 
+def test_a_fetch_stopped_twice_goes_on_from_the_second_stop(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    source = api.PagedSource("inpatient", "https://source.invalid", 2)
+    for stop in (3, 8):
+        with pytest.raises(RuntimeError, match=f"page {stop}"):
+            api.ingest(spark, source, root, ListTransport(23, fail_from_page=stop), run_date="2026-01-01", wave_pages=2,
+                       resume=True)
+    result = api.ingest(spark, source, root, ListTransport(23), run_date="2026-01-01", wave_pages=2, resume=True)
+    assert (result.pages, result.rows) == (12, 23)
+    waves = spark.read.parquet(f"{root}/_fetching/inpatient/2026-01-01/{result.attempt}/waves")
+    assert waves.where("wave = '00000008'").count() > 0
+    ids = [rec["Id"] for r in landed(spark, root) for rec in json.loads(r["body"])]
+    assert ids == [str(i) for i in range(23)]
+
+
 def test_a_long_fetch_takes_few_waves(spark, tmp_path):
     root = str(tmp_path / "landing")
     source = api.PagedSource("inpatient", "https://source.invalid", 2)
