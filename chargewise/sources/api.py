@@ -43,8 +43,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.functions.payload import SHAPE_INVALID, parse_pages
-from chargewise.session import apply_required_conf, ship_package
-from chargewise.sources.store import empty_partition
+from chargewise.session import apply_required_conf, page_batches, ship_package
+from chargewise.sources.store import PAGES_PER_FILE, empty_partition
 
 # Fetch tasks run in executor Python workers; ship this module's code with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -240,7 +240,7 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
     while stop_page is None:
         wave_path = f"{attempt_dir}/waves/wave={next_page:08d}"
         (fetch_wave(spark, source, transport, next_page, wave_pages, pages_per_task)
-         .write.mode("overwrite").parquet(wave_path))
+         .write.mode("overwrite").option("maxRecordsPerFile", PAGES_PER_FILE).parquet(wave_path))
         summary = _wave_summary(spark.read.parquet(wave_path), source.page_size)
         if summary.problem:
             raise RuntimeError(f"fetch of {source.dataset} stopped: {summary.problem}")
@@ -256,8 +256,10 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
         F.format_string(f"raw/{source.dataset}/{run_date}/page_%04d.json", F.col("page_no")).alias("path"),
         "page_no", "body", F.lit(source.dataset).alias("dataset"), F.lit(run_date).alias("run_date"))
     if pages:
-        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "run_date")
-         .parquet(f"{landing_root}/landed_pages"))
+        with page_batches(spark):
+            (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("maxRecordsPerFile", PAGES_PER_FILE).partitionBy("dataset", "run_date")
+             .parquet(f"{landing_root}/landed_pages"))
     else:
         empty_partition(landed, f"{landing_root}/landed_pages", {"dataset": source.dataset, "run_date": run_date})
     manifest = spark.createDataFrame(

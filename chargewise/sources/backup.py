@@ -23,11 +23,9 @@ from chargewise.files import open_filesystem, qualified
 from chargewise.functions.payload import SHAPE_INVALID, parse_pages
 from chargewise.session import page_batches, ship_package
 from chargewise.sources.landing import RUN_KEYS, manifest_totals
-from chargewise.sources.store import publish
+from chargewise.sources.store import PAGES_PER_FILE, publish
 
 MANIFEST_NAME = "_manifest.json"
-# Restored pages are stored in files of this many, which bounds what a task holds.
-PAGES_PER_FILE = 32
 SEGMENT = ("struct<segment_id: bigint, source_url: string, first_page: bigint, pages: bigint, rows: bigint, "
            "ingested_at: string>")
 MANIFEST_SCHEMA = ("dataset string, run_date string, source_url string, pages bigint, rows bigint, ingested_at string, "

@@ -10,7 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from chargewise.sources import api
+from chargewise.sources import api, store
 
 # The made-up transport below runs in executor workers; ship it with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,6 +107,8 @@ def test_a_long_fetch_takes_few_waves(spark, tmp_path):
     assert [r["page_no"] for r in landed(spark, root)] == list(range(61))
     waves = spark.read.parquet(f"{root}/_fetching/inpatient/2026-01-01/{result.attempt}/waves")
     assert sorted(int(r["wave"]) for r in waves.select("wave").distinct().collect()) == [0, 2, 6, 14, 30]
+    files = spark.read.parquet(f"{root}/landed_pages").groupBy("_metadata.file_name").count().collect()
+    assert max(r["count"] for r in files) <= store.PAGES_PER_FILE
     # Each task asks for at most one page past the end.
     assert waves.where("page_no > 60").count() <= 2
 
