@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from chargewise.plans.staging import INPATIENT_SOURCE_COLUMNS
 
+ROWS_PER_TASK = 100_000
+# Up to this many parts, Spark writes shuffled rows straight to files instead of sorting them in memory.
+MOST_PARTS = 200
+
 RAW_INPATIENT_PROFILE_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS total_rows,
        CAST(count(DISTINCT rndrng_prvdr_ccn) AS BIGINT) AS hospitals,
@@ -83,8 +87,14 @@ DEDUPE_RAW_INPATIENT_SQL = "SELECT DISTINCT * FROM raw_inpatient_charges"
 
 
 def dedupe_raw_inpatient(raw_inpatient: DataFrame) -> DataFrame:
-    """One copy of each fully identical raw row, lineage included."""
-    return raw_inpatient.distinct()
+    """One copy of each fully identical raw row, lineage included.
+
+    Rows are dealt out by value before any are compared. Comparing them where
+    they are read would hold all rows of an input file split, which is many
+    times larger in memory than on disk.
+    """
+    parts = min(raw_inpatient.count() // ROWS_PER_TASK + 1, MOST_PARTS)
+    return raw_inpatient.repartition(parts, *raw_inpatient.columns).distinct()
 
 
 def column_null_profile(raw: DataFrame, table_name: str, run_col: str = "_run_date") -> DataFrame:

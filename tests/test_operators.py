@@ -83,3 +83,13 @@ def test_validity_intervals(spark):
                  for r in validity_intervals(df, "k", ["attr"], "run", runs).collect())
     assert got == [("a", "x", "r1", "r3"), ("a", "y", "r3", None), ("b", None, "r1", "r2"),
                    ("b", None, "r3", "r4")]
+
+
+def test_dedupe_deals_rows_out_before_comparing_them(spark, monkeypatch):
+    from chargewise.plans import profiling
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 10)
+    rows = [(str(i % 30), None if i % 3 else " a") for i in range(60)]
+    deduped = profiling.dedupe_raw_inpatient(spark.createDataFrame(rows, "a string, b string"))
+    assert deduped.rdd.getNumPartitions() == 7
+    assert sorted(map(str, deduped.collect())) == sorted(map(str, spark.createDataFrame(
+        sorted(set(rows), key=str), "a string, b string").collect()))
