@@ -36,7 +36,8 @@ from chargewise.llm.words import text_bytes
 BLANK, LINE_BREAK = 0x20, 0x0A
 # How much less a byte piece is worth than the rarest piece.
 BYTE_PENALTY = 10.0
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
+PART_BYTES = 1 << 21
 
 
 class Pieces:
@@ -155,9 +156,15 @@ class Pieces:
         return pa.compute.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
 
+def _parts(batch: pa.RecordBatch, source: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``PART_BYTES``: the search needs many times the memory of its texts."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(PART_BYTES, batch.column(source).nbytes))
+    return (batch.slice(first, rows) for first in range(0, batch.num_rows, rows))
+
+
 def _apply(pieces, source: str, targets: dict[str, str]):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole, source)):
             columns = [batch.column(source)]
             for work in targets.values():
                 columns.append(getattr(pieces.value, work)(columns[-1]))

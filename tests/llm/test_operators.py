@@ -181,3 +181,12 @@ def test_pipeline_keeps_clean_documents(spark):
     result = corpus_pipeline.run(spark, folder)
     assert 0 < result.count() < spark.read.parquet(f"{folder}/documents.parquet").count()
     assert result.where("NOT exact").isEmpty()
+
+
+def test_pieces_are_searched_in_small_parts_of_a_batch():
+    import pyarrow as pa
+    from chargewise.llm import pieces
+    texts = pa.array(["word " * 20_000, None, ""] * 100)
+    parts = list(pieces._parts(pa.RecordBatch.from_arrays([texts], ["text"]), "text"))
+    assert max(part.nbytes for part in parts) <= 1.1 * pieces.PART_BYTES
+    assert [text for part in parts for text in part.column("text").to_pylist()] == texts.to_pylist()
