@@ -37,12 +37,13 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.functions.payload import SHAPE_INVALID, parse_pages
+from chargewise.files import write_text
+from chargewise.functions.payload import SHAPE_INVALID, count_records
 from chargewise.session import apply_required_conf, page_batches, ship_package
 from chargewise.sources.store import PAGES_PER_FILE, empty_partition
 
@@ -117,15 +118,17 @@ def _is_full(body: str, page_size: int) -> bool:
 
 
 def _fetcher(source: PagedSource, transport: Transport):
-    def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for page_no in (int(n) for frame in frames for n in frame["page_no"]):
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page_no in (n for batch in batches for n in batch.column("page_no").to_pylist()):
             params = {source.offset_param: page_no * source.page_size, source.size_param: source.page_size}
             body, error = None, None
             try:
                 body = transport(source.url, params)
             except Exception as err:  # kept as data: an error past the end is discarded
                 error = f"{type(err).__name__}: {err}"
-            yield pd.DataFrame({"page_no": [page_no], "body": [body], "error": [error]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([page_no], pa.int64()), pa.array([body], pa.string()), pa.array([error], pa.string())],
+                names=["page_no", "body", "error"])
             if error is not None or not _is_full(body, source.page_size):
                 return
     return fetch
@@ -136,10 +139,10 @@ def fetch_wave(spark: SparkSession, source: PagedSource, transport: Transport, f
     """Fetch ``tasks * pages_per_task`` pages from ``first_page`` on; a task stops at its first page that isn't full."""
     numbers = spark.range(first_page, first_page + tasks * pages_per_task, 1, numPartitions=tasks).select(
         F.col("id").alias("page_no"))
-    fetched = numbers.mapInPandas(_fetcher(source, transport), FETCHED_SCHEMA)
+    fetched = numbers.mapInArrow(_fetcher(source, transport), FETCHED_SCHEMA)
     # Shape and record count are computed once, as the wave is stored.
-    parsed = parse_pages(fetched.withColumn("_text", F.coalesce("body", F.lit("[]"))), body="_text")
-    return parsed.select("page_no", "body", "error", "shape", "record_count")
+    counted = count_records(fetched.withColumn("_text", F.coalesce("body", F.lit("[]"))), body="_text")
+    return counted.select("page_no", "body", "error", "shape", "record_count")
 
 
 @dataclass(frozen=True)
@@ -239,9 +242,9 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
 
     while stop_page is None:
         wave_path = f"{attempt_dir}/waves/wave={next_page:08d}"
-        (fetch_wave(spark, source, transport, next_page, wave_pages, pages_per_task)
-         .write.mode("overwrite").option("maxRecordsPerFile", PAGES_PER_FILE).parquet(wave_path))
-        summary = _wave_summary(spark.read.parquet(wave_path), source.page_size)
+        wave = fetch_wave(spark, source, transport, next_page, wave_pages, pages_per_task)
+        wave.write.mode("overwrite").option("maxRecordsPerFile", PAGES_PER_FILE).parquet(wave_path)
+        summary = _wave_summary(spark.read.schema(wave.schema).parquet(wave_path), source.page_size)
         if summary.problem:
             raise RuntimeError(f"fetch of {source.dataset} stopped: {summary.problem}")
         stop_page, next_page = summary.stop_page, summary.next_page
@@ -262,13 +265,14 @@ def ingest(spark: SparkSession, source: PagedSource, landing_root: str, transpor
              .parquet(f"{landing_root}/landed_pages"))
     else:
         empty_partition(landed, f"{landing_root}/landed_pages", {"dataset": source.dataset, "run_date": run_date})
-    manifest = spark.createDataFrame(
-        [(zlib.crc32(f"{source.dataset}|{run_date}|{attempt}".encode()), source.url, 0, pages, rows,
-          dt.datetime.now(dt.UTC).isoformat(), source.dataset, run_date)],
-        "segment_id bigint, source_url string, first_page bigint, pages bigint, rows bigint, ingested_at string, "
-        "dataset string, run_date string")
+    # One row of constants: a frame made from Python values would start Python workers for it.
+    manifest = spark.range(0, 1, 1, 1).select(
+        F.lit(zlib.crc32(f"{source.dataset}|{run_date}|{attempt}".encode())).cast("bigint").alias("segment_id"),
+        F.lit(source.url).alias("source_url"), F.lit(0).cast("bigint").alias("first_page"),
+        F.lit(pages).cast("bigint").alias("pages"), F.lit(rows).cast("bigint").alias("rows"),
+        F.lit(dt.datetime.now(dt.UTC).isoformat()).alias("ingested_at"),
+        F.lit(source.dataset).alias("dataset"), F.lit(run_date).alias("run_date"))
     (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "run_date")
      .parquet(f"{landing_root}/landing_manifests"))
-    spark.createDataFrame([(json.dumps({"pages": pages, "rows": rows}),)], "v string").write.mode("overwrite") \
-        .text(f"{attempt_dir}/_LANDED")
+    write_text(spark, f"{attempt_dir}/_LANDED", json.dumps({"pages": pages, "rows": rows}))
     return IngestResult(source.dataset, run_date, pages, rows, attempt)

@@ -113,6 +113,15 @@ def test_a_long_fetch_takes_few_waves(spark, tmp_path):
     assert waves.where("page_no > 60").count() <= 2
 
 
+def test_fetched_pages_are_counted_without_making_their_records(spark, capsys):
+    source = api.PagedSource("inpatient", "https://source.invalid", 2)
+    wave = api.fetch_wave(spark, source, ListTransport(3), 0, 2)
+    assert [(r["page_no"], r["shape"], r["record_count"]) for r in wave.orderBy("page_no").collect()] == [
+        (0, "array", 2), (1, "array", 1)]
+    wave.explain()
+    assert "from_json(ArrayType" not in capsys.readouterr().out
+
+
 def test_same_day_rerun_replaces_the_run(spark, tmp_path):
     root = str(tmp_path / "landing")
     source = api.PagedSource("inpatient", "https://source.invalid", 2)

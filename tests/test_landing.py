@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargewise import tables
-from chargewise.functions.payload import parse_pages
+from chargewise.functions.payload import count_records, parse_pages
 from chargewise.sources import landing, loads
 
 PAGE_SCHEMA = "path string, dataset string, run_date string, page_no bigint, body string"
@@ -40,6 +40,18 @@ def test_page_shapes(spark, body, shape, count):
     assert (row["shape"], row["record_count"]) == (shape, count)
 
 
+def test_counting_records_gives_what_parsing_gives(spark):
+    # Made-up bodies, some of them broken on purpose.
+    bodies = ['[{"a": 1}, {"a": 2}]', ' [ ] ', '[1, {"a": 2}, null]', '[null]', '[{"a": {"b": [1]}}]', "[{'a': 1}]",
+              '[[1], [2]]', '[1],[2]', '[1]],[', '[1] ]', '[{"a": "1"}, {"a": ', '[{"a": 1}] x', '[NaN]', '\n[1]', '[',
+              '{"results": [{"a": 1}]}', '{"results": []}', '{"results": [1]}', '{"results": null}', '{"results": "x"}',
+              '{"count": 0}', '{"results": [{"k": "v"}], "bad": }', '{} {}', '"text"', '1', 'null', '', ' ', None]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_no int, body string")
+    counted, parsed = (f(pages).select("page_no", "shape", "record_count").orderBy("page_no").collect()
+                       for f in (count_records, parse_pages))
+    assert counted == parsed
+
+
 def test_bare_and_wrapped_payloads_unwrap_to_records(spark):
     pages = pages_df(spark, [
         ("raw/inpatient/2026-01-01/page_0000.json", "inpatient", "2026-01-01", 0, '[{"a": 1}, {"a": 2}]'),
